@@ -93,7 +93,8 @@ def seasonal_projection(rolling: DataFrame, present: DataFrame, calendar: DataFr
     """Project each remaining week of the latest chart year for the series in ``present``.
 
     ``rolling`` holds keys, week_end_date, yearid, weeknum and the rolling means of
-    ``measures``.  ``present`` holds the series to project (keys plus columns to carry).
+    ``measures``.  ``present`` holds one row per series to project (keys plus columns
+    to carry); only series with a row in the latest week are projected.
     Returns keys, carried columns, week_end_date, yearid, weeknum and one projected
     value per measure.
     """
@@ -155,7 +156,7 @@ def genre_rolling_average(series: DataFrame, s: Settings = DEFAULTS) -> DataFram
 
 def genre_seasonal_projection(series: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     rolling = genre_rolling_average(series, s)
-    present = rolling.select(*GENRE_SERIES)
+    present = rolling.select(*GENRE_SERIES).distinct()
     out = seasonal_projection(rolling, present, calendar, GENRE_SERIES, ["avg8"], s)
     return out.select(*GENRE_SERIES, "week_end_date", "yearid", "weeknum", F.col("avg8").alias("projected"))
 
