@@ -120,10 +120,18 @@ def dedupe_feed(spark: SparkSession, root: str, out_dir: str, delay: str = "7 da
 
     Repeats are identical in every column, load time included, so the load time can
     carry the watermark: state for rows loaded more than ``delay`` before the newest
-    load is released, which keeps the de-duplication state bounded.
+    load is released, which keeps the de-duplication state bounded.  The feed stores
+    load times without a time zone and a watermark needs a zoned timestamp, so the
+    watermark runs on a UTC copy of the load time that is dropped before writing.
     """
-    stream = read_daily_stream(spark, root, max_files_per_trigger)
-    deduped = stream.withWatermark("loaded_at", delay).dropDuplicates(list(DAILY_COLUMNS))
+    stream = read_daily_stream(spark, root, max_files_per_trigger).withColumn(
+        "_loaded_utc", F.to_utc_timestamp(F.col("loaded_at").cast("timestamp"), "UTC")
+    )
+    deduped = (
+        stream.withWatermark("_loaded_utc", delay)
+        .dropDuplicates([*DAILY_COLUMNS, "_loaded_utc"])
+        .select(*DAILY_COLUMNS)
+    )
     query = (
         deduped.writeStream.format("parquet")
         .option("path", f"{out_dir}/rows")
