@@ -64,24 +64,41 @@ def merge_changes(target: DataFrame, source: DataFrame, keys, tracked=None) -> D
     return joined.select(*[side(k) for k in keys], action.alias("action"), *[side(c) for c in tracked])
 
 
-def snapshot_sync(store: TableStore, name: str, source: DataFrame, keys, schema: StructType | None = None) -> DataFrame:
-    """Make table ``name`` mirror ``source`` and return the change set.
+ACTIONS = ("insert", "update", "delete", "keep")
+
+
+def sync_table(store: TableStore, name: str, source: DataFrame, keys,
+               schema: StructType | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """Make table ``name`` mirror ``source``; return the change set and its count per action.
 
-    The change set is computed first; when every row is 'keep', nothing is written, so
-    a repeated refresh leaves the stored version untouched.  Otherwise the new
-    version is written and committed in one step.
+    The source is computed once and staged as files.  The change set is derived from
+    the staged files and the committed version, so the source's lineage never runs
+    twice.  When every row is 'keep', the staged folder is discarded and the stored
+    version is left untouched, so a repeated refresh writes nothing.
     """
     schema = schema or SCHEMAS.get(name)
     fresh = conform(source, schema) if schema is not None else source
+    staged = store.stage(name, fresh)
+    staged_df = store.spark.read.parquet(staged)
     if not store.exists(name):
-        store.write(name, fresh)
-        return fresh.select(*keys).withColumn("action", F.lit("insert"))
-    old = store.read(name)
-    changes = merge_changes(old, fresh, keys).cache()
-    if changes.where(F.col("action") != "keep").isEmpty():
-        return changes
-    store.write(name, fresh)
-    return changes
+        store.commit(name, staged)
+        changes = staged_df.select(*keys).withColumn("action", F.lit("insert"))
+        counts = {"insert": staged_df.count()}
+    else:
+        old = store.read(name)
+        changes = merge_changes(old, staged_df, keys)
+        counts = {r["action"]: r["n"] for r in changes.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
+        if any(counts.get(a, 0) for a in ACTIONS if a != "keep"):
+            store.commit(name, staged)
+        else:
+            store.discard(staged)
+            changes = merge_changes(old, old, keys)
+    return changes, {a: int(counts.get(a, 0)) for a in ACTIONS}
+
+
+def snapshot_sync(store: TableStore, name: str, source: DataFrame, keys, schema: StructType | None = None) -> DataFrame:
+    """Make table ``name`` mirror ``source`` and return the change set (see ``sync_table``)."""
+    return sync_table(store, name, source, keys, schema)[0]
 
 
 def high_water_mark(df: DataFrame, column: str = "week_ending_date",

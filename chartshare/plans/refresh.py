@@ -8,6 +8,8 @@ upstream lineage.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from chartshare.operators.hierarchy import label_hierarchy
 from chartshare.operators.ownership import product_label_paths, product_ownership, recording_ownership
 from chartshare.operators.share import weekly_genre_share, weekly_share, ytd_share
 from chartshare.plans.maintenance import (
+    ACTIONS,
     backfill_owner,
     backfill_path_sentinels,
     ensure_tables,
@@ -25,7 +28,7 @@ from chartshare.plans.maintenance import (
     high_water_mark,
     merge_upsert,
     purge_open_weeks,
-    snapshot_sync,
+    sync_table,
     truncate_rebuild,
 )
 from chartshare.plans.store import TableStore
@@ -35,6 +38,8 @@ from chartshare.sources.tables import Sources
 
 MARK_TABLE = "album_high_water_mark"
 
+log = logging.getLogger(__name__)
+
 
 class LoadInterrupted(RuntimeError):
     """Raised when an album load stops after its chunk budget, leaving committed chunks stored."""
@@ -87,9 +92,10 @@ def refresh_all(store: TableStore, src: Sources, as_of: dt.date, s: Settings = D
     report = []
 
     def sync(name: str, df: DataFrame) -> DataFrame:
-        changes = snapshot_sync(store, name, df, list(KEYS[name]))
-        counts = {r["action"]: r["n"] for r in changes.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
-        report.append((name, *[int(counts.get(a, 0)) for a in ("insert", "update", "delete", "keep")]))
+        start = time.perf_counter()
+        _, counts = sync_table(store, name, df, list(KEYS[name]))
+        report.append((name, *[counts[a] for a in ACTIONS]))
+        log.info("refreshed %s in %.1f s: %s", name, time.perf_counter() - start, counts)
         return store.read(name)
 
     hierarchy = sync("label_hierarchy", label_hierarchy(src.units, src.closure, as_of))
@@ -99,8 +105,10 @@ def refresh_all(store: TableStore, src: Sources, as_of: dt.date, s: Settings = D
     ytd = sync("ytd_share", ytd_share(weekly, s))
     sync("ytd_forecast", ytd_forecast(weekly, ytd, src.calendar, s))
     sync("weekly_forecast", weekly_forecast(weekly, src.calendar, s))
+    start = time.perf_counter()
     albums = load_weekly_albums(store, src, as_of, s=s)
     report.append(("weekly_albums", 0, 0, 0, albums.count()))
+    log.info("loaded weekly_albums in %.1f s", time.perf_counter() - start)
     sync("weekly_artists", album_ops.weekly_artists(albums, src.artist, as_of, s))
     sync("weekly_genre_share", weekly_genre_share(src.weekly_fact, src.units, src.closure, src.calendar,
                                                   src.genre, as_of, s))

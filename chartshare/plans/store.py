@@ -5,6 +5,10 @@ atomic.  Each write therefore goes to a fresh folder, and the write is committed
 appending one row to the table's small manifest (itself Parquet).  Readers take
 the newest committed folder, so a failed write leaves the previous version in
 place, and reading a table back cuts the lineage of the job that produced it.
+
+Writing is two steps, ``stage`` and ``commit``: a refresh can stage the new
+contents, compare them with the committed version from files, and commit only when
+something changed.  A staged folder that is not committed is removed again.
 """
 
 from __future__ import annotations
@@ -20,11 +24,17 @@ MANIFEST = "_versions"
 
 
 class TableStore:
-    """Versioned Parquet tables below one shared root folder."""
+    """Versioned Parquet tables below one shared root folder.
+
+    The newest committed version of each table is remembered after it is first
+    looked up or written, so repeated reads in one run do not re-read the manifest.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._heads: dict[str, tuple[int, str]] = {}
+        self._staged: set[str] = set()
 
     def _manifest_path(self, name: str) -> str:
         return f"{self.root}/{name}/{MANIFEST}"
@@ -37,11 +47,16 @@ class TableStore:
 
     def current(self, name: str) -> tuple[int, str] | None:
         """(version, location) of the newest committed version, or None."""
+        if name in self._heads:
+            return self._heads[name]
         manifest = self._manifest(name)
         if manifest is None:
             return None
         row = manifest.orderBy(F.col("version").desc()).select("version", "location").first()
-        return (row[0], row[1]) if row else None
+        if row is None:
+            return None
+        self._heads[name] = (row[0], row[1])
+        return self._heads[name]
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -52,20 +67,40 @@ class TableStore:
             raise KeyError(f"table {name!r} does not exist below {self.root}")
         return self.spark.read.parquet(head[1])
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return it read back from storage."""
+    def stage(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` to a fresh folder for ``name`` without committing it; returns the folder."""
+        location = f"{self.root}/{name}/staged-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(location)
+        self._staged.add(location)
+        return location
+
+    def commit(self, name: str, location: str) -> DataFrame:
+        """Make a staged folder the next version of ``name`` and return it read back."""
         head = self.current(name)
         version = 0 if head is None else head[0] + 1
-        location = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(location)
         entry = self.spark.range(1).select(
             F.lit(version).cast("bigint").alias("version"),
             F.lit(location).alias("location"),
             F.current_timestamp().alias("committed_at"),
         )
         entry.coalesce(1).write.mode("append").parquet(self._manifest_path(name))
+        self._heads[name] = (version, location)
+        self._staged.discard(location)
         return self.spark.read.parquet(location)
 
+    def discard(self, location: str) -> None:
+        """Remove a folder that ``stage`` created in this run and that was never committed."""
+        if location not in self._staged:
+            raise ValueError(f"{location} was not staged by this store or is already committed")
+        self._staged.discard(location)
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return it read back from storage."""
+        return self.commit(name, self.stage(name, df))
+
     def create_empty(self, name: str, schema: StructType) -> DataFrame:
         return self.write(name, self.spark.createDataFrame([], schema))
 
