@@ -107,9 +107,11 @@ def label_hierarchy(units: DataFrame, closure: DataFrame, as_of: dt.date) -> Dat
 
     Edges are valid when ``start_date <= as_of < end_date``.  Every (child version,
     edge, parent version) row is ranked per child id by level descending, then child
-    and parent start dates descending, then parent id; ranks 1-3 become the level 1-3
-    name and id of the child version they belong to.  Per unit, the version with the
-    latest start date is published.
+    and parent start dates descending, then parent id, then child and parent names
+    (NULLs last) so that two versions starting on one day rank the same way every
+    time; ranks 1-3 become the level 1-3 name and id of the child version they belong
+    to.  Per unit, the version with the latest start date is published; of two such
+    versions, the one ending last, then the smaller name, so ``bu_id`` stays a key.
     """
     day = F.lit(as_of)
     edges = closure.where((F.col("start_date") <= day) & (F.col("end_date") > day)).select(
@@ -133,6 +135,8 @@ def label_hierarchy(units: DataFrame, closure: DataFrame, as_of: dt.date) -> Dat
             F.col("child_start").desc(),
             F.col("parent_start").desc(),
             F.col("parent_bu_id").asc(),
+            F.col("label_name").asc_nulls_last(),
+            F.col("parent_name").asc_nulls_last(),
         )
     )
     latest = F.max("child_start").over(Window.partitionBy("child_bu_id"))
@@ -145,7 +149,11 @@ def label_hierarchy(units: DataFrame, closure: DataFrame, as_of: dt.date) -> Dat
     for n in (1, 2, 3):
         picks.append(F.max(F.when(F.col("rank") == n, F.col("parent_name"))).alias(f"level_{n}_distributor"))
         picks.append(F.max(F.when(F.col("rank") == n, F.col("parent_bu_id"))).alias(f"level_{n}_distributor_bu_id"))
-    out = ranked.groupBy("child_bu_id", "label_name", "child_start", "child_end").agg(*picks)
+    per_version = ranked.groupBy("child_bu_id", "label_name", "child_start", "child_end").agg(*picks)
+    one_version = Window.partitionBy("child_bu_id").orderBy(
+        F.col("child_end").desc(), F.col("label_name").asc_nulls_last()
+    )
+    out = per_version.withColumn("_v", F.row_number().over(one_version)).where(F.col("_v") == 1)
     return out.select(
         F.col("child_bu_id").alias("bu_id"),
         "label_name",

@@ -33,7 +33,8 @@ ranked AS (
     SELECT e.child_bu_id, c.name AS label_name, c.start_date AS cs, c.end_date AS ce,
            e.parent_bu_id, p.name AS pn,
            ROW_NUMBER() OVER (PARTITION BY e.child_bu_id
-                              ORDER BY e.level DESC, c.start_date DESC, p.start_date DESC, e.parent_bu_id) AS rn,
+                              ORDER BY e.level DESC, c.start_date DESC, p.start_date DESC, e.parent_bu_id,
+                                       c.name ASC NULLS LAST, p.name ASC NULLS LAST) AS rn,
            MAX(c.start_date) OVER (PARTITION BY e.child_bu_id) AS latest
     FROM edges e
     JOIN business_unit c ON c.bu_id = e.child_bu_id
@@ -50,6 +51,7 @@ hierarchy AS (
            cs AS start_date, ce AS end_date
     FROM ranked WHERE cs = latest
     GROUP BY child_bu_id, label_name, cs, ce
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY child_bu_id ORDER BY ce DESC, label_name ASC NULLS LAST) = 1
 ),
 owned AS (
     SELECT entity_id AS mp_id, bu_id AS owner_bu_id, SUM(share * 100) AS percent_owned
