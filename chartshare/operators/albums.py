@@ -152,12 +152,17 @@ def album_label_vote(paths: DataFrame, product_albums: DataFrame) -> DataFrame:
 # Daily item facts to weeks -------------------------------------------------------------
 
 
-def _closed_daily(daily: DataFrame, calendar: DataFrame, item_type: str, as_of: dt.date, since: dt.date,
-                  until: dt.date | None, s: Settings) -> DataFrame:
-    """US daily rows of one item type in closed chart weeks ending in [since, as_of - 2).
-
-    The report-date bounds are implied by the week bounds (a week holds the seven days
-    up to its end); stating them lets Parquet skip row groups.
+def item_day_sums(daily: DataFrame, calendar: DataFrame, as_of: dt.date, since: dt.date,
+                  until: dt.date | None = None, s: Settings = DEFAULTS) -> DataFrame:
+    """US sums per recording or product and day, for closed chart weeks ending in [since, as_of - 2).
+
+    One pass over the daily feed serves both item kinds: the rows are summed per
+    (item_type, item_id, report_date) with conditional sums, so the hit recording is
+    combined map-side into one row per day before any shuffle.  The report-date bounds
+    are implied by the week bounds (a week holds the seven days up to its end);
+    stating them lets Parquet skip row groups.  Equivalent sums stay exact decimals;
+    ``product_rows`` counts product-sale rows, so that days without any can be told
+    apart from days whose equivalents are all NULL.
     """
     end = closed_before(as_of, s.availability_lag_days)
     weeks = day_to_week(calendar).where(
@@ -166,7 +171,7 @@ def _closed_daily(daily: DataFrame, calendar: DataFrame, item_type: str, as_of:
         & (F.col("week_end_date") < end)
     )
     rows = daily.where(
-        (F.col("item_type") == item_type)
+        F.col("item_type").isin("MR", "MP")
         & (F.col("country_code") == s.album_country)
         & (F.col("report_date") >= F.date_sub(F.lit(since), 6))
         & (F.col("report_date") < end)
@@ -174,24 +179,27 @@ def _closed_daily(daily: DataFrame, calendar: DataFrame, item_type: str, as_of:
     if until is not None:
         weeks = weeks.where(F.col("week_end_date") < F.lit(until))
         rows = rows.where(F.col("report_date") < F.lit(until))
-    return rows.join(F.broadcast(weeks.select("report_date", "week_end_date")), "report_date")
+    metric = F.col("metric_category")
+    joined = rows.join(F.broadcast(weeks.select("report_date", "week_end_date")), "report_date")
+    return joined.groupBy("item_type", "item_id", "report_date", "week_end_date").agg(
+        F.sum(F.when(metric == "Streams", F.col("quantity")).otherwise(F.lit(0))).alias("streams"),
+        F.sum(F.when(metric == "RecordingSales", F.col("quantity")).otherwise(F.lit(0))).alias("song_sales"),
+        exact_sum(F.when(metric == "RecordingSales", F.col("equivalent_quantity"))).alias("song_sale_equivalent"),
+        exact_sum(F.when(metric == "Streams", F.col("equivalent_quantity"))).alias("streaming_equivalent"),
+        exact_sum(F.when(metric == "ProductSales", F.col("equivalent_quantity"))).alias("product_sales"),
+        F.count(F.when(metric == "ProductSales", F.lit(1))).alias("product_rows"),
+    )
 
 
-def recording_week_sums(daily: DataFrame, recording: DataFrame, calendar: DataFrame, as_of: dt.date,
-                        since: dt.date, until: dt.date | None = None, s: Settings = DEFAULTS) -> DataFrame:
+def recording_week_sums(day_sums: DataFrame, recording: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Per (mr_id, week_end_date, is_current): streams, song sales and exact equivalents.
 
     ``is_current`` is judged per day: first sale date, else first stream date, plus 18
-    months on or after the report date.  Equivalent sums stay exact decimals.
+    months on or after the report date.
     """
-    metric = F.col("metric_category")
-    per_day = _closed_daily(daily, calendar, "MR", as_of, since, until, s).groupBy(
-        F.col("item_id").alias("mr_id"), "report_date", "week_end_date"
-    ).agg(
-        F.sum(F.when(metric == "Streams", F.col("quantity")).otherwise(F.lit(0))).alias("streams"),
-        F.sum(F.when(metric == "RecordingSales", F.col("quantity")).otherwise(F.lit(0))).alias("song_sales"),
-        exact_sum(F.when(metric == "RecordingSales", F.col("equivalent_quantity"))).alias("song_sale_equivalent"),
-        exact_sum(F.when(metric == "Streams", F.col("equivalent_quantity"))).alias("streaming_equivalent"),
+    per_day = day_sums.where(F.col("item_type") == "MR").select(
+        F.col("item_id").alias("mr_id"), "report_date", "week_end_date",
+        "streams", "song_sales", "song_sale_equivalent", "streaming_equivalent",
     )
     released = recording.select("mr_id", F.coalesce("first_sale_date", "first_stream_date").alias("released"))
     rows = per_day.join(released, "mr_id").withColumn(
@@ -210,7 +218,7 @@ def recording_weekly_facts(daily: DataFrame, recording: DataFrame, calendar: Dat
                            since: dt.date = DEFAULTS.album_backfill_start, until: dt.date | None = None,
                            s: Settings = DEFAULTS) -> DataFrame:
     """Weekly US streams, song sales and streaming equivalents per recording and current flag."""
-    sums = recording_week_sums(daily, recording, calendar, as_of, since, until, s)
+    sums = recording_week_sums(item_day_sums(daily, calendar, as_of, since, until, s), recording, s)
     return sums.select(
         "mr_id", "week_end_date", "is_current",
         F.col("streams").cast("bigint"), F.col("song_sales").cast("bigint"),
@@ -218,14 +226,14 @@ def recording_weekly_facts(daily: DataFrame, recording: DataFrame, calendar: Dat
     )
 
 
-def product_week_sums(daily: DataFrame, product: DataFrame, calendar: DataFrame, as_of: dt.date,
-                      since: dt.date, until: dt.date | None = None, s: Settings = DEFAULTS) -> DataFrame:
-    """Per (mp_id, week_end_date, is_current): exact sum of product-sale equivalents."""
-    rows = _closed_daily(daily, calendar, "MP", as_of, since, until, s).where(
-        F.col("metric_category") == "ProductSales"
-    )
-    per_day = rows.groupBy(F.col("item_id").alias("mp_id"), "report_date", "week_end_date").agg(
-        exact_sum("equivalent_quantity").alias("product_sales")
+def product_week_sums(day_sums: DataFrame, product: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """Per (mp_id, week_end_date, is_current): exact sum of product-sale equivalents.
+
+    Only days with product-sale rows count, judged current per day from the first
+    sale date, else the release date.
+    """
+    per_day = day_sums.where((F.col("item_type") == "MP") & (F.col("product_rows") > 0)).select(
+        F.col("item_id").alias("mp_id"), "report_date", "week_end_date", "product_sales"
     )
     released = product.select("mp_id", F.coalesce("first_sale_date", "release_date").alias("released"))
     return (
@@ -240,7 +248,7 @@ def product_weekly_facts(daily: DataFrame, product: DataFrame, calendar: DataFra
                          since: dt.date = DEFAULTS.album_backfill_start, until: dt.date | None = None,
                          s: Settings = DEFAULTS) -> DataFrame:
     """Weekly US product sales (from equivalents) per product and current flag."""
-    sums = product_week_sums(daily, product, calendar, as_of, since, until, s)
+    sums = product_week_sums(item_day_sums(daily, calendar, as_of, since, until, s), product, s)
     return sums.select("mp_id", "week_end_date", "is_current", F.col("product_sales").cast("double"))
 
 
@@ -260,21 +268,38 @@ def album_weeks(daily: DataFrame, album: DataFrame, product: DataFrame, recordin
     product_bridge = product_album_bridge(links, eligible)
     recording_bridge = recording_album_bridge(links, eligible)
     assigned = primary_album(recording_bridge, product_bridge, eligible, album)
-    mr_album = assigned.where(F.col("item_type") == "MR").select(F.col("item_id").alias("mr_id"), "mrelg_id")
     mp_album = assigned.where(F.col("item_type") == "MP").select(F.col("item_id").alias("mp_id"), "mrelg_id")
     vote = album_label_vote(product_paths, mp_album).drop("votes")
 
-    keys = ["mrelg_id", "week_end_date", "is_current"]
-    mr = recording_week_sums(daily, recording, calendar, as_of, since, until, s).join(mr_album, "mr_id").groupBy(
-        *keys
-    ).agg(
-        F.round(F.sum("streams"), 0).alias("streaming_total"),
-        F.round(F.sum("song_sale_equivalent"), 0).alias("song_sale_equivalent"),
-        F.round(F.sum("streaming_equivalent"), 0).alias("streaming_equivalent"),
+    # One pass over the daily feed for both item kinds: item-day sums meet the item's
+    # album and release date, then one aggregation per album week sums recordings and
+    # products side by side.  An album week needs rows of both kinds.
+    day_sums = item_day_sums(daily, calendar, as_of, since, until, s).where(
+        (F.col("item_type") == "MR") | (F.col("product_rows") > 0)
+    )
+    released = recording.select(
+        F.lit("MR").alias("item_type"), F.col("mr_id").alias("item_id"),
+        F.coalesce("first_sale_date", "first_stream_date").alias("released"),
+    ).unionByName(product.select(
+        F.lit("MP").alias("item_type"), F.col("mp_id").alias("item_id"),
+        F.coalesce("first_sale_date", "release_date").alias("released"),
+    ))
+    rows = (
+        day_sums.join(assigned, ["item_type", "item_id"])
+        .join(released, ["item_type", "item_id"])
+        .withColumn("is_current", is_current_flag("released", "report_date", s.current_months))
     )
-    mp = product_week_sums(daily, product, calendar, as_of, since, until, s).join(mp_album, "mp_id").groupBy(
-        *keys
-    ).agg(F.round(F.sum("product_sales"), 0).alias("product_sales"))
+    is_mr = F.col("item_type") == "MR"
+    zero = F.lit(0).cast(EQUIVALENT_DECIMAL)
+    keys = ["mrelg_id", "week_end_date", "is_current"]
+    weeks = rows.groupBy(*keys).agg(
+        F.round(F.sum(F.when(is_mr, F.col("streams"))), 0).alias("streaming_total"),
+        F.round(F.coalesce(F.sum(F.when(is_mr, F.col("song_sale_equivalent"))), zero), 0).alias("song_sale_equivalent"),
+        F.round(F.coalesce(F.sum(F.when(is_mr, F.col("streaming_equivalent"))), zero), 0).alias("streaming_equivalent"),
+        F.round(F.sum(F.when(~is_mr, F.col("product_sales"))), 0).alias("product_sales"),
+        F.max(is_mr).alias("_has_mr"),
+        F.max(~is_mr).alias("_has_mp"),
+    ).where(F.col("_has_mr") & F.col("_has_mp"))
     meta = album.select(
         "mrelg_id",
         primary_artist("artists").alias("primary_artist_id"),
@@ -282,7 +307,7 @@ def album_weeks(daily: DataFrame, album: DataFrame, product: DataFrame, recordin
         "display_artist",
         release_date_fallback("first_sale_date", "release_date").alias("release_date"),
     )
-    out = mp.join(mr, keys).join(vote, "mrelg_id").join(meta, "mrelg_id")
+    out = weeks.join(vote, "mrelg_id").join(meta, "mrelg_id")
     return out.select(
         "mrelg_id", "primary_artist_id", "title", "display_artist", "release_date",
         F.lit(s.album_country).alias("country_code"),
