@@ -1,7 +1,8 @@
 """Chart calendar: reporting week, chart weeks and closed-week filters.
 
 The calendar has one row per day, so its size is fixed by the date range it covers;
-it is the one table every builder joins, always as a broadcast dimension.
+it is the one table every builder joins, always as a broadcast dimension (a century
+of days is under 40,000 rows).
 """
 
 from __future__ import annotations

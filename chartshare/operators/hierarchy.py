@@ -1,8 +1,8 @@
 """Label hierarchy: unit depths, reporting paths, the published hierarchy map and closure checks.
 
-Units and closure edges are versioned dimensions (start and end dates); both have a
-fixed size, so everything here runs on small frames that are broadcast into the fact
-joins of the share builders.
+Units and closure edges are versioned dimensions (start and end dates).  Their size
+does not grow with the facts, so the frames here are broadcast into joins once a row
+count has confirmed that they are small.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartshare.operators.sizing import broadcast_if_small, is_small, numbered
+
 PATH_NAME_COLUMNS = ("level_1_distributor", "level_2_distributor", "level_3_distributor")
 PATH_ID_COLUMNS = ("level_1_distributor_bu_id", "level_2_distributor_bu_id", "level_3_distributor_bu_id")
 PATH_COLUMNS = (
@@ -67,11 +69,11 @@ def unit_levels(units: DataFrame, closure: DataFrame, on: dt.date) -> DataFrame:
     one row per combination.
     """
     levels = ragged_levels(closure, on)
-    names = valid_on(units, on).select("bu_id", "name")
+    names = broadcast_if_small(valid_on(units, on).select("bu_id", "name"))
     out = levels
     for tag, key in (("unit", "bu_id"), ("level_1", "level_1_bu_id"), ("level_2", "level_2_bu_id"),
                      ("level_3", "level_3_bu_id")):
-        n = F.broadcast(names.select(F.col("bu_id").alias(f"_{tag}_id"), F.col("name").alias(f"{tag}_name")))
+        n = names.select(F.col("bu_id").alias(f"_{tag}_id"), F.col("name").alias(f"{tag}_name"))
         out = out.join(n, out[key] == n[f"_{tag}_id"]).drop(f"_{tag}_id")
     return out.select(
         "bu_id", "depth", "unit_name",
@@ -86,11 +88,10 @@ def hierarchy_display_order(levels: DataFrame) -> DataFrame:
 
     Order: level 1 id, depth-1 rows first, level 2 id, depth-2 rows first, level 3
     id, depth-3 rows first, then the unit id; ids as text ascending, NULLs last.  The
-    window is global, which is right for the business-unit dimension: its size does
-    not grow with the facts.
+    numbering follows a distributed sort, so no task holds all units.
     """
     rows = levels.select("bu_id", "depth", "level_1_bu_id", "level_2_bu_id", "level_3_bu_id").distinct()
-    order = Window.orderBy(
+    order = [
         F.col("level_1_bu_id").asc_nulls_last(),
         F.when(F.col("depth") == 1, 1).otherwise(2),
         F.col("level_2_bu_id").asc_nulls_last(),
@@ -98,8 +99,8 @@ def hierarchy_display_order(levels: DataFrame) -> DataFrame:
         F.col("level_3_bu_id").asc_nulls_last(),
         F.when(F.col("depth") == 3, 1).otherwise(2),
         F.col("bu_id").asc_nulls_last(),
-    )
-    return rows.withColumn("display_order", F.row_number().over(order).cast("int"))
+    ]
+    return numbered(rows, order, "display_order")
 
 
 def label_hierarchy(units: DataFrame, closure: DataFrame, as_of: dt.date) -> DataFrame:
@@ -128,7 +129,9 @@ def label_hierarchy(units: DataFrame, closure: DataFrame, as_of: dt.date) -> Dat
         F.col("name").alias("parent_name"),
         F.col("start_date").alias("parent_start"),
     )
-    rows = edges.join(F.broadcast(child), "child_bu_id").join(F.broadcast(parent), "parent_bu_id")
+    if is_small(units):
+        child, parent = F.broadcast(child), F.broadcast(parent)
+    rows = edges.join(child, "child_bu_id").join(parent, "parent_bu_id")
     rank = F.row_number().over(
         Window.partitionBy("child_bu_id").orderBy(
             F.col("level").desc(),
@@ -174,7 +177,7 @@ def closure_gaps(closure: DataFrame, on: dt.date, max_level: int = 20) -> DataFr
     """
     valid = valid_on(closure, on)
     stored = valid.select("child_bu_id", "parent_bu_id", "level").distinct()
-    parents = F.broadcast(
+    parents = broadcast_if_small(
         valid.where(F.col("level") == 2).select(
             F.col("child_bu_id").alias("via"), F.col("parent_bu_id").alias("next_parent")
         ).distinct()

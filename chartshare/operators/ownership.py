@@ -2,7 +2,8 @@
 
 Rights, products and recordings grow with the catalog, so they are joined with
 ordinary shuffle joins (or a broadcast when Spark's size check allows it).  Only the
-label hierarchy, whose size is fixed by the number of units, is hinted for broadcast.
+label hierarchy, one row per unit, is hinted for broadcast, once a row count has
+confirmed that it is small.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chartshare.functions.expressions import first_barcode, is_current_flag
 from chartshare.operators.hierarchy import PATH_COLUMNS, PATH_ID_COLUMNS
+from chartshare.operators.sizing import broadcast_if_small
 
 
 def active_owner_rights(rights: DataFrame, as_of: dt.date) -> DataFrame:
@@ -58,7 +60,7 @@ def _ownership(active: DataFrame, entity_type: str, entities: DataFrame, id_col:
         .groupBy(F.col("entity_id").alias(id_col), F.col("bu_id").alias("owner_bu_id"))
         .agg(F.sum(F.col("share") * 100.0).alias("percent_owned"))
     )
-    paths = F.broadcast(hierarchy.select(F.col("bu_id").alias("owner_bu_id"), *PATH_COLUMNS))
+    paths = broadcast_if_small(hierarchy.select(F.col("bu_id").alias("owner_bu_id"), *PATH_COLUMNS))
     return owned.join(entities, id_col).join(paths, "owner_bu_id", "left")
 
 

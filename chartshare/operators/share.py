@@ -5,8 +5,9 @@ Plan shape, chosen for fact tables far larger than memory:
 1. Facts are filtered (national market, one genre taxonomy, closed weeks) and summed
    per owner, country, week and age bucket *before* anything fans out.  The sums are
    partial aggregations, so a skewed owner is combined map-side.
-2. The small credit map (owner -> every ancestor version, built from fixed-size
-   dimensions) is broadcast and the pre-aggregated rows are credited to ancestors.
+2. The credit map (owner -> every ancestor version, built from the unit dimensions)
+   is broadcast once a row count has confirmed that it is small, and the
+   pre-aggregated rows are credited to ancestors.
 3. Universe totals and share denominators are aggregates of that already small
    result; denominators are joined back instead of using a window over all rows.
 """
@@ -27,6 +28,7 @@ from chartshare.functions.expressions import (
 )
 from chartshare.operators.calendar import chart_weeks, closed_before, reporting_week_end
 from chartshare.operators.hierarchy import ragged_levels, unit_levels, valid_on
+from chartshare.operators.sizing import broadcast_if_small
 from chartshare.settings import DEFAULTS, Settings
 
 WEEK_KEYS = ("week_end_date", "yearid", "weeknum")
@@ -118,7 +120,7 @@ def credited_weekly_volumes(
     pre = facts.withColumn("release_age", release_age_bucket("release_age", s.current_months)).groupBy(
         *pre_keys
     ).agg(*_volume_sums(s))
-    credited = pre.join(F.broadcast(credit_map(units, closure, r)), ["owner_bu_id", "country_code"])
+    credited = pre.join(broadcast_if_small(credit_map(units, closure, r)), ["owner_bu_id", "country_code"])
     keys = ["bu_id", "label_name", "country_code", *WEEK_KEYS, *extra_keys]
     base = credited.groupBy(*keys, "release_age").agg(
         F.round(F.sum("album_equivalent"), 0).cast("double").alias("album_equivalent"),
@@ -154,7 +156,7 @@ def universe_totals(credited: DataFrame, roots: DataFrame, extra_keys: tuple = (
     """
     counted = F.coalesce(F.col("label_name") != s.under_review_name, F.lit(True))
     keys = ["country_code", *WEEK_KEYS, "release_age", *extra_keys]
-    sums = credited.join(F.broadcast(roots), "bu_id", "left_semi").groupBy(*keys).agg(
+    sums = credited.join(broadcast_if_small(roots), "bu_id", "left_semi").groupBy(*keys).agg(
         *[F.sum(c).alias(f"all_{c}") for c in VOLUME_COLUMNS],
         *[F.sum(F.when(counted, F.col(c)).otherwise(F.lit(0))).alias(f"excl_{c}") for c in VOLUME_COLUMNS],
     )
@@ -259,7 +261,7 @@ def weekly_genre_share(
     genre_dim = genres.select(
         F.col("ge_id").alias("genre_id"), F.col("name").alias("genre_name"), F.col("level").alias("genre_level")
     )
-    facts = fact.join(F.broadcast(genre_dim), "genre_id", "left")
+    facts = fact.join(broadcast_if_small(genre_dim), "genre_id", "left")
     r = reporting_week_end(calendar, as_of)
     credited = credited_weekly_volumes(facts, units, closure, calendar, as_of, extra_keys=GENRE_COLUMNS,
                                        closed_only=True, reporting_end=r, s=s)
