@@ -413,6 +413,14 @@ def weekly_genre_share(spark: SparkSession, root: str) -> DataFrame:
     return share_ops.weekly_genre_share(src.weekly_fact, src.units, src.closure, src.calendar, src.genre, AS_OF)
 
 
+def label_rank_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Labels ranked by weekly album equivalents within their hierarchy level, country and bucket."""
+    src = _src(spark, root)
+    weekly = share_ops.weekly_share(src.weekly_fact, src.units, src.closure, src.calendar, AS_OF)
+    r = reporting_week_end(src.calendar, AS_OF)
+    return share_ops.label_rank_weekly(weekly, src.closure, r)
+
+
 def release_age_mix(spark: SparkSession, root: str) -> DataFrame:
     """Current versus catalog share of national album equivalents per country and week."""
     src = _src(spark, root)

@@ -310,6 +310,30 @@ def ytd_share(weekly: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def label_rank_weekly(weekly: DataFrame, closure: DataFrame, on: dt.date) -> DataFrame:
+    """Rank labels within each hierarchy level, country, week and age bucket by album equivalents.
+
+    ``level`` is the unit's depth among the closure edges valid on ``on`` (1 for a
+    distributor), the hierarchy the weekly table was built with.  Universe rows
+    are left out.  Equal volumes share a rank, and ``labels`` is the number of
+    labels ranked in the group.  Within one week and bucket every share has the
+    same denominator, so this is also the order of ``album_equivalent_share``.
+    A group holds the labels of one level, so its size follows the unit dimension,
+    not the facts.
+    """
+    depth = valid_on(closure, on).groupBy(F.col("child_bu_id").alias("bu_id")).agg(
+        F.max("level").cast("int").alias("level")
+    )
+    labels = weekly.where(F.col("bu_id").isNotNull()).join(broadcast_if_small(depth), "bu_id")
+    group = Window.partitionBy("week_ending_date", "country_code", "release_age", "level")
+    return labels.select(
+        "week_ending_date", "year", "week_num", "country_code", "release_age", "level", "bu_id", "label_name",
+        "album_equivalent", "album_equivalent_share",
+        F.rank().over(group.orderBy(F.col("album_equivalent").desc())).cast("int").alias("rank"),
+        F.count(F.lit(1)).over(group).cast("int").alias("labels"),
+    )
+
+
 def release_age_mix(fact: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Share of national album equivalents from current versus catalog releases per country and week."""
     counted = F.col("service_type").isNotNull() & (F.col("service_type") != "Interactive")
@@ -330,6 +354,7 @@ def release_age_mix(fact: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS
 __all__ = [
     "credit_map",
     "credited_weekly_volumes",
+    "label_rank_weekly",
     "national_facts",
     "ragged_levels",
     "release_age_mix",

@@ -11,6 +11,13 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# Queries over a published table read that table's own SQL as a CTE of its name.
+READS_PUBLISHED = {"label_rank_weekly": ("weekly_share",)}
+
 
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    sql = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    for name, tables in READS_PUBLISHED.items():
+        ctes = ",\n".join(f"{t} AS (\n{sql[t]}\n)" for t in tables)
+        sql[name] = f"WITH {ctes}\n{sql[name]}"
+    return sql
