@@ -55,7 +55,9 @@ def _product_ownership(src: Sources, as_of: dt.date = AS_OF) -> DataFrame:
 
 
 def _eligible(src: Sources, as_of: dt.date = AS_OF) -> DataFrame:
-    return album_ops.eligible_albums(src.album, src.daily_fact, as_of)
+    # Checkpointed: the bridges and the ranking all read it, and the daily feed is
+    # scanned once for it.
+    return album_ops.eligible_albums(src.album, src.daily_fact, as_of).checkpoint()
 
 
 # Extraction -------------------------------------------------------------------------

@@ -264,10 +264,13 @@ def album_weeks(daily: DataFrame, album: DataFrame, product: DataFrame, recordin
     inner-joined: an album week needs both product and recording rows, and an album
     needs a label vote (from the products assigned to it).
     """
-    eligible = eligible_albums(album, daily, as_of, s)
+    # The eligible albums feed both bridges and the ranking, and the assignment feeds
+    # the vote and the fact join; both are small and are checkpointed, so the daily
+    # feed and the links are each read once for them.
+    eligible = eligible_albums(album, daily, as_of, s).checkpoint()
     product_bridge = product_album_bridge(links, eligible)
     recording_bridge = recording_album_bridge(links, eligible)
-    assigned = primary_album(recording_bridge, product_bridge, eligible, album)
+    assigned = primary_album(recording_bridge, product_bridge, eligible, album).checkpoint()
     mp_album = assigned.where(F.col("item_type") == "MP").select(F.col("item_id").alias("mp_id"), "mrelg_id")
     vote = album_label_vote(product_paths, mp_album).drop("votes")
 

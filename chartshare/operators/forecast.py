@@ -13,6 +13,10 @@ Every window here is partitioned by series and every join is keyed by series (or
 a broadcast of at most one chart year of weeks), so no step gathers all series in
 one task.  The latest week is a global top-1, which Spark computes per partition
 before merging.
+
+The rolling averages feed the level, last year's shape, the anchor and the set of
+projected series.  The builders checkpoint them to the shared folder, so the
+series and their windows are computed once rather than once per branch.
 """
 
 from __future__ import annotations
@@ -155,7 +159,7 @@ def genre_rolling_average(series: DataFrame, s: Settings = DEFAULTS) -> DataFram
 
 
 def genre_seasonal_projection(series: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
-    rolling = genre_rolling_average(series, s)
+    rolling = genre_rolling_average(series, s).checkpoint()
     present = rolling.select(*GENRE_SERIES).distinct()
     out = seasonal_projection(rolling, present, calendar, GENRE_SERIES, ["avg8"], s)
     return out.select(*GENRE_SERIES, "week_end_date", "yearid", "weeknum", F.col("avg8").alias("projected"))
@@ -171,6 +175,7 @@ def genre_ytd_running_sum(series: DataFrame) -> DataFrame:
 
 def genre_projected_ytd(series: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Actual YTD at the latest week plus the cumulative projection of each later week."""
+    series = series.checkpoint()
     projected = genre_seasonal_projection(series, calendar, s)
     anchor = F.broadcast(latest_week(series))
     actual = (
@@ -242,7 +247,7 @@ def weekly_forecast(weekly: DataFrame, calendar: DataFrame, s: Settings = DEFAUL
     Projected weeks all lie after the latest actual week, so actual and projected rows
     never share a key and a plain union keeps one row per key.
     """
-    rolling = _label_rolling(weekly, s)
+    rolling = _label_rolling(weekly, s).checkpoint()
     anchor = F.broadcast(latest_week(rolling))
     present = weekly.join(anchor, F.col("week_ending_date") == F.col("anchor_date")).select(*LABEL_SERIES, "bu_id")
     projected = seasonal_projection(rolling, present, calendar, LABEL_SERIES, list(PROJECTED_MEASURES), s)
@@ -252,7 +257,7 @@ def weekly_forecast(weekly: DataFrame, calendar: DataFrame, s: Settings = DEFAUL
 
 def ytd_forecast(weekly: DataFrame, ytd: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """YTD actuals plus the projected YTD of each remaining week: last actual YTD + cumulative projection."""
-    rolling = _label_rolling(weekly, s)
+    rolling = _label_rolling(weekly, s).checkpoint()
     anchor = F.broadcast(latest_week(ytd, "week_ending_date", "year", "week_num"))
     present = ytd.join(anchor, F.col("week_ending_date") == F.col("anchor_date")).select(
         *LABEL_SERIES, "bu_id", *[F.col(m).alias(f"ytd_{m}") for m in PROJECTED_MEASURES]

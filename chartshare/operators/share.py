@@ -10,6 +10,10 @@ Plan shape, chosen for fact tables far larger than memory:
    pre-aggregated rows are credited to ancestors.
 3. Universe totals and share denominators are aggregates of that already small
    result; denominators are joined back instead of using a window over all rows.
+4. The credited volumes feed three branches (label rows, universe totals,
+   denominators) that prune columns differently, so Spark would scan the facts once
+   per branch.  They are checkpointed to the shared folder instead: the facts are
+   scanned once, and a lost executor does not re-run the fact aggregation.
 """
 
 from __future__ import annotations
@@ -235,7 +239,7 @@ def weekly_share(
     """
     r = reporting_week_end(calendar, as_of)
     credited = credited_weekly_volumes(fact, units, closure, calendar, as_of, closed_only=True,
-                                       reporting_end=r, s=s)
+                                       reporting_end=r, s=s).checkpoint()
     roots = root_units(closure, units, r) if r is not None else credited.limit(0).select("bu_id")
     universe = universe_totals(credited, roots, s=s)
     rows = _share_rows(credited, universe, (), s)
@@ -264,7 +268,7 @@ def weekly_genre_share(
     facts = fact.join(broadcast_if_small(genre_dim), "genre_id", "left")
     r = reporting_week_end(calendar, as_of)
     credited = credited_weekly_volumes(facts, units, closure, calendar, as_of, extra_keys=GENRE_COLUMNS,
-                                       closed_only=True, reporting_end=r, s=s)
+                                       closed_only=True, reporting_end=r, s=s).checkpoint()
     roots = root_units(closure, units, r) if r is not None else credited.limit(0).select("bu_id")
     universe = universe_totals(credited, roots, extra_keys=GENRE_COLUMNS, s=s)
     rows = _share_rows(credited, universe, GENRE_COLUMNS, s)
