@@ -423,6 +423,13 @@ def label_rank_weekly(spark: SparkSession, root: str) -> DataFrame:
     return share_ops.label_rank_weekly(weekly, src.closure, r)
 
 
+def label_share_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each label's weekly album-equivalent share against the previous chart week."""
+    src = _src(spark, root)
+    weekly = share_ops.weekly_share(src.weekly_fact, src.units, src.closure, src.calendar, AS_OF)
+    return share_ops.label_share_change(weekly, src.calendar)
+
+
 def release_age_mix(spark: SparkSession, root: str) -> DataFrame:
     """Current versus catalog share of national album equivalents per country and week."""
     src = _src(spark, root)

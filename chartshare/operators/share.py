@@ -338,6 +338,33 @@ def label_rank_weekly(weekly: DataFrame, closure: DataFrame, on: dt.date) -> Dat
     )
 
 
+def label_share_change(weekly: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each label's album-equivalent share against its share in the previous chart week.
+
+    A series is (country, bucket, label name), as in the year-to-date table.  The
+    previous week is the calendar's previous week, not the previous row: a label
+    with no row that week gets NULL previous values and a NULL change.  Universe
+    rows are left out.  One window per series (its weeks, in order) finds the
+    previous row, so no self-join is needed and no group grows with the facts.
+    """
+    prev_week = (
+        calendar.alias("a")
+        .join(calendar.alias("b"), F.col("b.weekid") == F.col("a.previousweekid"))
+        .groupBy(F.col("a.week_end_date").alias("week_ending_date"))
+        .agg(F.min("b.week_end_date").alias("_prev_week"))
+    )
+    series = Window.partitionBy("country_code", "release_age", "label_name").orderBy("week_ending_date")
+    labels = weekly.where(F.col("bu_id").isNotNull()).join(F.broadcast(prev_week), "week_ending_date", "left")
+    follows = F.lag("week_ending_date").over(series) == F.col("_prev_week")
+    ranked = labels.select(
+        "week_ending_date", "year", "week_num", "country_code", "release_age", "bu_id", "label_name",
+        "album_equivalent", "album_equivalent_share",
+        F.when(follows, F.lag("album_equivalent").over(series)).alias("previous_album_equivalent"),
+        F.when(follows, F.lag("album_equivalent_share").over(series)).alias("previous_share"),
+    )
+    return ranked.withColumn("share_change", F.col("album_equivalent_share") - F.col("previous_share"))
+
+
 def release_age_mix(fact: DataFrame, calendar: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Share of national album equivalents from current versus catalog releases per country and week."""
     counted = F.col("service_type").isNotNull() & (F.col("service_type") != "Interactive")
@@ -359,6 +386,7 @@ __all__ = [
     "credit_map",
     "credited_weekly_volumes",
     "label_rank_weekly",
+    "label_share_change",
     "national_facts",
     "ragged_levels",
     "release_age_mix",

@@ -12,7 +12,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 # Queries over a published table read that table's own SQL as a CTE of its name.
-READS_PUBLISHED = {"label_rank_weekly": ("weekly_share",)}
+READS_PUBLISHED = {"label_rank_weekly": ("weekly_share",), "label_share_change": ("weekly_share",)}
 
 
 def reference_sql() -> dict[str, str]:

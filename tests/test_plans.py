@@ -13,6 +13,7 @@ FACT_JOBS = (
     "weekly_share",
     "weekly_genre_share",
     "label_rank_weekly",
+    "label_share_change",
     "ytd_share",
     "credited_weekly_volumes",
     "universe_totals",
