@@ -44,3 +44,26 @@ def test_change_follows_the_calendar_not_the_previous_row(spark):
         (None, 1): (None, None, None),
         (None, 2): (5.0, -1.0, 5.0),
     }
+
+
+def test_rank_within_level_with_ties(spark):
+    from chartshare.operators.share import label_rank_weekly
+
+    week = dt.date(2025, 1, 2)
+    # Made-up closure: root r (depth 1) above labels x, y, z (depth 2).
+    closure = spark.createDataFrame(
+        [(u, p, lvl, dt.date(2020, 1, 1), dt.date(2030, 1, 1))
+         for u, p, lvl in [("r", "r", 1), ("x", "x", 1), ("x", "r", 2), ("y", "y", 1), ("y", "r", 2),
+                           ("z", "z", 1), ("z", "r", 2)]],
+        "child_bu_id string, parent_bu_id string, level int, start_date date, end_date date",
+    )
+    rows = [
+        (week, 2025, 1, "US", "Overall", "r", "Root", 30.0, 100.0),
+        (week, 2025, 1, "US", "Overall", "x", "X", 12.0, 40.0),
+        (week, 2025, 1, "US", "Overall", "y", "Y", 12.0, 40.0),
+        (week, 2025, 1, "US", "Overall", "z", "Z", 6.0, 20.0),
+        (week, 2025, 1, "US", "Overall", None, "Total Universe", 30.0, 0.0),
+    ]
+    weekly = spark.createDataFrame(rows, WEEKLY_SCHEMA)
+    got = {r["bu_id"]: (r["level"], r["rank"], r["labels"]) for r in label_rank_weekly(weekly, closure, week).collect()}
+    assert got == {"r": (1, 1, 1), "x": (2, 1, 3), "y": (2, 1, 3), "z": (2, 3, 3)}
