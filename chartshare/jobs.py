@@ -29,7 +29,7 @@ from chartshare.operators.calendar import reporting_week_end
 from chartshare.plans import maintenance, refresh
 from chartshare.plans.store import TableStore
 from chartshare.schemas import KEYS, SCHEMAS
-from chartshare.session import run_dir
+from chartshare.session import run_dir, shared_dir
 from chartshare.settings import DEFAULTS
 from chartshare.sources.tables import Sources
 from chartshare.streaming import daily_feed
@@ -39,6 +39,7 @@ BACKFILL = DEFAULTS.album_backfill_start
 
 
 def _src(spark: SparkSession, root: str) -> Sources:
+    shared_dir(spark)  # jobs checkpoint, which needs the folder to be set
     return Sources(spark, root)
 
 
