@@ -13,6 +13,7 @@ from chartshare.llm.contamination import contaminated
 from chartshare.llm.languages import identify_languages
 from chartshare.llm.line_dedup import deduplicate_lines
 from chartshare.llm.near_duplicates import near_duplicates
+from chartshare.llm.passages import remove_repeated_passages
 from chartshare.llm.piece_encoding import decoded, encoded
 
 
@@ -54,3 +55,8 @@ def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
     return decoded(encoded(docs)).select(
         "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.expr("decoded <=> text").alias("restored")
     )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 13 words or more that an earlier one has."""
+    return remove_repeated_passages(_table(spark, root, "documents")).drop("kept")

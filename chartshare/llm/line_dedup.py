@@ -83,7 +83,7 @@ def segment_keys(lines: _Lines, use: np.ndarray, edits: int) -> np.ndarray:
     for some in span_blocks(lines.start[use], lines.end[use]):
         at = use[some]
         low = int(lines.start[at[0]])
-        hashes = SpanHashes(lines.data[low : int(lines.end[at[-1]])])
+        hashes = SpanHashes.of_bytes(lines.data[low : int(lines.end[at[-1]])])
         for i in range(edits + 1):
             begin, end = _segment(lines.length[at], i, edits + 1)
             here = lines.start[at] - low
@@ -102,7 +102,7 @@ def probe_keys(lines: _Lines, use: np.ndarray, edits: int, shortest: int) -> Ite
     for some in span_blocks(lines.start[use], lines.end[use]):
         block = use[some]
         low = int(lines.start[block[0]])
-        hashes = SpanHashes(lines.data[low : int(lines.end[block[-1]])])
+        hashes = SpanHashes.of_bytes(lines.data[low : int(lines.end[block[-1]])])
         for less in range(edits + 1):
             at = block[lines.length[block] - less >= shortest]
             other = lines.length[at] - less

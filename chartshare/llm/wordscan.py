@@ -116,14 +116,18 @@ def find_words(texts: Texts, between: np.ndarray = WHITE_SPACE) -> Words:
 
 
 class SpanHashes:
-    """Hashes of any spans of a stretch of bytes, from running sums over the stretch."""
+    """Hashes of any spans of a sequence of numbers, from running sums over the sequence."""
 
-    def __init__(self, data: np.ndarray):
-        n = len(data)
+    def __init__(self, values: np.ndarray):
+        n = len(values)
         within = n <= _BLOCK
         self.inverses = _INVERSES if within else _powers(_INVERSE, n + 1)
         self.sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * (_POWERS if within else _powers(_BASE, n + 1))[:n], out=self.sums[1:])
+        np.cumsum(values * (_POWERS if within else _powers(_BASE, n + 1))[:n], out=self.sums[1:])
+
+    @classmethod
+    def of_bytes(cls, data: np.ndarray) -> SpanHashes:
+        return cls(_BYTE_VALUES[data])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.inverses[start])
@@ -143,7 +147,7 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     out = np.empty(len(start), dtype=np.uint64)
     for some in span_blocks(start, end):
         low = int(start[some.start])
-        hashes = SpanHashes(data[low : int(end[some.stop - 1])])
+        hashes = SpanHashes.of_bytes(data[low : int(end[some.stop - 1])])
         out[some] = hashes.of(start[some] - low, end[some] - low)
     return out
 
