@@ -43,6 +43,10 @@ _KEY_BITS = 27
 _LINE_FEED = separators(b"\n")
 
 
+# For every pair of neighbouring bytes, one of 64 bits.
+_PAIR_BITS = np.uint64(1) << (mix(np.arange(1 << 16, dtype=np.uint64)) & np.uint64(63))
+
+
 class _Lines:
     """The lines of a slice of texts that hold more than white space."""
 
@@ -51,22 +55,45 @@ class _Lines:
         self.data = texts.data
         start, end, first = find_words(texts, _LINE_FEED)
         row = np.repeat(np.arange(len(column)), np.diff(first))
-        ink = np.concatenate(([0], np.cumsum(~WHITE_SPACE[texts.data])))
-        full = ink[end] > ink[start]
-        self.start, self.end, self.row = start[full], end[full], row[full]
-        feeds = np.concatenate(([0], np.cumsum(texts.data == 10)))
-        self.number = feeds[self.start] - feeds[texts.offsets[self.row]]
-        self.length = self.end - self.start
-        self.hash = hash_spans(texts.data, self.start, self.end)
-
-    def sketches(self) -> np.ndarray:
-        """64 parities of letter pairs: an edit changes at most four of them."""
-        if not len(self.start):
-            return np.empty(0, np.uint64)
-        pair = self.data[:-1].astype(np.uint64) * np.uint64(257) + self.data[1:]
-        bit = np.append(np.uint64(1) << (mix(pair) & np.uint64(63)), np.uint64(0))
-        bit[self.end - 1] = 0
-        return np.bitwise_xor.reduceat(bit, np.stack([self.start, self.end - 1], axis=1).ravel())[::2]
+        if len(start):
+            # Lines touch at most a line feed, so what follows a line up to the next adds no ink.
+            full = np.logical_or.reduceat(~WHITE_SPACE[texts.data], start)
+            start, end, row = start[full], end[full], row[full]
+        self.start, self.end, self.row = start, end, row
+        feeds = np.flatnonzero(texts.data == 10)
+        self.number = np.searchsorted(feeds, start) - np.searchsorted(feeds, texts.offsets[row])
+        self.length = end - start
+        self.hash = hash_spans(texts.data, start, end)
+
+    def sketches(self, which: np.ndarray) -> np.ndarray:
+        """64 parities of byte pairs for each of these lines: an edit changes at most four of them."""
+        out = np.zeros(len(which), dtype=np.uint64)
+        which, at = which[self.length[which] > 1], np.flatnonzero(self.length[which] > 1)
+        pairs = self.length[which] - 1
+        begin = np.cumsum(pairs) - pairs
+        if len(which):
+            spot = np.arange(pairs.sum()) + np.repeat(self.start[which] - begin, pairs)
+            pair = self.data[spot].astype(np.uint16) << np.uint16(8) | self.data[spot + 1]
+            out[at] = np.bitwise_xor.reduceat(_PAIR_BITS[pair], begin)
+        return out
+
+
+def _spots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits that a key sets in a filter."""
+    mask = np.uint64((1 << _KEY_BITS) - 1)
+    return (keys >> np.uint64(64 - _KEY_BITS)).view(np.int64), (keys & mask).view(np.int64)
+
+
+def _key_filter(keys: DataFrame, column: str) -> np.ndarray:
+    """A filter in which every key sets two bits, so that few others find both set."""
+    high = F.shiftrightunsigned(column, 64 - _KEY_BITS)
+    low = F.col(column).bitwiseAND(F.lit((1 << _KEY_BITS) - 1))
+    return id_filter(keys.select(F.explode(F.array(high, low)).alias("spot")), F.col("spot"), _KEY_BITS)
+
+
+def _passes(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    high, low = _spots(keys)
+    return may_hold(known, high) & may_hold(known, low)
 
 
 def _segment(length: np.ndarray, i: int, segments: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +156,7 @@ def _read_lines(edits: int, shortest: int):
                         part.column(0).take(pa.array(lines.row)),
                         pa.array(lines.number.astype(np.int32)),
                         pa.array(lines.hash.view(np.int64)),
-                        pa.array(lines.sketches().view(np.int64)),
+                        pa.array(lines.sketches(np.arange(len(lines.start))).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel().view(np.int64))),
                     ],
                     names=["doc_id", "line", "hash", "sketch", "segments"],
@@ -145,16 +172,15 @@ def _probe(known: np.ndarray, edits: int, shortest: int):
                 lines = _Lines(part.column(1))
                 _, at = np.unique(lines.hash, return_index=True)
                 at = np.sort(at[lines.length[at] >= shortest])
-                sketches = lines.sketches()
                 for which, keys in probe_keys(lines, at, edits, shortest):
-                    likely = may_hold(known, (keys >> np.uint64(64 - _KEY_BITS)).view(np.int64))
+                    likely = _passes(known, keys)
                     if likely.any():
                         which = which[likely]
                         yield pa.RecordBatch.from_arrays(
                             [
                                 pa.array(keys[likely].view(np.int64)),
                                 pa.array(lines.hash[which].view(np.int64)),
-                                pa.array(sketches[which].view(np.int64)),
+                                pa.array(lines.sketches(which).view(np.int64)),
                             ],
                             names=["segment", "hash", "sketch"],
                         )
@@ -168,7 +194,7 @@ def _fetch(wanted: np.ndarray):
             for part in row_slices(batch, "text"):
                 lines = _Lines(part.column(1))
                 hashes, at = np.unique(lines.hash, return_index=True)
-                keep = may_hold(wanted, (hashes >> np.uint64(64 - _KEY_BITS)).view(np.int64))
+                keep = _passes(wanted, hashes)
                 spans = zip(lines.start[at[keep]], lines.end[at[keep]])
                 found = [lines.data[a:b].tobytes() for a, b in spans]
                 yield pa.RecordBatch.from_arrays(
@@ -200,9 +226,8 @@ def near_lines(texts: DataFrame, lines: DataFrame, edits: int, shortest: int) ->
     ``lines`` has one row for each different line: hash, sketch and segment keys.
     """
     index = staged(lines.select("hash", "sketch", F.explode("segments").alias("segment")), "segments")
-    top = F.shiftrightunsigned("segment", 64 - _KEY_BITS)
     probes = texts.mapInArrow(
-        _probe(id_filter(index, top, _KEY_BITS), edits, shortest), "segment long, hash long, sketch long"
+        _probe(_key_filter(index, "segment"), edits, shortest), "segment long, hash long, sketch long"
     )
     ask = index.unionByName(probes).alias("x")
     answer = index.alias("y")
@@ -214,8 +239,7 @@ def near_lines(texts: DataFrame, lines: DataFrame, edits: int, shortest: int) ->
     )
     pairs = staged(pairs, "line-pairs")
     ends = pairs.select(F.col("a").alias("hash")).unionByName(pairs.select(F.col("b").alias("hash")))
-    wanted = id_filter(ends, F.shiftrightunsigned("hash", 64 - _KEY_BITS), _KEY_BITS)
-    contents = texts.mapInArrow(_fetch(wanted), "hash long, content binary")
+    contents = texts.mapInArrow(_fetch(_key_filter(ends, "hash")), "hash long, content binary")
     contents = staged(contents.join(ends.distinct(), "hash", "left_semi").dropDuplicates(["hash"]), "lines")
     x = contents.select(F.col("hash").alias("a"), F.col("content").alias("content_a"))
     y = contents.select(F.col("hash").alias("b"), F.col("content").alias("content_b"))
