@@ -15,6 +15,11 @@ from chartshare.llm.line_dedup import deduplicate_lines
 from chartshare.llm.near_duplicates import near_duplicates
 from chartshare.llm.passages import remove_repeated_passages
 from chartshare.llm.piece_encoding import decoded, encoded
+from chartshare.llm.toxicity import toxicity
+from chartshare.llm.url_filter import Rule, judge_urls
+from chartshare.llm.vector_links import linked_vectors
+from chartshare.llm.web_archive import read_records, write_archive
+from chartshare.session import run_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -60,3 +65,38 @@ def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages of 13 words or more that an earlier one has."""
     return remove_repeated_passages(_table(spark, root, "documents")).drop("kept")
+
+
+def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's number of near-duplicates, its group, and whether it is the one to keep."""
+    return linked_vectors(_table(spark, root, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, learned from two of three folds of the labels; the third is held out."""
+    held_out = _fold(3) == 1
+    labels = _table(spark, root, "labels").where(~held_out)
+    scores = toxicity(_table(spark, root, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "terms", "misspelled", "quoted")
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder, and list what the archives hold."""
+    path = run_dir(spark, "archive")
+    write_archive(_table(spark, root, "pages"), path)
+    return read_records(spark, path)
+
+
+# What the crawl's operators have decided so far.
+URL_RULES = [
+    Rule("com", "/", "allow"),
+    Rule("example.com", "/en/", "block"),
+    Rule("www.example.com", "/en/", "allow"),
+    Rule("net", "/es/", "block"),
+    Rule("net", "/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's verdict, by the crawl's rules or else by the model."""
+    return judge_urls(_table(spark, root, "pages"), URL_RULES)
