@@ -8,7 +8,7 @@ its value.  Two documents agree in a coordinate with a probability equal to thei
 weighted Jaccard similarity, and the work is about one dart per word.
 
 Bands of coordinates make buckets.  A bucket never expands into all its pairs: members
-are compared with a leader, and what is still apart afterwards is compared across the
+are compared with the most typical of them, and what is still apart afterwards is compared across the
 remaining groups only.  Every accepted link is verified on the full shingle sets.
 """
 
@@ -29,12 +29,11 @@ from chartshare.llm.wordscan import constants, find_words, hash_spans, mix, row_
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# 25 bands of 5: a pair at similarity 0.8 shares a band with probability 0.99995.
-BANDS, BAND_ROWS = 25, 5
-# A bucket's leader depends on the band's number modulo this.
-LEADERS = 3
-# Of the one-bit sketches, 128 bits; at similarity 0.8 fewer than 35 differ but for 1 pair in 10**9.
-MAX_SKETCH_DISTANCE = 35
+# 40 bands of 6: a pair at similarity 0.8 shares a band with probability 0.99999.
+BANDS, BAND_ROWS = 40, 6
+# A sketch has four bits of each coordinate.  Sketches this many standard deviations further apart
+# than those of just similar texts are not compared in full.
+SKETCH_DEVIATIONS = 3
 
 # How many darts land in one unit of weight and one unit of time: limits of the Poisson
 # distribution with mean 1, as fractions of 2**64.
@@ -106,6 +105,19 @@ def _throw(signature, size, cells, row, since, until) -> None:
         cells, row = cells[more], row[more]
 
 
+def _sketches(signature: np.ndarray) -> np.ndarray:
+    """Four bits of each coordinate, in 64-bit words."""
+    codes = (mix(signature) >> np.uint64(17)).astype(np.uint8) & np.uint8(15)
+    codes = np.pad(codes, ((0, 0), (0, -codes.shape[1] % 16)))
+    return np.ascontiguousarray(codes[:, ::2] | codes[:, 1::2] << np.uint8(4)).view(np.int64)
+
+
+def _sketch_limit(size: int, similarity: float) -> int:
+    """How many bits may differ: a coordinate that differs changes two of its four bits on average."""
+    apart = 1 - similarity
+    return int(2 * size * apart + SKETCH_DEVIATIONS * math.sqrt(size * (5 * apart - 4 * apart**2)))
+
+
 def _sign(words: int, bands: int, band_rows: int):
     factors = constants(band_rows, 41)
 
@@ -116,9 +128,8 @@ def _sign(words: int, bands: int, band_rows: int):
                 signature = dart_signatures(elements, weights, begin, bands * band_rows).view(np.uint64)
                 keys = mix((signature.reshape(-1, bands, band_rows) * factors).sum(axis=2, dtype=np.uint64))
                 keys = mix(keys + np.arange(bands, dtype=np.uint64)).view(np.int64)
-                bits = np.zeros((len(signature), 128), dtype=bool)
-                bits[:, : bands * band_rows] = (mix(signature) >> np.uint64(17) & np.uint64(1))[:, :128]
-                sketch = np.packbits(bits, axis=1).view(np.int64)
+                sketch = _sketches(signature)
+                width = sketch.shape[1]
                 has = np.diff(begin) > 0
                 offsets = np.concatenate(([0], np.cumsum(has * bands))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -126,10 +137,11 @@ def _sign(words: int, bands: int, band_rows: int):
                         part.column(0),
                         part.column(1),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[has].ravel())),
-                        pa.array(sketch[:, 0]),
-                        pa.array(sketch[:, 1]),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.arange(0, sketch.size + 1, width, dtype=np.int32)), pa.array(sketch.ravel())
+                        ),
                     ],
-                    names=["doc_id", "digest", "bands", "sketch_a", "sketch_b"],
+                    names=["doc_id", "digest", "bands", "sketch"],
                 )
 
     return run
@@ -210,7 +222,7 @@ def near_duplicates(
     signed = staged(
         texts.select("doc_id", digest.alias("digest"), "text").mapInArrow(
             _sign(shingle_words, bands, band_rows),
-            "doc_id long, digest binary, bands array<long>, sketch_a long, sketch_b long",
+            "doc_id long, digest binary, bands array<long>, sketch array<long>",
         ),
         "signatures",
     )
@@ -218,28 +230,34 @@ def near_duplicates(
     distinct = staged(
         signed.where("digest is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("bands", "sketch_a", "sketch_b"))),
+        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("bands", "sketch"))),
         "distinct-texts",
     )
-    members = distinct.select(
-        "doc_id", "sketch_a", "sketch_b", F.posexplode("bands").alias("band", "bucket")
+    members = distinct.select("doc_id", F.explode("bands").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = staged(members.join(sizes, "bucket").select("doc_id", "bucket", "n"), "shared-buckets")
+    # The text that most others were copied from shares the most buckets with them.
+    fame = shared.groupBy("doc_id").agg(F.sum("n").alias("fame"))
+    leaders = shared.join(fame, "doc_id").groupBy("bucket").agg(
+        F.max_by("doc_id", F.struct("fame", -F.col("doc_id"))).alias("leader")
     )
-    order = F.xxhash64("doc_id", F.col("band") % LEADERS)
-    leaders = members.groupBy("bucket").agg(F.min_by("doc_id", order).alias("leader"), F.count("*").alias("n"))
-    starred = members.join(leaders.where("n > 1"), "bucket").where("doc_id <> leader")
+    starred = shared.join(leaders, "bucket").where("doc_id <> leader")
     pairs = starred.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
     links = _verified(texts, pairs.distinct(), shingle_words, min_similarity)
 
     # Buckets whose members are still in several groups may hide links between those groups.
     grouped = staged(with_component(distinct, "doc_id", links, "root"), "groups")
-    placed = grouped.select("doc_id", "sketch_a", "sketch_b", "root", F.explode("bands").alias("bucket"))
+    placed = grouped.select("doc_id", "root", "sketch", "bands", F.posexplode("bands").alias("band", "bucket"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     open_members = staged(placed.join(mixed.select("bucket"), "bucket"), "open-buckets")
     x, y = open_members.alias("x"), open_members.alias("y")
-    apart = F.expr("bit_count(x.sketch_a ^ y.sketch_a) + bit_count(x.sketch_b ^ y.sketch_b)")
+    words = -(-bands * band_rows // 16)
+    apart = F.expr(" + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(words)))
+    # A pair that shares several buckets is looked at in the first of them.
+    met = F.expr("arrays_overlap(slice(x.bands, 1, x.band), slice(y.bands, 1, y.band))")
     across = (
         x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root"))
-               & (apart <= MAX_SKETCH_DISTANCE))
+               & (apart <= _sketch_limit(bands * band_rows, min_similarity)) & ~met)
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         .distinct()
         .join(pairs.distinct(), ["a", "b"], "left_anti")
