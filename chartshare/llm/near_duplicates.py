@@ -233,9 +233,9 @@ def near_duplicates(
         .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("bands", "sketch"))),
         "distinct-texts",
     )
-    members = distinct.select("doc_id", F.explode("bands").alias("bucket"))
+    members = distinct.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = staged(members.join(sizes, "bucket").select("doc_id", "bucket", "n"), "shared-buckets")
+    shared = staged(members.join(sizes, "bucket").select("doc_id", "band", "bucket", "n"), "shared-buckets")
     # The text that most others were copied from shares the most buckets with them.
     fame = shared.groupBy("doc_id").agg(F.sum("n").alias("fame"))
     leaders = shared.join(fame, "doc_id").groupBy("bucket").agg(
@@ -246,10 +246,11 @@ def near_duplicates(
     links = _verified(texts, pairs.distinct(), shingle_words, min_similarity)
 
     # Buckets whose members are still in several groups may hide links between those groups.
-    grouped = staged(with_component(distinct, "doc_id", links, "root"), "groups")
-    placed = grouped.select("doc_id", "root", "sketch", "bands", F.posexplode("bands").alias("band", "bucket"))
+    placed = staged(with_component(shared.drop("n"), "doc_id", links, "root"), "grouped-buckets")
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_members = staged(placed.join(mixed.select("bucket"), "bucket"), "open-buckets")
+    open_members = staged(
+        placed.join(mixed.select("bucket"), "bucket").join(distinct.drop("digest"), "doc_id"), "open-buckets"
+    )
     x, y = open_members.alias("x"), open_members.alias("y")
     words = -(-bands * band_rows // 16)
     apart = F.expr(" + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(words)))

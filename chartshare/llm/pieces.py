@@ -19,7 +19,7 @@ from chartshare.llm.wordscan import Texts, hash_spans
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 # Cells of the dynamic programme that are held at a time.
-_CELLS = 2_000_000
+_CELLS = 400_000
 
 
 def vocabulary(path: str | None = None) -> bytes:

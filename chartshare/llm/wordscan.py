@@ -19,7 +19,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 # Bytes hashed at a time: the arrays of one block stay in the processor's cache.
 _BLOCK = 1 << 18
 # Texts are handled in slices of about so many bytes, which bounds a task's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
