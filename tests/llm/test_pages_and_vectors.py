@@ -104,7 +104,8 @@ def test_toxicity_on_held_out_texts(spark):
     got = {r.doc_id: r for r in toxicity(docs, known.where("doc_id % 3 <> 1")).collect()}
     assert all(got[i].predicted == toxic for i, toxic in labels if i % 3 == 1)
     assert got[900].predicted == got[901].predicted == 0
-    assert got[902].misspelled == 2
+    # The first one still begins with the learned stem, the second is one edit from its word.
+    assert (got[902].terms, got[902].misspelled) == (1, 1)
     assert {r.score for r in toxicity(docs, known.limit(0)).collect()} == {0.0}
     assert toxicity(docs.limit(0), known).isEmpty()
 
