@@ -47,14 +47,14 @@ def table_scan(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_daily_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The daily fact feed as a streaming DataFrame over the files of ``daily_fact``."""
-    reader = (
-        spark.readStream.schema(DAILY_FACT_SCHEMA)
-        .option("pathGlobFilter", "daily_fact*.parquet")
-    )
+    """The daily fact feed as a streaming DataFrame over the files of ``daily_fact``.
+
+    The pattern is part of the path, so it finds single files and folders of part files alike.
+    """
+    reader = spark.readStream.schema(DAILY_FACT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root.rstrip("/"))
+    return reader.parquet(f"{root.rstrip('/')}/daily_fact*.parquet")
 
 
 class Sources:
