@@ -30,7 +30,7 @@ def _field(name: str, value: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES) -> None:
-    """Write one WARC record for each row of (page_id, url, html) below the new folder ``path``.
+    """Write one WARC record for each row of (page_id, url, html) to gzip files below the new folder ``path``.
 
     Of equal payloads of 100 bytes or more, the one with the smallest page_id is stored as a response;
     the others become revisit records that refer to it and have no content.  A null html is an empty
@@ -87,7 +87,7 @@ def write_archive(pages: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES) -
     ]
     lines = [F.coalesce(line, F.lit("")) for line in header]
     record = F.concat(F.lit(_VERSION), *lines, F.lit("\r\n"), F.col("content").cast("string"))
-    parts.select(record.alias("value")).write.option("lineSep", _RECORD_END).text(path)
+    parts.select(record.alias("value")).write.option("lineSep", _RECORD_END).text(path, compression="gzip")
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
