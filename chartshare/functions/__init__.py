@@ -6,12 +6,10 @@ from chartshare.functions.expressions import (
     first_barcode,
     is_current_flag,
     null_safe_changed,
-    null_safe_keys,
     primary_artist,
     release_age_bucket,
     release_date_fallback,
     round_half_away,
-    rounded_exact_sum,
     safe_percent,
 )
 
@@ -21,11 +19,9 @@ __all__ = [
     "first_barcode",
     "is_current_flag",
     "null_safe_changed",
-    "null_safe_keys",
     "primary_artist",
     "release_age_bucket",
     "release_date_fallback",
     "round_half_away",
-    "rounded_exact_sum",
     "safe_percent",
 ]

@@ -16,10 +16,11 @@ from chartshare.settings import DEFAULTS
 
 FALLBACK_DATE = dt.date(1900, 1, 1)
 
-# Exact decimal type for summing album equivalents, which carry four decimals.
+# Exact decimal type for summing album equivalents.  One stream can be worth 1/3750 of
+# an album or less, so twelve decimals are kept.
 # Summing doubles depends on the order of the rows; summing decimals does not,
 # so a total that lands on .5 always rounds the same way.
-EQUIVALENT_DECIMAL = "decimal(24,4)"
+EQUIVALENT_DECIMAL = "decimal(28,12)"
 
 
 def col(c: str | Column) -> Column:
@@ -43,11 +44,6 @@ def exact_sum(x: str | Column) -> Column:
     return F.sum(col(x).cast(EQUIVALENT_DECIMAL))
 
 
-def rounded_exact_sum(x: str | Column) -> Column:
-    """Exact sum rounded half away from zero, returned as a double."""
-    return F.round(exact_sum(x), 0).cast("double")
-
-
 def safe_percent(num: str | Column, den: str | Column, places: int = 4) -> Column:
     """100 * num / den rounded to four places; 0 when either side is NULL or den is 0."""
     ratio = F.try_divide(col(num).cast("double"), col(den).cast("double"))
@@ -100,15 +96,6 @@ def null_safe_changed(left: str, right: str, cols: list[str]) -> Column:
     )
 
 
-def null_safe_keys(left, right, keys: list[str]) -> Column:
-    """Join condition that treats NULL keys as equal."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def load_deadline(day: str | Column, days: int) -> Column:
     """Midnight ``days`` after ``day`` as a time-zone-free timestamp, like the load times."""
     return F.date_add(col(day), days).cast("timestamp_ntz")
-
-
-def days_before(as_of: dt.date, days: int) -> Column:
-    return F.date_sub(F.lit(as_of), days)

@@ -419,7 +419,7 @@ def weekly_genre_share(spark: SparkSession, root: str) -> DataFrame:
 def label_rank_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Labels ranked by weekly album equivalents within their hierarchy level, country and bucket."""
     src = _src(spark, root)
-    weekly = share_ops.weekly_share(src.weekly_fact, src.units, src.closure, src.calendar, AS_OF)
+    weekly = share_ops.weekly_unit_share(src.weekly_fact, src.units, src.closure, src.calendar, AS_OF)
     r = reporting_week_end(src.calendar, AS_OF)
     return share_ops.label_rank_weekly(weekly, src.closure, r)
 
@@ -427,7 +427,7 @@ def label_rank_weekly(spark: SparkSession, root: str) -> DataFrame:
 def label_share_change(spark: SparkSession, root: str) -> DataFrame:
     """Each label's weekly album-equivalent share against the previous chart week."""
     src = _src(spark, root)
-    weekly = share_ops.weekly_share(src.weekly_fact, src.units, src.closure, src.calendar, AS_OF)
+    weekly = share_ops.weekly_unit_share(src.weekly_fact, src.units, src.closure, src.calendar, AS_OF)
     return share_ops.label_share_change(weekly, src.calendar)
 
 
@@ -505,27 +505,30 @@ def catalog_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Streams ------------------------------------------------------------------------------
+#
+# ``progress`` names the folder that holds a job's progress and results.  A later call with
+# the same folder reads only new files; without it, the job starts from the first file.
 
 
-def stream_weekly_item_totals(spark: SparkSession, root: str) -> DataFrame:
+def stream_weekly_item_totals(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
     """Weekly item totals maintained from the daily feed as a stream."""
     src = _src(spark, root)
-    return daily_feed.weekly_item_totals(spark, root, src.calendar, run_dir(spark, "stream-item-totals"))
+    return daily_feed.weekly_item_totals(spark, root, src.calendar, progress or run_dir(spark, "stream-item-totals"))
 
 
-def stream_closed_week_totals(spark: SparkSession, root: str) -> DataFrame:
+def stream_closed_week_totals(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
     """Weekly US equivalents that count only rows loaded before the week's deadline."""
     src = _src(spark, root)
-    return daily_feed.closed_week_totals(spark, root, src.calendar, run_dir(spark, "stream-closed-weeks"))
+    return daily_feed.closed_week_totals(spark, root, src.calendar, progress or run_dir(spark, "stream-closed-weeks"))
 
 
-def stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
+def stream_dedupe(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
     """The daily feed without exact repeated deliveries."""
-    return daily_feed.dedupe_feed(spark, root, run_dir(spark, "stream-dedupe"))
+    return daily_feed.dedupe_feed(spark, root, progress or run_dir(spark, "stream-dedupe"))
 
 
-def stream_top_recordings(spark: SparkSession, root: str) -> DataFrame:
+def stream_top_recordings(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
     """Top ten US recordings by streams per chart week, from the feed as a stream."""
     src = _src(spark, root)
-    return daily_feed.top_recordings(spark, root, src.calendar, run_dir(spark, "stream-top-recordings"))
+    return daily_feed.top_recordings(spark, root, src.calendar, progress or run_dir(spark, "stream-top-recordings"))
 

@@ -227,6 +227,17 @@ def _first_per(df: DataFrame, partition: list, order: list) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def _closed_week_rows(
+    fact: DataFrame, units: DataFrame, closure: DataFrame, calendar: DataFrame, as_of: dt.date, s: Settings
+) -> DataFrame:
+    """Volumes and shares of closed weeks: one row per unit and name, and the universe rows."""
+    r = reporting_week_end(calendar, as_of)
+    credited = credited_weekly_volumes(fact, units, closure, calendar, as_of, closed_only=True,
+                                       reporting_end=r, s=s).checkpoint()
+    roots = root_units(closure, units, r) if r is not None else credited.limit(0).select("bu_id")
+    return _share_rows(credited, universe_totals(credited, roots, s=s), (), s)
+
+
 def weekly_share(
     fact: DataFrame, units: DataFrame, closure: DataFrame, calendar: DataFrame, as_of: dt.date,
     s: Settings = DEFAULTS,
@@ -237,20 +248,31 @@ def weekly_share(
     published, and one row is kept per (week, country, bucket, label name): the one
     with the smallest ``bu_id``.
     """
-    r = reporting_week_end(calendar, as_of)
-    credited = credited_weekly_volumes(fact, units, closure, calendar, as_of, closed_only=True,
-                                       reporting_end=r, s=s).checkpoint()
-    roots = root_units(closure, units, r) if r is not None else credited.limit(0).select("bu_id")
-    universe = universe_totals(credited, roots, s=s)
-    rows = _share_rows(credited, universe, (), s)
     kept = _first_per(
-        rows,
+        _closed_week_rows(fact, units, closure, calendar, as_of, s),
         ["week_ending_date", "year", "week_num", "country_code", "release_age", "label_name"],
         [F.col("bu_id").asc_nulls_last()],
     )
     return kept.select(*SHARE_TABLE_COLUMNS)
 
 
+def weekly_unit_share(
+    fact: DataFrame, units: DataFrame, closure: DataFrame, calendar: DataFrame, as_of: dt.date,
+    s: Settings = DEFAULTS,
+) -> DataFrame:
+    """``weekly_share`` with one row per unit instead of per label name, without universe rows.
+
+    Units that share a name all have their rows.  A renamed unit has one, under the
+    smallest of its names.
+    """
+    kept = _first_per(
+        _closed_week_rows(fact, units, closure, calendar, as_of, s).where(F.col("bu_id").isNotNull()),
+        ["week_ending_date", "year", "week_num", "country_code", "release_age", "bu_id"],
+        [F.col("label_name").asc_nulls_last()],
+    )
+    return kept.select(*SHARE_TABLE_COLUMNS)
+
+
 def weekly_genre_share(
     fact: DataFrame, units: DataFrame, closure: DataFrame, calendar: DataFrame, genres: DataFrame,
     as_of: dt.date, s: Settings = DEFAULTS,
@@ -341,7 +363,7 @@ def label_rank_weekly(weekly: DataFrame, closure: DataFrame, on: dt.date) -> Dat
 def label_share_change(weekly: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each label's album-equivalent share against its share in the previous chart week.
 
-    A series is (country, bucket, label name), as in the year-to-date table.  The
+    A series is (country, bucket, unit), so units that share a name stay apart.  The
     previous week is the calendar's previous week, not the previous row: a label
     with no row that week gets NULL previous values and a NULL change.  Universe
     rows are left out.  One window per series (its weeks, in order) finds the
@@ -353,7 +375,7 @@ def label_share_change(weekly: DataFrame, calendar: DataFrame) -> DataFrame:
         .groupBy(F.col("a.week_end_date").alias("week_ending_date"))
         .agg(F.min("b.week_end_date").alias("_prev_week"))
     )
-    series = Window.partitionBy("country_code", "release_age", "label_name").orderBy("week_ending_date")
+    series = Window.partitionBy("country_code", "release_age", "bu_id").orderBy("week_ending_date")
     labels = weekly.where(F.col("bu_id").isNotNull()).join(F.broadcast(prev_week), "week_ending_date", "left")
     follows = F.lag("week_ending_date").over(series) == F.col("_prev_week")
     ranked = labels.select(
@@ -395,5 +417,6 @@ __all__ = [
     "universe_totals",
     "weekly_genre_share",
     "weekly_share",
+    "weekly_unit_share",
     "ytd_share",
 ]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartshare.functions.expressions import null_safe_changed
 from chartshare.operators.calendar import closed_before
 from chartshare.operators.hierarchy import PATH_COLUMNS, PATH_ID_COLUMNS
 from chartshare.plans.store import TableStore
@@ -54,7 +55,7 @@ def merge_changes(target: DataFrame, source: DataFrame, keys, tracked=None) -> D
     s = source.select(*keys, *tracked, F.lit(True).alias("_in_s")).alias("s")
     joined = t.join(s, _key_match(keys), "full_outer")
     in_t, in_s = F.col("t._in_t").isNotNull(), F.col("s._in_s").isNotNull()
-    changed = reduce(lambda a, b: a | b, [~F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}")) for c in tracked], F.lit(False))
+    changed = null_safe_changed("t", "s", tracked)
     action = (
         F.when(in_t & ~in_s, "delete").when(~in_t, "insert").when(changed, "update").otherwise("keep")
     )

@@ -11,13 +11,18 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
-# Queries over a published table read that table's own SQL as a CTE of its name.
-READS_PUBLISHED = {"label_rank_weekly": ("weekly_share",), "label_share_change": ("weekly_share",)}
+# Queries over weekly shares per unit read them as a CTE: the SQL of ``weekly_share``, in
+# which one row per unit stays instead of one per label name.
+READS_UNIT_SHARE = ("label_rank_weekly", "label_share_change")
 
 
 def reference_sql() -> dict[str, str]:
     sql = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
-    for name, tables in READS_PUBLISHED.items():
-        ctes = ",\n".join(f"{t} AS (\n{sql[t]}\n)" for t in tables)
-        sql[name] = f"WITH {ctes}\n{sql[name]}"
+    per_unit = (
+        sql["weekly_share"]
+        .replace("release_age, label_name\n", "release_age, bu_id\n")
+        .replace("ORDER BY bu_id NULLS LAST", "ORDER BY label_name NULLS LAST")
+    )
+    for name in READS_UNIT_SHARE:
+        sql[name] = f"WITH weekly_unit_share AS (\n{per_unit}\n)\n{sql[name]}"
     return sql

@@ -115,9 +115,6 @@ class Sources:
     def daily_fact(self) -> DataFrame:
         return self.table("daily_fact")
 
-    def daily_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        return read_daily_stream(self.spark, self.root, max_files_per_trigger)
-
 
 def catalog_links(links: DataFrame, link_type: str, from_name: str, to_name: str) -> DataFrame:
     """Distinct bridge pairs of one link type, renamed to the entity ids they join.

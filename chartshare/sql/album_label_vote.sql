@@ -3,7 +3,7 @@ WITH eligible AS (
     SELECT w.mrelg_id, CAST(w.units AS DOUBLE) AS units, CAST(COALESCE(w.ps, 0) AS BIGINT) AS product_sales
     FROM (
         SELECT item_id AS mrelg_id,
-               SUM(CAST(equivalent_quantity AS DECIMAL(24,4))) AS units,
+               SUM(CAST(equivalent_quantity AS DECIMAL(28,12))) AS units,
                SUM(CASE WHEN metric_category = 'ProductSales' THEN quantity END) AS ps
         FROM daily_fact
         WHERE item_type = 'MRELG' AND country_code = 'US'

@@ -31,7 +31,7 @@ credit AS (
 bucketed AS (
     SELECT c.bu_id, c.label_name, f.country_code, w.week_end_date, w.yearid, w.weeknum,
            CASE WHEN f.release_age < 18 THEN 'Current' ELSE 'Catalog' END AS release_age,
-           ROUND(SUM(CASE WHEN f.service_type <> 'Interactive' THEN CAST(f.equivalent_quantity AS DECIMAL(24,4)) ELSE 0 END)) AS album_equivalent,
+           ROUND(SUM(CASE WHEN f.service_type <> 'Interactive' THEN CAST(f.equivalent_quantity AS DECIMAL(28,12)) ELSE 0 END)) AS album_equivalent,
            SUM(CASE WHEN f.metric_category = 'Streams' AND f.service_type <> 'Interactive' THEN f.quantity ELSE 0 END) AS streams,
            SUM(CASE WHEN f.metric_category = 'RecordingSales' THEN f.quantity ELSE 0 END) AS song_sales,
            SUM(CASE WHEN f.metric_category = 'ProductSales' THEN f.quantity ELSE 0 END) AS product_sales

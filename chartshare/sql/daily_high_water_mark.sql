@@ -14,7 +14,7 @@ recording_weekly_facts AS (
            CAST(SUM(CASE WHEN metric_category = 'Streams' THEN quantity ELSE 0 END) AS BIGINT) AS streams,
            CAST(SUM(CASE WHEN metric_category = 'RecordingSales' THEN quantity ELSE 0 END) AS BIGINT) AS song_sales,
            CAST(COALESCE(SUM(CASE WHEN metric_category = 'Streams'
-                                  THEN CAST(equivalent_quantity AS DECIMAL(24,4)) END), 0) AS DOUBLE) AS streaming_equivalent
+                                  THEN CAST(equivalent_quantity AS DECIMAL(28,12)) END), 0) AS DOUBLE) AS streaming_equivalent
     FROM rec_weeks GROUP BY mr_id, week_end_date, is_current
 )
 SELECT COALESCE(MAX(week_end_date), DATE '2023-12-29') AS mark FROM recording_weekly_facts

@@ -4,7 +4,7 @@ SELECT s.week_ending_date, s.year, s.week_num, s.country_code, s.release_age, d.
        CAST(RANK() OVER (PARTITION BY s.week_ending_date, s.country_code, s.release_age, d.level
                          ORDER BY s.album_equivalent DESC) AS INTEGER) AS rank,
        CAST(COUNT(*) OVER (PARTITION BY s.week_ending_date, s.country_code, s.release_age, d.level) AS INTEGER) AS labels
-FROM weekly_share s
+FROM weekly_unit_share s
 JOIN (
     SELECT c.child_bu_id AS bu_id, CAST(MAX(c.level) AS INTEGER) AS level
     FROM unit_closure c,

@@ -3,7 +3,7 @@ WITH weeks AS (SELECT DISTINCT weekid, week_end_date FROM chart_calendar),
 b AS (
     SELECT f.country_code, w.week_end_date,
            CASE WHEN f.release_age < 18 THEN 'Current' ELSE 'Catalog' END AS bucket,
-           SUM(CAST(f.equivalent_quantity AS DECIMAL(24,4))) AS ae
+           SUM(CAST(f.equivalent_quantity AS DECIMAL(28,12))) AS ae
     FROM weekly_fact f JOIN weeks w ON w.weekid = f.week_id
     WHERE f.market_id = -1 AND f.genre_client_domain = 'main'
       AND f.service_type IS NOT NULL AND f.service_type <> 'Interactive'

@@ -5,7 +5,7 @@ WITH d AS (
     WHERE f.country_code = 'US'
 )
 SELECT item_type, item_id, week_end_date,
-       CAST(COALESCE(SUM(CAST(equivalent_quantity AS DECIMAL(24,4))) FILTER (WHERE NOT late), 0) AS DOUBLE) AS units,
+       CAST(COALESCE(SUM(CAST(equivalent_quantity AS DECIMAL(28,12))) FILTER (WHERE NOT late), 0) AS DOUBLE) AS units,
        COUNT(*) FILTER (WHERE late) AS late_rows
 FROM d GROUP BY ALL
 HAVING COUNT(*) FILTER (WHERE NOT late) > 0

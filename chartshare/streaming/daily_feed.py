@@ -4,7 +4,7 @@ The feed is read with ``readStream`` from the folder that receives ``daily_fact`
 files.  Progress lives in a checkpoint folder below the shared folder, so a restarted
 job resumes where it stopped.
 
-Aggregating jobs use ``foreachBatch``: every micro-batch writes its partial sums to
+All jobs use ``foreachBatch``: every micro-batch writes its rows or partial sums to
 its own folder named by the batch id, with overwrite.  A batch that is replayed after
 a failure overwrites the same folder, so rows are neither lost nor counted twice, and
 no per-key state grows without bound in the state store.  The published result sums
@@ -14,24 +14,22 @@ how rows were split into batches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartshare.functions.expressions import EQUIVALENT_DECIMAL, load_deadline
 from chartshare.operators.calendar import day_to_week
-from chartshare.sources.tables import read_daily_stream
+from chartshare.sources.tables import DAILY_FACT_SCHEMA, read_daily_stream
 
 ITEM_WEEK_KEYS = ("item_type", "item_id", "country_code", "week_end_date", "metric_category")
 DAILY_COLUMNS = ("item_type", "item_id", "country_code", "report_date", "metric_category", "quantity",
                  "equivalent_quantity", "loaded_at")
 
 
-def _run_partials(stream: DataFrame, out_dir: str, summarise) -> None:
-    """Run ``stream`` until the feed is drained, writing ``summarise(batch)`` per batch id."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        summarise(batch).write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}")
-
+def _drain(stream: DataFrame, out_dir: str, write_batch) -> None:
+    """Run ``stream`` from its saved progress below ``out_dir`` until the feed is drained."""
     query = (
         stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -41,6 +39,15 @@ def _run_partials(stream: DataFrame, out_dir: str, summarise) -> None:
     query.awaitTermination()
 
 
+def _run_partials(stream: DataFrame, out_dir: str, summarise) -> None:
+    """Drain ``stream``, writing ``summarise(batch)`` per batch id."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        summarise(batch).write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}")
+
+    _drain(stream, out_dir, write_batch)
+
+
 def _partials(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/partials")
 
@@ -114,34 +121,33 @@ def closed_week_totals(spark: SparkSession, root: str, calendar: DataFrame, out_
     )
 
 
-def dedupe_feed(spark: SparkSession, root: str, out_dir: str, delay: str = "7 days",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drop exact repeated deliveries; every distinct row is kept once.
+def dedupe_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drop exact repeated deliveries; every distinct row is kept once, however late its file.
 
-    Repeats are identical in every column, load time included, so the load time can
-    carry the watermark: state for rows loaded more than ``delay`` before the newest
-    load is released, which keeps the de-duplication state bounded.  The feed stores
-    load times without a time zone and a watermark needs a zoned timestamp, so the
-    watermark runs on a UTC copy of the load time that is dropped before writing.
+    Repeats are identical in every column, load time included, so a row can only repeat
+    one loaded on the same day.  The output is partitioned by batch and load date, and
+    each batch is compared with the earlier batches' rows of the dates it contains.
+    No state expires, and a replayed batch overwrites its own folder.
     """
-    stream = read_daily_stream(spark, root, max_files_per_trigger).withColumn(
-        "_loaded_utc", F.to_utc_timestamp(F.col("loaded_at").cast("timestamp"), "UTC")
-    )
-    deduped = (
-        stream.withWatermark("_loaded_utc", delay)
-        .dropDuplicates([*DAILY_COLUMNS, "_loaded_utc"])
-        .select(*DAILY_COLUMNS)
-    )
-    query = (
-        deduped.writeStream.format("parquet")
-        .option("path", f"{out_dir}/rows")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/rows").select(*DAILY_COLUMNS)
+    rows_dir = f"{out_dir}/rows"
+    layout = f"{DAILY_FACT_SCHEMA}, batch_id bigint, load_date date"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.select(*DAILY_COLUMNS).distinct().withColumn("load_date", F.to_date("loaded_at"))
+        if batch_id > 0:
+            # At most one value per calendar day.
+            dates = [r[0] for r in batch.select(F.to_date("loaded_at")).distinct().collect()]
+            on_dates = F.col("load_date").isNull() | F.col("load_date").isin([d for d in dates if d])
+            earlier = spark.read.schema(layout).parquet(rows_dir).where((F.col("batch_id") < batch_id) & on_dates)
+            same = reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}")) for c in DAILY_COLUMNS])
+            fresh = fresh.alias("n").join(earlier.alias("e"), same, "left_anti")
+        # Few files per date; adaptive execution splits a date that is too large for one task.
+        fresh.hint("rebalance", F.col("load_date")).write.mode("overwrite").partitionBy("load_date").parquet(
+            f"{rows_dir}/batch_id={batch_id}"
+        )
+
+    _drain(read_daily_stream(spark, root, max_files_per_trigger), out_dir, write_batch)
+    return spark.read.schema(layout).parquet(rows_dir).select(*DAILY_COLUMNS)
 
 
 def top_recordings(spark: SparkSession, root: str, calendar: DataFrame, out_dir: str, top: int = 10,

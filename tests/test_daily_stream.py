@@ -1,4 +1,4 @@
-"""The daily feed reads the same rows from one file and from a folder of part files."""
+"""The daily feed: single files and folders, late files, and stops between files."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+from chartshare import jobs
+from chartshare.functions.expressions import exact_sum
 from chartshare.session import run_dir
 from chartshare.sources.tables import read_daily_stream, table_scan
 
@@ -26,3 +29,27 @@ def test_feed_reads_files_and_folders(spark, data_dir, folder):
     )
     query.awaitTermination()
     assert spark.table(name).count() == expected
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_late_files_and_restarts_lose_and_repeat_nothing(spark, data_dir, newest_first):
+    facts = table_scan(spark, os.path.join(data_dir, "sf0.001"), "daily_fact")
+    middle = F.lit("2025-01-01").cast("timestamp_ntz")
+    halves = [facts.where(F.col("loaded_at") < middle), facts.where(F.col("loaded_at") >= middle)]
+    root, progress = run_dir(spark, "test-feed"), run_dir(spark, "test-feed-progress")
+    table_scan(spark, os.path.join(data_dir, "sf0.001"), "chart_calendar").write.parquet(f"{root}/chart_calendar.parquet")
+    # The last file repeats rows of both others.
+    for part in [*(reversed(halves) if newest_first else halves), facts.sample(0.2, seed=1)]:
+        part.coalesce(1).write.mode("append").parquet(f"{root}/daily_fact.parquet")
+        kept = jobs.stream_dedupe(spark, root, f"{progress}/dedupe")
+        totals = jobs.stream_weekly_item_totals(spark, root, f"{progress}/totals")
+    expected = facts.distinct()
+    assert kept.count() == expected.count()
+    assert kept.exceptAll(expected).isEmpty()
+    once = jobs.stream_weekly_item_totals(spark, root)
+    assert totals.exceptAll(once).isEmpty() and once.exceptAll(totals).isEmpty()
+
+
+def test_small_equivalents_add_up(spark):
+    total = spark.range(100_000).select(exact_sum(F.lit(1 / 3750)).cast("double")).first()[0]
+    assert total == pytest.approx(100_000 / 3750, rel=1e-6)

@@ -46,6 +46,14 @@ def test_change_follows_the_calendar_not_the_previous_row(spark):
     }
 
 
+def test_units_of_one_name_are_separate_series(spark):
+    calendar, ends = _calendar(spark)
+    rows = [(ends[i], 2025, i + 1, "US", "Overall", unit, "Same", v + i, v + i)
+            for unit, v in (("a", 10.0), ("b", 50.0)) for i in range(2)]
+    got = label_share_change(spark.createDataFrame(rows, WEEKLY_SCHEMA), calendar).where("week_num = 2")
+    assert {r["bu_id"]: r["share_change"] for r in got.collect()} == {"a": 1.0, "b": 1.0}
+
+
 def test_rank_within_level_with_ties(spark):
     from chartshare.operators.share import label_rank_weekly
 
