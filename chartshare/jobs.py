@@ -24,6 +24,7 @@ from chartshare.operators import ownership as ownership_ops
 from chartshare.operators import quality as quality_ops
 from chartshare.operators import share as share_ops
 from chartshare.operators.calendar import chart_weeks as chart_weeks_op
+from chartshare.operators.calendar import closed_before
 from chartshare.operators.calendar import reporting_week as reporting_week_op
 from chartshare.operators.calendar import reporting_week_end
 from chartshare.plans import maintenance, refresh
@@ -116,6 +117,30 @@ def album_label_vote(spark: SparkSession, root: str) -> DataFrame:
     return album_ops.album_label_vote(paths, album_ops.product_album_bridge(src.links, _eligible(src)))
 
 
+def co_owner_volumes(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly US album equivalents per owner, each item split among its co-owners."""
+    src = _src(spark, root)
+    owned = ownership_ops.percent_owned(ownership_ops.active_owner_rights(src.rights, AS_OF))
+    return album_ops.co_owner_volumes(src.daily_fact, src.recording, src.product, src.calendar, owned,
+                                      _hierarchy(src), AS_OF, BACKFILL)
+
+
+def restated_album_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Store the album weeks, refresh them for restated daily facts, and show what each row was before."""
+    src = _src(spark, root)
+    store = _store(spark, "restated-albums")
+    ownership = store.write("product_ownership", _product_ownership(src))
+    before = refresh.load_weekly_albums(store, src, AS_OF)
+    fresh = album_ops.album_weeks(
+        album_ops.restated_daily_facts(src.daily_fact, src.table("daily_restatement")), src.album, src.product,
+        src.recording, src.links, src.calendar, ownership_ops.product_label_paths(ownership), AS_OF, BACKFILL,
+    )
+    keys = list(album_ops.ALBUM_KEYS)
+    maintenance.snapshot_sync(store, "weekly_albums", fresh, keys)
+    previous = before.select(*keys, F.col("album_equivalent").alias("previous_album_equivalent"))
+    return store.read("weekly_albums").select(*keys, *album_ops.ALBUM_VOLUMES).join(previous, keys, "left")
+
+
 def recording_weekly_facts(spark: SparkSession, root: str) -> DataFrame:
     """Weekly US streams, song sales and streaming equivalents per recording."""
     src = _src(spark, root)
@@ -237,6 +262,16 @@ def snapshot_sync(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def expire_table_versions(spark: SparkSession, root: str, keep: int = 2) -> DataFrame:
+    """Store the label hierarchy for four run dates, expire all but the latest versions, return the rest."""
+    src = _src(spark, root)
+    store = _store(spark, "expire-versions")
+    for day in (dt.date(2024, 6, 30), dt.date(2024, 12, 31), dt.date(2025, 6, 30), AS_OF):
+        store.write("label_hierarchy", _hierarchy(src, day), as_of=day)
+    store.expire("label_hierarchy", keep)
+    return store.history("label_hierarchy").select("version_date", *SCHEMAS["label_hierarchy"].names)
+
+
 def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the weeks from the stored mark on into a weekly recording table stored for 2025-06-01."""
     src = _src(spark, root)
@@ -416,6 +451,26 @@ def weekly_genre_share(spark: SparkSession, root: str) -> DataFrame:
     return share_ops.weekly_genre_share(src.weekly_fact, src.units, src.closure, src.calendar, src.genre, AS_OF)
 
 
+def ytd_genre_share(spark: SparkSession, root: str) -> DataFrame:
+    """Year-to-date volumes of each unit by genre and its share of the genre's market."""
+    src = _src(spark, root)
+    return share_ops.ytd_genre_share(src.weekly_fact, src.units, src.closure, src.calendar, src.genre, AS_OF)
+
+
+def forecast_backtest(spark: SparkSession, root: str, run_date: dt.date = dt.date(2025, 4, 2)) -> DataFrame:
+    """How far the forecast of an earlier run missed the weeks that have closed since."""
+    src = _src(spark, root)
+    then = share_ops.weekly_share(src.weekly_fact, src.units, src.closure, src.calendar, run_date).checkpoint()
+    # Only weeks that were still open on the earlier run date can have been projected.
+    later = chart_weeks_op(src.calendar).where(
+        F.col("week_end_date") >= closed_before(run_date, DEFAULTS.availability_lag_days)
+    )
+    facts = src.weekly_fact.join(F.broadcast(later), F.col("week_id") == F.col("weekid"), "left_semi")
+    now = share_ops.weekly_share(facts, src.units, src.closure, src.calendar, AS_OF)
+    until = AS_OF - dt.timedelta(days=DEFAULTS.availability_lag_days)
+    return forecast_ops.forecast_backtest(forecast_ops.weekly_forecast(then, src.calendar), now, until)
+
+
 def label_rank_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Labels ranked by weekly album equivalents within their hierarchy level, country and bucket."""
     src = _src(spark, root)
@@ -532,3 +587,21 @@ def stream_top_recordings(spark: SparkSession, root: str, progress: str | None =
     src = _src(spark, root)
     return daily_feed.top_recordings(spark, root, src.calendar, progress or run_dir(spark, "stream-top-recordings"))
 
+
+
+def stream_distributor_weeks(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
+    """Weekly US album equivalents per distributor; stops after one batch and resumes from its progress."""
+    src = _src(spark, root)
+    hierarchy = _hierarchy(src)
+    owners = [
+        owned.select(F.lit(kind).alias("item_type"), F.col(item).alias("item_id"), "owner_bu_id", "percent_owned",
+                     F.col("level_1_distributor_bu_id").alias("distributor_bu_id"))
+        for kind, item, owned in (
+            ("MR", "mr_id", ownership_ops.recording_ownership(src.rights, src.recording, hierarchy, AS_OF)),
+            ("MP", "mp_id", ownership_ops.product_ownership(src.rights, src.product, hierarchy, AS_OF)),
+        )
+    ]
+    feed = (spark, root, src.calendar, owners[0].unionByName(owners[1]),
+            progress or run_dir(spark, "stream-distributor-weeks"))
+    daily_feed.distributor_weeks(*feed, max_batches=1)
+    return daily_feed.distributor_weeks(*feed)

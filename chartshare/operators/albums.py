@@ -19,6 +19,7 @@ Scale notes:
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,9 +33,11 @@ from chartshare.functions.expressions import (
 )
 from chartshare.operators.calendar import closed_before, day_to_week
 from chartshare.operators.hierarchy import PATH_COLUMNS, PATH_ID_COLUMNS, PATH_NAME_COLUMNS
+from chartshare.operators.sizing import broadcast_if_small
 from chartshare.settings import DEFAULTS, Settings
 from chartshare.sources.tables import catalog_links
 
+ITEM_DAY_KEYS = ("item_type", "item_id", "country_code", "report_date", "metric_category")
 ALBUM_KEYS = ("mrelg_id", "country_code", "week_ending_date", "is_current")
 ALBUM_VOLUMES = ("streaming_total", "album_equivalent", "product_sales", "song_sale_equivalent",
                  "streaming_equivalent")
@@ -252,6 +255,71 @@ def product_weekly_facts(daily: DataFrame, product: DataFrame, calendar: DataFra
     return sums.select("mp_id", "week_end_date", "is_current", F.col("product_sales").cast("double"))
 
 
+def restated_daily_facts(daily: DataFrame, restatement: DataFrame) -> DataFrame:
+    """The daily feed with restated item days replaced by their latest restatement.
+
+    An item day is (item_type, item_id, country_code, report_date, metric_category), NULL
+    equal to NULL.  All rows of its latest load time add up, exact repeats included.
+    """
+    latest = F.rank().over(Window.partitionBy(*ITEM_DAY_KEYS).orderBy(F.col("loaded_at").desc()))
+    fresh = restatement.withColumn("_nth", latest).where("_nth = 1").select(*daily.columns)
+    same_day = reduce(lambda a, b: a & b, [F.col(f"d.{c}").eqNullSafe(F.col(f"r.{c}")) for c in ITEM_DAY_KEYS])
+    restated = restatement.select(*ITEM_DAY_KEYS).distinct()
+    return daily.alias("d").join(restated.alias("r"), same_day, "left_anti").unionByName(fresh)
+
+
+def _with_current_flag(day_sums: DataFrame, recording: DataFrame, product: DataFrame, s: Settings) -> DataFrame:
+    """Item-day sums of known recordings and products, with the day's ``is_current``."""
+    released = recording.select(
+        F.lit("MR").alias("item_type"), F.col("mr_id").alias("item_id"),
+        F.coalesce("first_sale_date", "first_stream_date").alias("released"),
+    ).unionByName(product.select(
+        F.lit("MP").alias("item_type"), F.col("mp_id").alias("item_id"),
+        F.coalesce("first_sale_date", "release_date").alias("released"),
+    ))
+    return day_sums.join(released, ["item_type", "item_id"]).withColumn(
+        "is_current", is_current_flag("released", "report_date", s.current_months)
+    )
+
+
+def co_owner_volumes(daily: DataFrame, recording: DataFrame, product: DataFrame, calendar: DataFrame,
+                     owned: DataFrame, hierarchy: DataFrame, as_of: dt.date,
+                     since: dt.date = DEFAULTS.album_backfill_start, s: Settings = DEFAULTS) -> DataFrame:
+    """Weekly US album equivalents per owner, each item split among its owners by percent owned.
+
+    ``owned`` holds (entity_type, entity_id, bu_id, percent_owned).  Percentages are
+    scaled to 100 per item, so every unit is handed out exactly once.  Items without
+    an owner, or whose percentages add up to 0 or less, count under a NULL owner.
+    """
+    held = F.sum("percent_owned").over(Window.partitionBy("entity_type", "entity_id"))
+    parts = owned.withColumn("_held", held).where(F.col("_held") > 0).select(
+        F.col("entity_type").alias("item_type"), F.col("entity_id").alias("item_id"),
+        F.col("bu_id").alias("owner_bu_id"), (F.col("percent_owned") / F.col("_held")).alias("part"),
+    )
+    day_sums = item_day_sums(daily, calendar, as_of, since, s=s).where(
+        (F.col("item_type") == "MR") | (F.col("product_rows") > 0)
+    )
+    is_mr = F.col("item_type") == "MR"
+    measures = {
+        "product_sales": F.when(~is_mr, F.col("product_sales")),
+        "song_sale_equivalent": F.when(is_mr, F.col("song_sale_equivalent")),
+        "streaming_equivalent": F.when(is_mr, F.col("streaming_equivalent")),
+    }
+    item_weeks = _with_current_flag(day_sums, recording, product, s).groupBy(
+        "item_type", "item_id", "week_end_date", "is_current"
+    ).agg(*[F.sum(m).cast("double").alias(c) for c, m in measures.items()])
+    part = F.coalesce(F.col("part"), F.lit(1.0))
+    out = item_weeks.join(parts, ["item_type", "item_id"], "left").groupBy(
+        "owner_bu_id", "week_end_date", "is_current"
+    ).agg(*[F.coalesce(F.sum(F.col(c) * part), F.lit(0.0)).alias(c) for c in measures])
+    names = broadcast_if_small(hierarchy.select(F.col("bu_id").alias("owner_bu_id"), "label_name"))
+    return out.join(names, "owner_bu_id", "left").select(
+        "owner_bu_id", "label_name", "week_end_date", "is_current",
+        (F.col("product_sales") + F.col("song_sale_equivalent") + F.col("streaming_equivalent")).alias("album_equivalent"),
+        *measures,
+    )
+
+
 # Album and artist tables ---------------------------------------------------------------
 
 
@@ -280,18 +348,7 @@ def album_weeks(daily: DataFrame, album: DataFrame, product: DataFrame, recordin
     day_sums = item_day_sums(daily, calendar, as_of, since, until, s).where(
         (F.col("item_type") == "MR") | (F.col("product_rows") > 0)
     )
-    released = recording.select(
-        F.lit("MR").alias("item_type"), F.col("mr_id").alias("item_id"),
-        F.coalesce("first_sale_date", "first_stream_date").alias("released"),
-    ).unionByName(product.select(
-        F.lit("MP").alias("item_type"), F.col("mp_id").alias("item_id"),
-        F.coalesce("first_sale_date", "release_date").alias("released"),
-    ))
-    rows = (
-        day_sums.join(assigned, ["item_type", "item_id"])
-        .join(released, ["item_type", "item_id"])
-        .withColumn("is_current", is_current_flag("released", "report_date", s.current_months))
-    )
+    rows = _with_current_flag(day_sums.join(assigned, ["item_type", "item_id"]), recording, product, s)
     is_mr = F.col("item_type") == "MR"
     zero = F.lit(0).cast(EQUIVALENT_DECIMAL)
     keys = ["mrelg_id", "week_end_date", "is_current"]

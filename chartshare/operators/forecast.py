@@ -273,10 +273,42 @@ def ytd_forecast(weekly: DataFrame, ytd: DataFrame, calendar: DataFrame, s: Sett
     return actuals.unionByName(_with_projected_shares(cumulative, s))
 
 
+def forecast_backtest(forecast: DataFrame, actual: DataFrame, until: dt.date) -> DataFrame:
+    """How far the projected weeks of ``forecast`` ending before ``until`` missed the weekly ``actual``.
+
+    One row per label series with projected weeks.  A week without an actual row counts
+    as 0.  ``bias_percent`` lets misses in both directions cancel, ``error_percent`` does
+    not; both are NULL when nothing was sold.  Both inputs are stacked and grouped, so
+    series without a name match and no join is needed.
+    """
+    projected = forecast.where(F.col("forecast") & (F.col("week_ending_date") < F.lit(until)))
+    weeks = (
+        projected.select(*LABEL_SERIES, "week_ending_date", F.col("album_equivalent").alias("projected"),
+                         F.lit(None).cast("double").alias("actual"), F.lit(True).alias("_projected"))
+        .unionByName(actual.select(*LABEL_SERIES, "week_ending_date", F.lit(None).cast("double").alias("projected"),
+                                   F.col("album_equivalent").alias("actual"), F.lit(False).alias("_projected")))
+        .groupBy(*LABEL_SERIES, "week_ending_date")
+        .agg(F.sum("projected").alias("projected"), F.coalesce(F.sum("actual"), F.lit(0.0)).alias("actual"),
+             F.max("_projected").alias("_projected"))
+        .where("_projected")
+    )
+    series = weeks.groupBy(*LABEL_SERIES).agg(
+        F.count(F.lit(1)).alias("weeks"), F.sum("projected").alias("projected"), F.sum("actual").alias("actual"),
+        F.sum(F.abs(F.col("projected") - F.col("actual"))).alias("missed"),
+    )
+    sold = F.col("actual") > 0
+    return series.select(
+        "country_code", "release_age", "label_name", "weeks", "projected", "actual",
+        F.when(sold, F.try_divide((F.col("projected") - F.col("actual")) * 100, F.col("actual"))).alias("bias_percent"),
+        F.when(sold, F.try_divide(F.col("missed") * 100, F.col("actual"))).alias("error_percent"),
+    )
+
+
 __all__ = [
     "GENRE_SERIES",
     "LABEL_SERIES",
     "SHARE_COLUMNS",
+    "forecast_backtest",
     "genre_projected_ytd",
     "genre_rolling_average",
     "genre_seasonal_projection",

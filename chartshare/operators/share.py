@@ -305,25 +305,28 @@ def weekly_genre_share(
     )
 
 
-def ytd_share(weekly: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+def ytd_share(weekly: DataFrame, series: str = "label_name", extra_keys: tuple = (),
+              s: Settings = DEFAULTS) -> DataFrame:
     """Year-to-date running volumes per label series, shares against the running universe.
 
-    Running sums restart every chart year and follow the label *name*.  Shares divide
-    by the 'excl' universe's running sum of the same week, country and bucket;
-    universe rows get a computed share as well.
+    Running sums restart every chart year and follow the label *name*, or the column
+    that ``series`` names, within each combination of ``extra_keys``.  Shares divide
+    by the 'excl' universe's running sum of the same week, country, bucket and extra
+    keys; universe rows get a computed share as well.
     """
-    running_w = Window.partitionBy("year", "country_code", "release_age", "label_name").orderBy("week_num")
+    running_w = Window.partitionBy("year", "country_code", "release_age", *extra_keys, series).orderBy("week_num")
     running = weekly.select(
-        "week_ending_date", "year", "week_num", "country_code", "release_age", "bu_id", "label_name",
-        *[F.sum(c).over(running_w).alias(c) for c in SHARE_VOLUMES],
+        "week_ending_date", "year", "week_num", *extra_keys, "country_code", "release_age", "bu_id", "label_name",
+        # Tenths do not add up exactly as doubles; what is left of a zero must not become a denominator.
+        *[F.round(F.sum(c).over(running_w), 6).alias(c) for c in SHARE_VOLUMES],
     )
+    same_market = ["week_ending_date", *extra_keys, "country_code", "release_age"]
     universe = running.where(F.col("label_name") == s.universe_excl_label).select(
-        "week_ending_date", "country_code", "release_age",
-        *[F.col(c).alias(f"u_{c}") for c in SHARE_VOLUMES],
+        *same_market, *[F.col(c).alias(f"u_{c}") for c in SHARE_VOLUMES],
     )
-    joined = running.join(universe, ["week_ending_date", "country_code", "release_age"], "left")
+    joined = running.join(universe, same_market, "left")
     return joined.select(
-        "week_ending_date", "year", "week_num", "country_code", "release_age", "bu_id", "label_name",
+        "week_ending_date", "year", "week_num", *extra_keys, "country_code", "release_age", "bu_id", "label_name",
         F.coalesce(F.col("streaming_total"), F.lit(0)).cast("bigint").alias("streaming_total"),
         F.coalesce(F.col("album_equivalent"), F.lit(0.0)).alias("album_equivalent"),
         clamp_non_negative("product_sales").cast("double").alias("product_sales"),
@@ -336,6 +339,39 @@ def ytd_share(weekly: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def ytd_genre_share(
+    fact: DataFrame, units: DataFrame, closure: DataFrame, calendar: DataFrame, genres: DataFrame,
+    as_of: dt.date, s: Settings = DEFAULTS,
+) -> DataFrame:
+    """Year-to-date volumes of each unit by genre, with its share of that genre's market.
+
+    Unlike in ``weekly_genre_share``, a share divides by the universe of the same
+    genre and country.  A unit with several names in a week keeps the smallest.
+    Genre names are joined to the sums, not to the facts; unknown genres have none.
+    """
+    genre_key = ("genre_id",)
+    r = reporting_week_end(calendar, as_of)
+    credited = credited_weekly_volumes(fact, units, closure, calendar, as_of, extra_keys=genre_key,
+                                       closed_only=True, reporting_end=r, s=s).checkpoint()
+    roots = root_units(closure, units, r) if r is not None else credited.limit(0).select("bu_id")
+    market = universe_totals(credited, roots, extra_keys=genre_key, s=s).where(
+        F.col("label_name") == s.universe_excl_label
+    )
+    weekly = _first_per(
+        _share_rows(credited, market, genre_key, s),
+        ["week_ending_date", "year", "week_num", "genre_id", "country_code", "release_age", "bu_id"],
+        [F.col("label_name").asc_nulls_last()],
+    )
+    names = genres.select(
+        F.col("ge_id").alias("genre_id"), F.col("name").alias("genre_name"), F.col("level").cast("int").alias("genre_level")
+    )
+    out = ytd_share(weekly, "bu_id", genre_key, s).join(broadcast_if_small(names), "genre_id", "left")
+    return out.select(
+        "week_ending_date", "year", "week_num", *GENRE_COLUMNS, "country_code", "release_age", "bu_id",
+        "label_name", *SHARE_VOLUMES, *SHARE_COLUMNS,
+    )
+
+
 def label_rank_weekly(weekly: DataFrame, closure: DataFrame, on: dt.date) -> DataFrame:
     """Rank labels within each hierarchy level, country, week and age bucket by album equivalents.
 
@@ -418,5 +454,6 @@ __all__ = [
     "weekly_genre_share",
     "weekly_share",
     "weekly_unit_share",
+    "ytd_genre_share",
     "ytd_share",
 ]

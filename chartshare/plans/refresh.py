@@ -54,11 +54,14 @@ def load_weekly_albums(store: TableStore, src: Sources, as_of: dt.date, chunk_we
     ``chunk_weeks`` the range is loaded and committed a few weeks at a time; a run
     that stops part-way (``max_chunks``) is resumed by calling again, because the next
     run starts from the mark that the last committed chunk left behind.
+
+    A table stored by an older version first gets the columns it lacks.  Path ids that no
+    vote fills become 'N/A'.
     """
     name = "weekly_albums"
     if not store.exists(name):
         store.create_empty(name, SCHEMAS[name])
-    stored = store.read(name)
+    stored = evolve_table(store, name, SCHEMAS[name])
     since = high_water_mark(stored, default=s.album_backfill_start).first()["mark"]
     end = as_of - dt.timedelta(days=s.availability_lag_days)
     paths = product_label_paths(store.read("product_ownership"), s.album_country)
@@ -72,7 +75,7 @@ def load_weekly_albums(store: TableStore, src: Sources, as_of: dt.date, chunk_we
             as_of, since, until, s,
         )
         merged = merge_upsert(stored, conform(fresh, SCHEMAS[name]), KEYS[name])
-        restated = album_ops.restate_label_paths(merged, src.links, paths)
+        restated = backfill_path_sentinels(album_ops.restate_label_paths(merged, src.links, paths))
         stored = store.write(name, album_ops.collapse_album_duplicates(restated))
         chunks += 1
         if until is None:
@@ -82,13 +85,15 @@ def load_weekly_albums(store: TableStore, src: Sources, as_of: dt.date, chunk_we
 
 
 def refresh_all(store: TableStore, src: Sources, as_of: dt.date, s: Settings = DEFAULTS) -> DataFrame:
-    """Create missing tables, then refresh all ten tables in dependency order for one run date.
+    """Create missing tables and columns, then refresh all ten tables in dependency order for one run date.
 
     Returns one row per table with the number of inserted, updated, deleted and kept
     keys (the album table, which is loaded incrementally, reports its row count as
     kept), and records the album high-water mark.
     """
     ensure_tables(store)
+    for name in SCHEMAS:
+        evolve_table(store, name, SCHEMAS[name])
     report = []
 
     def sync(name: str, df: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def refresh_all(store: TableStore, src: Sources, as_of: dt.date, s: Settings = D
     sync("product_ownership", product_ownership(src.rights, src.product, hierarchy, as_of))
     sync("recording_ownership", recording_ownership(src.rights, src.recording, hierarchy, as_of))
     weekly = sync("weekly_share", weekly_share(src.weekly_fact, src.units, src.closure, src.calendar, as_of, s))
-    ytd = sync("ytd_share", ytd_share(weekly, s))
+    ytd = sync("ytd_share", ytd_share(weekly, s=s))
     sync("ytd_forecast", ytd_forecast(weekly, ytd, src.calendar, s))
     sync("weekly_forecast", weekly_forecast(weekly, src.calendar, s))
     start = time.perf_counter()

@@ -13,7 +13,9 @@ something changed.  A staged folder that is not committed is removed again.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MANIFEST = "_versions"
+# An entry without a location says that its version has expired.
+MANIFEST_SCHEMA = "version bigint, location string, committed_at timestamp, as_of date"
 
 
 class TableStore:
@@ -35,13 +39,14 @@ class TableStore:
         self.root = root.rstrip("/")
         self._heads: dict[str, tuple[int, str]] = {}
         self._staged: set[str] = set()
+        self._written: set[str] = set()
 
     def _manifest_path(self, name: str) -> str:
         return f"{self.root}/{name}/{MANIFEST}"
 
     def _manifest(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self._manifest_path(name))
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest_path(name))
         except AnalysisException:
             return None
 
@@ -74,18 +79,23 @@ class TableStore:
         self._staged.add(location)
         return location
 
-    def commit(self, name: str, location: str) -> DataFrame:
-        """Make a staged folder the next version of ``name`` and return it read back."""
+    def commit(self, name: str, location: str, as_of: dt.date | None = None) -> DataFrame:
+        """Make a staged folder the next version of ``name`` and return it read back.
+
+        ``as_of`` notes the run date that the version was built for.
+        """
         head = self.current(name)
         version = 0 if head is None else head[0] + 1
         entry = self.spark.range(1).select(
             F.lit(version).cast("bigint").alias("version"),
             F.lit(location).alias("location"),
             F.current_timestamp().alias("committed_at"),
+            F.lit(as_of).cast("date").alias("as_of"),
         )
         entry.coalesce(1).write.mode("append").parquet(self._manifest_path(name))
         self._heads[name] = (version, location)
         self._staged.discard(location)
+        self._written.add(location)
         return self.spark.read.parquet(location)
 
     def discard(self, location: str) -> None:
@@ -93,19 +103,53 @@ class TableStore:
         if location not in self._staged:
             raise ValueError(f"{location} was not staged by this store or is already committed")
         self._staged.discard(location)
+        self._delete(location)
+
+    def _delete(self, location: str) -> None:
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(location)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, as_of: dt.date | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back from storage."""
-        return self.commit(name, self.stage(name, df))
+        return self.commit(name, self.stage(name, df), as_of)
 
     def create_empty(self, name: str, schema: StructType) -> DataFrame:
         return self.write(name, self.spark.createDataFrame([], schema))
 
     def versions(self, name: str) -> DataFrame:
+        """The readable versions of ``name``: (version, location, committed_at, as_of)."""
         manifest = self._manifest(name)
         if manifest is None:
             raise KeyError(f"table {name!r} does not exist below {self.root}")
-        return manifest
+        expired = manifest.where(F.col("location").isNull()).select("version")
+        return manifest.join(expired, "version", "left_anti")
+
+    def history(self, name: str) -> DataFrame:
+        """All readable versions of ``name`` in one frame, each row with its version's ``version_date``."""
+        found = self.versions(name).select("location", "as_of").collect()  # one row per version
+        parts = [self.spark.read.parquet(v["location"]).withColumn("version_date", F.lit(v["as_of"]).cast("date"))
+                 for v in found]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    def expire(self, name: str, keep: int) -> list[str]:
+        """Expire all but the latest ``keep`` versions of ``name``; the latest always stays.
+
+        The manifest is changed first, so no reader meets a version that is half removed.
+        Every version has its own files.  Those that this store wrote are deleted; the
+        folders of versions written by earlier runs are returned, for the storage's own
+        clean-up.
+        """
+        old = self.versions(name).orderBy(F.col("version").desc()).select("version", "location").collect()[max(keep, 1):]
+        if not old:
+            return []
+        entries = self.spark.createDataFrame([(v["version"], None, None, None) for v in old], MANIFEST_SCHEMA)
+        entries.coalesce(1).write.mode("append").parquet(self._manifest_path(name))
+        left = []
+        for v in old:
+            if v["location"] in self._written:
+                self._written.discard(v["location"])
+                self._delete(v["location"])
+            else:
+                left.append(v["location"])
+        return left

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,13 +40,30 @@ def _drain(stream: DataFrame, out_dir: str, write_batch) -> None:
     query.awaitTermination()
 
 
-def _run_partials(stream: DataFrame, out_dir: str, summarise) -> None:
-    """Drain ``stream``, writing ``summarise(batch)`` per batch id."""
+class FeedStopped(RuntimeError):
+    """Raised inside a stream that was told to stop after a number of batches."""
+
+
+def _run_partials(stream: DataFrame, out_dir: str, summarise, max_batches: int | None = None) -> None:
+    """Drain ``stream``, writing ``summarise(batch)`` per batch id.
+
+    With ``max_batches`` the run stops after so many batches.  The last of them is
+    written but not yet marked as done, as after a crash, so the next run repeats it.
+    """
+    written = 0
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        nonlocal written
         summarise(batch).write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}")
+        written += 1
+        if written == max_batches:
+            raise FeedStopped(f"stopped after {written} batch(es)")
 
-    _drain(stream, out_dir, write_batch)
+    try:
+        _drain(stream, out_dir, write_batch)
+    except StreamingQueryException as e:
+        if FeedStopped.__name__ not in str(e):
+            raise
 
 
 def _partials(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -177,3 +195,36 @@ def top_recordings(spark: SparkSession, root: str, calendar: DataFrame, out_dir:
     return totals.withColumn("rank", rank).where(F.col("rank") <= top).select(
         "week_end_date", F.col("rank").cast("int"), "item_id", "streams"
     )
+
+
+def distributor_weeks(spark: SparkSession, root: str, calendar: DataFrame, owners: DataFrame, out_dir: str,
+                      max_files_per_trigger: int | None = None, max_batches: int | None = None) -> DataFrame:
+    """Weekly US album equivalents and deliveries per distributor, kept current from the feed.
+
+    ``owners`` holds (item_type, item_id, owner_bu_id, percent_owned, distributor_bu_id).  An
+    item's units go to the distributor of its largest owner, or to 'N/A'.  The stored
+    partials are per item, so a change of ownership moves an item's whole history.
+    """
+    weeks = F.broadcast(day_to_week(calendar).select("report_date", "week_end_date"))
+    keys = ("item_type", "item_id", "week_end_date")
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        rows = batch.where((F.col("country_code") == "US") & F.col("item_type").isin("MR", "MP"))
+        return rows.join(weeks, "report_date").groupBy(*keys).agg(
+            F.sum(F.col("equivalent_quantity").cast(EQUIVALENT_DECIMAL)).alias("units"),
+            F.count(F.lit(1)).alias("deliveries"),
+        )
+
+    _run_partials(read_daily_stream(spark, root, max_files_per_trigger), out_dir, summarise, max_batches)
+    largest = owners.groupBy("item_type", "item_id").agg(
+        F.min(F.struct((-F.col("percent_owned")).alias("k"), "owner_bu_id", "distributor_bu_id")).alias("owner")
+    ).select("item_type", "item_id", F.col("owner.distributor_bu_id").alias("distributor_bu_id"))
+    items = _partials(spark, out_dir).groupBy(*keys).agg(
+        F.sum("units").alias("units"), F.sum("deliveries").alias("deliveries")
+    )
+    return items.join(largest, ["item_type", "item_id"], "left").groupBy(
+        "week_end_date", F.coalesce("distributor_bu_id", F.lit("N/A")).alias("distributor_bu_id")
+    ).agg(
+        F.coalesce(F.sum("units").cast("double"), F.lit(0.0)).alias("album_equivalent"),
+        F.sum("deliveries").cast("bigint").alias("deliveries"),
+    )
