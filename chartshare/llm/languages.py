@@ -128,8 +128,9 @@ def with_language(docs: DataFrame, languages: list[str], probabilities: np.ndarr
     """Add ``lang_pred`` and ``score`` to every row, from the whole text alone.
 
     ``score`` is the language's probability given the text, all languages being equally likely
-    before.  A text that is null or has no letter is "und" with score 0, as is every text when
-    nothing was learned.  Columns of these two names are replaced; all others are kept.
+    before.  A text that is null or has no letter is "und" with score 0.  When nothing was learned,
+    all other texts are "und" too, but without a score.  Columns of these two names are replaced;
+    all others are kept.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +156,8 @@ def with_language(docs: DataFrame, languages: list[str], probabilities: np.ndarr
 
     rows = docs.drop("lang_pred", "score")
     if not languages:
-        return rows.withColumn("lang_pred", F.lit(UNDETERMINED)).withColumn("score", F.lit(0.0))
+        unscored = F.when(F.col("text").rlike(r"\p{L}"), F.lit(None).cast("double")).otherwise(0.0)
+        return rows.withColumn("lang_pred", F.lit(UNDETERMINED)).withColumn("score", unscored)
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema)
     read = rows.withColumn("_read", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")))
     return read.mapInArrow(run, f"{fields}lang_pred string, score double")

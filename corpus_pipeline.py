@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartshare.llm.contamination import contaminated
-from chartshare.llm.languages import UNDETERMINED, identify_languages
+from chartshare.llm.languages import identify_languages
 from chartshare.llm.line_dedup import deduplicate_lines
 from chartshare.llm.near_duplicates import near_duplicates
 from chartshare.llm.piece_encoding import encoded
@@ -18,8 +18,11 @@ from chartshare.llm.staging import staged
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: those without text or without a letter."""
-    return identify_languages(docs).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Drop documents that are in no language: those without text or without a letter.
+
+    Where no document is labelled there is no score, and all documents with a letter stay.
+    """
+    return identify_languages(docs).where("score is null or score > 0").select(docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
