@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chartshare.llm.edit_distance import within_edits
 from chartshare.llm.idfilter import id_filter, may_hold
-from chartshare.llm.staging import staged
+from chartshare.llm.staging import row_order, staged, with_row_key
 from chartshare.llm.wordscan import (
     WHITE_SPACE,
     SpanHashes,
@@ -154,12 +154,13 @@ def _read_lines(edits: int, shortest: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0).take(pa.array(lines.row)),
+                        part.column(2).take(pa.array(lines.row)),
                         pa.array(lines.number.astype(np.int32)),
                         pa.array(lines.hash.view(np.int64)),
                         pa.array(lines.sketches(np.arange(len(lines.start))).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel().view(np.int64))),
                     ],
-                    names=["doc_id", "line", "hash", "sketch", "segments"],
+                    names=["_row", "doc_id", "line", "hash", "sketch", "segments"],
                 )
 
     return run
@@ -264,18 +265,20 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_byte
     lines shorter than ``min_near_bytes`` go only when an equal line is earlier.  Lines of white
     space always stay.  All rows and columns are kept, and three columns are added or replaced:
     ``n_lines`` and ``n_removed`` count lines with content, and ``seen_in`` lists the documents
-    that have the removed lines first.  A null text stays null and has no lines.  Of rows that
-    repeat a doc_id, equal places count as one, and each row loses the same lines.
+    that have the removed lines first.  A null text stays null and has no lines.  Each row is a
+    document of its own, also where a doc_id repeats; rows without one come last.
     """
     docs = docs.drop("n_lines", "n_removed", "seen_in")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = with_row_key(docs)
+    texts = rows.select("_row", "text", F.col("doc_id").cast("long").alias("doc_id"))
     found = staged(
         texts.mapInArrow(
-            _read_lines(max_edits, min_near_bytes), "doc_id long, line int, hash long, sketch long, segments array<long>"
+            _read_lines(max_edits, min_near_bytes),
+            "_row long, doc_id long, line int, hash long, sketch long, segments array<long>",
         ),
         "line-places",
     )
-    place = F.struct("doc_id", "line")
+    place = F.struct(row_order().alias("row"), "line")
     different = staged(
         found.groupBy("hash").agg(
             F.min(place).alias("first"), F.max(place).alias("last"),
@@ -298,18 +301,18 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_byte
         "repeated-lines",
     )
     gone = (
-        found.select("doc_id", "line", "hash")
+        found.select("_row", "doc_id", "line", "hash")
         .join(origin, "hash", "left")
-        .groupBy("doc_id")
+        .groupBy("_row")
         .agg(
-            F.countDistinct("line").cast("int").alias("n_lines"),
+            F.count("*").cast("int").alias("n_lines"),
             F.collect_set(F.when(F.col("origin") < place, F.col("line"))).alias("_gone"),
-            F.array_sort(F.collect_set(F.when(F.col("origin") < place, F.col("origin.doc_id")))).alias("seen_in"),
+            F.array_sort(F.collect_set(F.when(F.col("origin") < place, F.col("origin.row.doc_id")))).alias("seen_in"),
         )
     )
     without = F.pandas_udf(_without_lines, "string")
     return (
-        docs.join(gone.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
+        rows.join(gone, "_row", "left")
         .withColumn("text", F.when(F.size("_gone") > 0, without("text", "_gone")).otherwise(F.col("text")))
         .withColumn("n_lines", F.coalesce("n_lines", F.lit(0)))
         .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)))

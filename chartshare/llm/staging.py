@@ -6,7 +6,8 @@ the scan and the Python work before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from chartshare.session import run_dir
 
@@ -16,3 +17,16 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     path = run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """Add ``_row``, a number that no other row has, whatever ids the rows carry.
+
+    The rows are written with their numbers, as a task that runs again could number them anew.
+    """
+    return staged(df.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def row_order() -> Column:
+    """Rows by doc_id, those without one last; ``_row`` decides between equal ids."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("_row"))

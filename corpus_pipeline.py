@@ -1,7 +1,8 @@
 """From raw documents to token ids: the steps that make a training corpus, in order.
 
 Each step reads what the one before kept.  All but the last return the columns of
-``documents``, so a step can be left out or run alone.
+``documents``, so a step can be left out or run alone.  Steps judge each row by itself: ids may
+repeat or be null.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from chartshare.llm.languages import identify_languages
 from chartshare.llm.line_dedup import deduplicate_lines
 from chartshare.llm.near_duplicates import near_duplicates
 from chartshare.llm.piece_encoding import encoded
-from chartshare.llm.staging import staged
+from chartshare.llm.staging import row_order, staged, with_row_key
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,14 +34,20 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each class of near-duplicates, the one with the smallest id."""
+    rows = with_row_key(docs)
+    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    classes = classes.select(F.col("doc_id").alias("_row"), "class_id")
+    first = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(F.min(row_order()).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.join(contaminated(docs, benchmark).select("doc_id"), "doc_id", "left_anti")
+    rows = with_row_key(docs)
+    found = contaminated(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
