@@ -36,10 +36,14 @@ _QUOTES = ('"', "“", "”", "„", "«", "»")
 
 
 class Automaton(NamedTuple):
-    """``step[state, byte]`` is the next state, ``verdict[state]`` what a word that ends there is."""
+    """``step[state, column[byte]]`` is the next state, ``verdict[state]`` what a word that ends there is.
+
+    Bytes that no term has share column 0.
+    """
 
     step: np.ndarray
     verdict: np.ndarray
+    column: np.ndarray
 
 
 def lexicon_automaton(stems: list[str], words: list[str], min_fuzzy: int = MIN_FUZZY) -> Automaton:
@@ -63,6 +67,11 @@ def lexicon_automaton(stems: list[str], words: list[str], min_fuzzy: int = MIN_F
     for word in words:
         word_end[insert(word)] = len(word.encode())
 
+    letters = sorted({byte for term in [*stems, *words] for byte in term.encode()})
+    column = np.zeros(256, dtype=np.int16)
+    column[letters] = np.arange(1, len(letters) + 1)
+    width = len(letters) + 1
+
     def closed(positions: set[tuple[int, int]]) -> frozenset:
         """With what skipping one letter of a term reaches."""
         return frozenset(positions | {(child, 1) for node, edits in positions if not edits for child in children[node].values()})
@@ -75,9 +84,9 @@ def lexicon_automaton(stems: list[str], words: list[str], min_fuzzy: int = MIN_F
     start = closed({(0, 0)})
     # State 0 is dead, state 1 has read a stem and accepts whatever follows.
     number, order = {start: 2}, [start]
-    step, verdict = [np.zeros(256, np.int32), np.ones(256, np.int32)], [_MISS, _TERM]
+    step, verdict = [np.zeros(width, np.int32), np.ones(width, np.int32)], [_MISS, _TERM]
     for positions in order:
-        row = np.zeros(256, dtype=np.int32)
+        row = np.zeros(width, dtype=np.int32)
         verdict.append(verdict_of(positions))
         # A replaced or an added letter may be any byte.
         anywhere = {(child, 1) for node, edits in positions if not edits for child in children[node].values()}
@@ -101,9 +110,9 @@ def lexicon_automaton(stems: list[str], words: list[str], min_fuzzy: int = MIN_F
             if byte is None:
                 row[:] = target
             else:
-                row[byte] = target
+                row[column[byte]] = target
         step.append(row)
-    return Automaton(np.array(step), np.array(verdict, dtype=np.int8))
+    return Automaton(np.array(step), np.array(verdict, dtype=np.int8), column)
 
 
 def judge_words(automaton: Automaton, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -116,7 +125,7 @@ def judge_words(automaton: Automaton, data: np.ndarray, start: np.ndarray, lengt
         alive = np.flatnonzero(state[:running] > 1)
         if not len(alive):
             break
-        state[alive] = automaton.step[state[alive], data[first[alive] + i]]
+        state[alive] = automaton.step[state[alive], automaton.column[data[first[alive] + i]]]
     out = np.empty(len(order), dtype=np.int8)
     out[order] = automaton.verdict[state]
     return out
@@ -168,15 +177,15 @@ def _learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
     order = [F.desc("t"), F.col("word")]
     found = [r.word for r in words.where(telling).orderBy(*order).limit(MAX_TERMS).collect()]
     lengths = F.sequence(F.lit(MIN_STEM), F.least(F.length("word"), F.lit(MAX_STEM)))
-    stems = words.select("t", "n", F.explode(F.transform(lengths, lambda k: F.substring("word", F.lit(1), k))).alias("word"))
-    stems = stems.groupBy("word").agg(F.sum("t").alias("t"), F.sum("n").alias("n")).where(telling)
-    begins = {r.word for r in stems.orderBy(*order).limit(MAX_TERMS).collect()}
+    begin = F.explode(F.transform(lengths, lambda k: F.substring("word", F.lit(1), k)))
+    stems = words.select("t", "n", F.col("word").alias("whole"), begin.alias("word")).groupBy("word").agg(
+        F.sum("t").alias("t"), F.sum("n").alias("n"), F.max_by("whole", F.struct("t", "whole")).alias("whole")
+    ).where(telling)
+    begins = {r.word: r.whole for r in stems.orderBy(*order).limit(MAX_TERMS).collect()}
     words.unpersist()
     shortest = [s for s in sorted(begins) if not any(s[:k] in begins for k in range(MIN_STEM, len(s)))]
-    # Misspellings are looked for near words that stand alone, not near each ending of a stem.
-    endings = {s: sum(w.startswith(s) for w in found) for s in shortest}
-    alone = [w for w in found if all(n <= 3 for s, n in endings.items() if w.startswith(s))]
-    return shortest, alone
+    # Misspellings are looked for near whole words.  Where each ending of a stem is rare, its most frequent word counts.
+    return shortest, sorted({*found, *(begins[s] for s in shortest)})
 
 
 def _fit(counts: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> np.ndarray:

@@ -110,6 +110,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity(docs.limit(0), known).isEmpty()
 
 
+def test_misspelled_stems_with_many_endings_are_found(spark):
+    endings = ["", "s", "ly", "ish", "ness"]
+    rows = [(i, "grumbolt" + endings[i // 2 % 5] if i % 2 else "a fine day") for i in range(400)]
+    rows += [(900, "grmbolt"), (901, "gumboltish")]
+    known = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    got = {r.doc_id: r.misspelled for r in toxicity(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()}
+    assert (got[900], got[901]) == (1, 1)
+
+
 @pytest.mark.parametrize("block", [8192, 40])
 def test_vector_links_match_all_pairs(spark, block):
     rng = np.random.default_rng(9)
