@@ -1,4 +1,4 @@
-"""Bounded edit distance of many pairs of byte strings at once.
+"""Bounded edit distance of many pairs of strings at once.
 
 The dynamic programme of two strings within ``limit`` edits stays in a band of
 ``2 * limit + 1`` diagonals.  Each pair keeps its band in one 64-bit word: the bits say
@@ -19,7 +19,7 @@ def within_edits(
 ) -> np.ndarray:
     """Whether the strings ``data[start:start + length]`` of each pair differ by at most ``limit`` edits.
 
-    An edit inserts, deletes or replaces one byte.
+    An edit inserts, deletes or replaces one element of ``data``, which holds bytes or code points.
     """
     if not 0 <= limit <= MAX_LIMIT:
         raise ValueError(f"limit must be between 0 and {MAX_LIMIT}")

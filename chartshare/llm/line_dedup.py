@@ -26,6 +26,7 @@ from chartshare.llm.staging import row_order, staged, with_row_key
 from chartshare.llm.wordscan import (
     WHITE_SPACE,
     SpanHashes,
+    characters,
     constants,
     find_words,
     hash_spans,
@@ -37,13 +38,14 @@ from chartshare.llm.wordscan import (
 )
 
 MAX_EDITS = 2
-# Shorter lines are compared for equality only: two edits can make them another word.
+# Shorter lines are compared for equality only: two edits can make them another word.  Bytes say
+# more than characters about how much a line says: a Chinese character stands for several letters.
 MIN_NEAR_BYTES = 24
 _KEY_BITS = 27
 _LINE_FEED = separators(b"\n")
 
 
-# For every pair of neighbouring bytes, one of 64 bits.
+# For every pair of neighbouring characters, folded to 16 bits, one of 64 bits.
 _PAIR_BITS = np.uint64(1) << (mix(np.arange(1 << 16, dtype=np.uint64)) & np.uint64(63))
 
 
@@ -64,16 +66,20 @@ class _Lines:
         self.number = np.searchsorted(feeds, start) - np.searchsorted(feeds, texts.offsets[row])
         self.length = end - start
         self.hash = hash_spans(texts.data, start, end)
+        # The same lines as code points: edits are counted in these.
+        self.letters, places = characters(texts.data, np.concatenate([start, end]))
+        self.head, self.tail = places[: len(start)], places[len(start) :]
+        self.size = self.tail - self.head
 
     def sketches(self, which: np.ndarray) -> np.ndarray:
-        """64 parities of byte pairs for each of these lines: an edit changes at most four of them."""
+        """64 parities of character pairs for each of these lines: an edit changes at most four of them."""
         out = np.zeros(len(which), dtype=np.uint64)
-        which, at = which[self.length[which] > 1], np.flatnonzero(self.length[which] > 1)
-        pairs = self.length[which] - 1
+        which, at = which[self.size[which] > 1], np.flatnonzero(self.size[which] > 1)
+        pairs = self.size[which] - 1
         begin = np.cumsum(pairs) - pairs
         if len(which):
-            spot = np.arange(pairs.sum()) + np.repeat(self.start[which] - begin, pairs)
-            pair = self.data[spot].astype(np.uint16) << np.uint16(8) | self.data[spot + 1]
+            spot = np.arange(pairs.sum()) + np.repeat(self.head[which] - begin, pairs)
+            pair = self.letters[spot].astype(np.uint16) << np.uint16(8) ^ self.letters[spot + 1].astype(np.uint16)
             out[at] = np.bitwise_xor.reduceat(_PAIR_BITS[pair], begin)
         return out
 
@@ -107,14 +113,14 @@ def segment_keys(lines: _Lines, use: np.ndarray, edits: int) -> np.ndarray:
     """One key for each segment of the lines ``use``: its content, its number and the line's length."""
     out = np.empty((len(use), edits + 1), dtype=np.uint64)
     salts = constants(edits + 1, 71)
-    for some in span_blocks(lines.start[use], lines.end[use]):
+    for some in span_blocks(lines.head[use], lines.tail[use]):
         at = use[some]
-        low = int(lines.start[at[0]])
-        hashes = SpanHashes.of_bytes(lines.data[low : int(lines.end[at[-1]])])
+        low = int(lines.head[at[0]])
+        hashes = SpanHashes.of_characters(lines.letters[low : int(lines.tail[at[-1]])])
         for i in range(edits + 1):
-            begin, end = _segment(lines.length[at], i, edits + 1)
-            here = lines.start[at] - low
-            out[some, i] = mix(hashes.of(here + begin, here + end) + lines.length[at].astype(np.uint64) * salts[i])
+            begin, end = _segment(lines.size[at], i, edits + 1)
+            here = lines.head[at] - low
+            out[some, i] = mix(hashes.of(here + begin, here + end) + lines.size[at].astype(np.uint64) * salts[i])
     return out
 
 
@@ -126,19 +132,20 @@ def probe_keys(lines: _Lines, use: np.ndarray, edits: int, shortest: int) -> Ite
     place of a line of the same length need no probe, their keys are equal.
     """
     salts = constants(edits + 1, 71)
-    for some in span_blocks(lines.start[use], lines.end[use]):
+    for some in span_blocks(lines.head[use], lines.tail[use]):
         block = use[some]
-        low = int(lines.start[block[0]])
-        hashes = SpanHashes.of_bytes(lines.data[low : int(lines.end[block[-1]])])
+        low = int(lines.head[block[0]])
+        hashes = SpanHashes.of_characters(lines.letters[low : int(lines.tail[block[-1]])])
         for less in range(edits + 1):
-            at = block[lines.length[block] - less >= shortest]
-            other = lines.length[at] - less
+            # A character has four bytes at most.
+            at = block[4 * (lines.size[block] - less) >= shortest]
+            other = lines.size[at] - less
             for i in range(edits + 1):
                 begin, end = _segment(other, i, edits + 1)
                 for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1):
                     if less or shift:
-                        fits = (begin + shift >= 0) & (end + shift <= lines.length[at])
-                        here = lines.start[at] - low + shift
+                        fits = (begin + shift >= 0) & (end + shift <= lines.size[at])
+                        here = lines.head[at] - low + shift
                         found = hashes.of((here + begin)[fits], (here + end)[fits])
                         yield at[fits], mix(found + other[fits].astype(np.uint64) * salts[i])
 
@@ -211,11 +218,9 @@ def _verify(edits: int):
             for part in row_slices(batch.append_column("_size", batch.column(2).cast(pa.large_binary())), "_size"):
                 both = pa.concat_arrays([part.column(2), part.column(3)]).cast(pa.large_binary())
                 _, offsets, data = both.buffers()
-                offsets = np.frombuffer(offsets, np.int64)[: len(both) + 1]
-                length, n = np.diff(offsets), part.num_rows
-                near = within_edits(
-                    np.frombuffer(data, np.uint8), offsets[:n], length[:n], offsets[n:-1], length[n:], edits
-                )
+                letters, at = characters(np.frombuffer(data, np.uint8), np.frombuffer(offsets, np.int64)[: len(both) + 1])
+                length, n = np.diff(at), part.num_rows
+                near = within_edits(letters, at[:n], length[:n], at[n:-1], length[n:], edits)
                 yield pa.RecordBatch.from_arrays(part.columns[:2], names=["a", "b"]).filter(pa.array(near))
 
     return run
@@ -261,8 +266,8 @@ def _without_lines(text: pd.Series, gone: pd.Series) -> pd.Series:
 def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_bytes: int = MIN_NEAR_BYTES) -> DataFrame:
     """Take out of every text the lines that occur earlier in the corpus, exactly or within ``max_edits``.
 
-    Documents come in the order of doc_id, lines in that of the text.  Edits are counted in bytes;
-    lines shorter than ``min_near_bytes`` go only when an equal line is earlier.  Lines of white
+    Documents come in the order of doc_id, lines in that of the text.  Edits are counted in
+    characters; lines shorter than ``min_near_bytes`` go only when an equal line is earlier.  Lines of white
     space always stay.  All rows and columns are kept, and three columns are added or replaced:
     ``n_lines`` and ``n_removed`` count lines with content, and ``seen_in`` lists the documents
     that have the removed lines first.  A null text stays null and has no lines.  Each row is a

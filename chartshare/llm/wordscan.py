@@ -88,6 +88,24 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
+def characters(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of UTF-8 bytes, and ``places`` among the bytes as places among them."""
+    if not len(data) or data.max() < 128:
+        return data, places
+    at = np.flatnonzero(data.view(np.int8) >= -64)
+    letters = data[at].astype(np.uint32)
+    wide = np.flatnonzero(letters >= 0xC0)
+    code = letters[wide]
+    size = 2 + (code >= 0xE0) + (code >= 0xF0)
+    code &= (0x7F >> size).astype(np.uint32)
+    for k in range(1, 4):
+        more = np.flatnonzero(size > k)
+        following = data[np.minimum(at[wide[more]] + k, len(data) - 1)]
+        code[more] = code[more] << np.uint32(6) | (following & np.uint8(63))
+    letters[wide] = code
+    return letters, np.searchsorted(at, places)
+
+
 def row_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts have about ``max_bytes`` bytes, one row at least."""
     if not batch.num_rows:
@@ -129,6 +147,16 @@ class SpanHashes:
     def of_bytes(cls, data: np.ndarray) -> SpanHashes:
         return cls(_BYTE_VALUES[data])
 
+    @classmethod
+    def of_characters(cls, letters: np.ndarray) -> SpanHashes:
+        """Code points below 256 count like bytes."""
+        if letters.dtype == np.uint8:
+            return cls.of_bytes(letters)
+        values = _BYTE_VALUES[np.minimum(letters, 255)]
+        wide = np.flatnonzero(letters > 255)
+        values[wide] = mix(letters[wide].astype(np.uint64) * np.uint64(_BASE)) | np.uint64(1)
+        return cls(values)
+
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.inverses[start])
 

@@ -22,7 +22,7 @@ from chartshare.llm.piece_encoding import decoded, encoded
 SCHEMA = "doc_id long, text string"
 
 
-def edits_between(a: bytes, b: bytes) -> int:
+def edits_between(a: str, b: str) -> int:
     last = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         row = [i]
@@ -59,17 +59,16 @@ def test_lines_go_when_an_earlier_one_is_within_two_edits(spark):
             lines.append("".join(line))
         rows.append((doc_id, "\n".join(lines)))
     got = {r.doc_id: r for r in deduplicate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
-    seen: list[tuple[int, bytes]] = []
+    seen: list[tuple[int, str]] = []
     for doc_id, text in rows:
         kept, origins = [], set()
         for line in text.split("\n"):
-            raw = line.encode()
             same = [
                 d for d, s in seen
-                if line.strip() and (s == raw or (min(len(s), len(raw)) >= 24 and edits_between(s, raw) <= 2))
+                if line.strip() and (s == line or (min(len(s.encode()), len(line.encode())) >= 24 and edits_between(s, line) <= 2))
             ]
             if line.strip():
-                seen.append((doc_id, raw))
+                seen.append((doc_id, line))
             if same:
                 origins.add(same[0])
             else:
@@ -78,6 +77,17 @@ def test_lines_go_when_an_earlier_one_is_within_two_edits(spark):
         assert set(got[doc_id].seen_in) == origins
 
 
+def test_edits_are_counted_in_characters(spark):
+    pairs = [
+        ("Les élèves préfèrent la forêt", "Les eleves préfèrent la forêt"),
+        ("今天的天气非常好我们去公园散步", "今天的天气真非常好我们去公园里散步"),
+        ("Send the 😀 letter to them today", "Send the 😎 letter to them today"),
+    ]
+    rows = [(i, line) for i, line in enumerate(line for pair in pairs for line in pair)]
+    got = {r.doc_id: r.n_removed for r in deduplicate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [got[i] for i in range(6)] == [0, 1] * 3
+
+
 def test_passages_go_when_a_smaller_id_has_their_windows(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choice("abc") if rng.random() < 0.2 else "x" for _ in range(rng.randint(0, 60)))) for i in range(150)]
