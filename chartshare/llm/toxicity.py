@@ -23,8 +23,6 @@ from chartshare.llm.wordscan import PUNCTUATION, find_words, hash_spans, row_sli
 
 # The model is fitted on so many labelled documents of each class at most.
 TRAINING_DOCUMENTS = 6_000
-# The lexicon holds so many stems and words at most, the most frequent ones first.
-MAX_TERMS = 300
 MIN_STEM, MAX_STEM = 4, 10
 # Shorter words have too many neighbours one edit away.
 MIN_FUZZY = 5
@@ -174,14 +172,14 @@ def _learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
     # Of so many words, none should be in this many toxic texts and no other by chance.
     least = (math.log(total[2]) + 5) / math.log((total[0] + total[1]) / total[0])
     telling = (F.col("t") >= least) & (F.col("n") <= 0.02 * F.col("t"))
-    order = [F.desc("t"), F.col("word")]
-    found = [r.word for r in words.where(telling).orderBy(*order).limit(MAX_TERMS).collect()]
+    # The bounded sample bounds how many words pass.
+    found = [r.word for r in words.where(telling).collect()]
     lengths = F.sequence(F.lit(MIN_STEM), F.least(F.length("word"), F.lit(MAX_STEM)))
     begin = F.explode(F.transform(lengths, lambda k: F.substring("word", F.lit(1), k)))
     stems = words.select("t", "n", F.col("word").alias("whole"), begin.alias("word")).groupBy("word").agg(
         F.sum("t").alias("t"), F.sum("n").alias("n"), F.max_by("whole", F.struct("t", "whole")).alias("whole")
     ).where(telling)
-    begins = {r.word: r.whole for r in stems.orderBy(*order).limit(MAX_TERMS).collect()}
+    begins = {r.word: r.whole for r in stems.collect()}
     words.unpersist()
     shortest = [s for s in sorted(begins) if not any(s[:k] in begins for k in range(MIN_STEM, len(s)))]
     # Misspellings are looked for near whole words.  Where each ending of a stem is rare, its most frequent word counts.

@@ -6,6 +6,7 @@ All pages, addresses and insults are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 
 import numpy as np
@@ -119,6 +120,15 @@ def test_misspelled_stems_with_many_endings_are_found(spark):
     assert (got[900], got[901]) == (1, 1)
 
 
+def test_every_telling_term_is_learned(spark):
+    terms = ["".join(x) + "olt" for x in itertools.product("bcdfghkl", "aeiou", "mnprstvz", "ae")]
+    rows = [(i, " ".join(terms if i % 2 else ["w" + term for term in terms])) for i in range(100)]
+    rows += [(1000 + i, term) for i, term in enumerate(terms)]
+    known = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, toxic int")
+    got = toxicity(spark.createDataFrame(rows, "doc_id long, text string"), known).where("doc_id >= 1000").collect()
+    assert len(terms) == 640 and {r.terms for r in got} == {1}
+
+
 @pytest.mark.parametrize("block", [8192, 40])
 def test_vector_links_match_all_pairs(spark, block):
     rng = np.random.default_rng(9)
