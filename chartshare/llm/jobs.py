@@ -1,7 +1,7 @@
 """Entry points of the text, page and vector jobs: each reads whole tables below ``root``.
 
 ``documents`` has doc_id, text and lang; ``benchmark`` item_id and text; ``pages`` page_id, url
-and html; ``labels`` doc_id and toxic; ``embeddings`` vec_id and embedding.
+and html; ``labels`` doc_id, quality and toxic; ``embeddings`` vec_id and embedding.
 """
 
 from __future__ import annotations
@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartshare.llm.centroid_clusters import cluster_vectors
 from chartshare.llm.contamination import contaminated
 from chartshare.llm.languages import identify_languages
 from chartshare.llm.line_dedup import deduplicate_lines
 from chartshare.llm.near_duplicates import near_duplicates
 from chartshare.llm.passages import remove_repeated_passages
 from chartshare.llm.piece_encoding import decoded, encoded
+from chartshare.llm.quality_rules import judge_quality
 from chartshare.llm.toxicity import toxicity
 from chartshare.llm.url_filter import Rule, judge_urls
 from chartshare.llm.vector_links import linked_vectors
@@ -72,6 +74,17 @@ def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return linked_vectors(_table(spark, root, "embeddings"))
 
 
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's cluster among eight, after ten rounds from a drawn start."""
+    drawn = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    return cluster_vectors(_table(spark, root, "embeddings"), start=drawn)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's counts, and whether the rules learned from the labels keep it."""
+    return judge_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity, learned from two of three folds of the labels; the third is held out."""
     held_out = _fold(3) == 1
