@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartshare.llm.pieces import Pieces, pieces, vocabulary
-from chartshare.llm.wordscan import row_slices, texts_of
+from chartshare.llm.wordscan import row_slices, text_slices, texts_of
 
 # About so many labelled texts of each language are read for training.
 TRAINING_TEXTS = 2_000
@@ -133,34 +133,30 @@ def with_language(docs: DataFrame, languages: list[str], probabilities: np.ndarr
     all others are kept.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def judge(column: pa.Array) -> pa.Array:
         table = pieces(model)
-        for batch in batches:
-            for part in row_slices(batch, "_read"):
-                texts = texts_of(part.columns[-1])
-                start, length, which, first = table.units(texts)
-                unit = unit_log_probabilities(table, probabilities, texts.data, start, length)
-                row = np.repeat(np.arange(part.num_rows), np.diff(first))
-                total = np.stack(
-                    [np.bincount(row, unit[which, k], minlength=part.num_rows) for k in range(len(languages))], axis=1
-                )
-                best = total.argmax(axis=1)
-                share = np.exp(total - total.max(axis=1, keepdims=True))
-                known = ~part.columns[-1].is_null().to_numpy(zero_copy_only=False)
-                names = np.where(known, np.array(languages, dtype=object)[best], UNDETERMINED)
-                score = np.where(known, 1 / share.sum(axis=1), 0.0)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.array(names, pa.string()), pa.array(score)],
-                    names=[*part.schema.names[:-1], "lang_pred", "score"],
-                )
+        names, scores = [], []
+        for part in text_slices(column):
+            texts = texts_of(part)
+            start, length, which, first = table.units(texts)
+            unit = unit_log_probabilities(table, probabilities, texts.data, start, length)
+            row = np.repeat(np.arange(len(part)), np.diff(first))
+            total = np.stack([np.bincount(row, unit[which, k], minlength=len(part)) for k in range(len(languages))], axis=1)
+            share = np.exp(total - total.max(axis=1, keepdims=True))
+            known = ~part.is_null().to_numpy(zero_copy_only=False)
+            names.append(np.where(known, np.array(languages, dtype=object)[total.argmax(axis=1)], UNDETERMINED))
+            scores.append(np.where(known, 1 / share.sum(axis=1), 0.0))
+        found = [np.concatenate(x) if x else [] for x in (names, scores)]
+        return pa.StructArray.from_arrays([pa.array(found[0], pa.string()), pa.array(found[1], pa.float64())], ["lang_pred", "score"])
 
     rows = docs.drop("lang_pred", "score")
-    if not languages:
-        unscored = F.when(F.col("text").rlike(r"\p{L}"), F.lit(None).cast("double")).otherwise(0.0)
-        return rows.withColumn("lang_pred", F.lit(UNDETERMINED)).withColumn("score", unscored)
-    fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema)
-    read = rows.withColumn("_read", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")))
-    return read.mapInArrow(run, f"{fields}lang_pred string, score double")
+    has_letter = F.col("text").rlike(r"\p{L}")
+    if languages:
+        found = judge(F.when(has_letter, F.col("text")))
+    else:
+        found = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.when(has_letter, F.lit(None).cast("double")).otherwise(0.0).alias("score"))
+    return rows.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame | None = None, model: bytes | None = None) -> DataFrame:

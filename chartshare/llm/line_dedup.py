@@ -6,6 +6,10 @@ shorter line occurs unchanged in the longer one, close to its own place.  Substr
 right lengths and places probe an index of segments, and a banded bit-parallel edit distance
 verifies what they find.
 
+Only the earliest similar line matters.  Lines that share a segment are therefore compared with the few
+earliest of them first, and with later ones only where those leave the question open.  A group
+of similar lines then costs work in proportion to its size.
+
 Texts are never shuffled for the search: only hashes of segments are, and a fixed-size filter
 keeps back probes that no segment can answer.
 """
@@ -15,14 +19,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartshare.llm.edit_distance import within_edits
 from chartshare.llm.idfilter import id_filter, may_hold
-from chartshare.llm.staging import row_order, staged, with_row_key
+from chartshare.llm.staging import keyed_rows, staged
 from chartshare.llm.wordscan import (
     WHITE_SPACE,
     SpanHashes,
@@ -41,6 +44,8 @@ MAX_EDITS = 2
 # Shorter lines are compared for equality only: two edits can make them another word.  Bytes say
 # more than characters about how much a line says: a Chinese character stands for several letters.
 MIN_NEAR_BYTES = 24
+# So many of the earliest lines with a segment are compared with all others that have it.
+EARLIEST = 16
 _KEY_BITS = 27
 _LINE_FEED = separators(b"\n")
 
@@ -167,7 +172,7 @@ def _read_lines(edits: int, shortest: int):
                         pa.array(lines.sketches(np.arange(len(lines.start))).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel().view(np.int64))),
                     ],
-                    names=["_row", "doc_id", "line", "hash", "sketch", "segments"],
+                    names=["key", "doc_id", "line", "hash", "sketch", "segments"],
                 )
 
     return run
@@ -178,19 +183,26 @@ def _probe(known: np.ndarray, edits: int, shortest: int):
         for batch in batches:
             for part in row_slices(batch, "text"):
                 lines = _Lines(part.column(1))
-                _, at = np.unique(lines.hash, return_index=True)
-                at = np.sort(at[lines.length[at] >= shortest])
+                # The earliest place of each line in this slice.
+                order = np.lexsort((lines.number, part.column(0).to_numpy()[lines.row]))
+                _, at = np.unique(lines.hash[order], return_index=True)
+                at = np.sort(order[at])
+                at = at[lines.length[at] >= shortest]
                 for which, keys in probe_keys(lines, at, edits, shortest):
                     likely = _passes(known, keys)
                     if likely.any():
                         which = which[likely]
+                        row = pa.array(lines.row[which])
                         yield pa.RecordBatch.from_arrays(
                             [
                                 pa.array(keys[likely].view(np.int64)),
                                 pa.array(lines.hash[which].view(np.int64)),
                                 pa.array(lines.sketches(which).view(np.int64)),
+                                part.column(0).take(row),
+                                pa.array(lines.number[which].astype(np.int32)),
+                                part.column(2).take(row),
                             ],
-                            names=["segment", "hash", "sketch"],
+                            names=["segment", "hash", "sketch", "key", "line", "doc_id"],
                         )
 
     return run
@@ -215,52 +227,68 @@ def _fetch(wanted: np.ndarray):
 def _verify(edits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in row_slices(batch.append_column("_size", batch.column(2).cast(pa.large_binary())), "_size"):
+            for part in row_slices(batch.append_column("size", batch.column(2).cast(pa.large_binary())), "size"):
                 both = pa.concat_arrays([part.column(2), part.column(3)]).cast(pa.large_binary())
                 _, offsets, data = both.buffers()
                 letters, at = characters(np.frombuffer(data, np.uint8), np.frombuffer(offsets, np.int64)[: len(both) + 1])
                 length, n = np.diff(at), part.num_rows
                 near = within_edits(letters, at[:n], length[:n], at[n:-1], length[n:], edits)
-                yield pa.RecordBatch.from_arrays(part.columns[:2], names=["a", "b"]).filter(pa.array(near))
+                yield pa.RecordBatch.from_arrays(part.columns[:2], names=["hash", "near"]).filter(pa.array(near))
 
     return run
 
 
-def near_lines(texts: DataFrame, lines: DataFrame, edits: int, shortest: int) -> DataFrame:
-    """Pairs (a, b) of hashes of different lines within ``edits`` edits of each other.
+def _place() -> Column:
+    """Where a line is; places are in the order of the corpus."""
+    return F.struct("key", "line", "doc_id")
 
-    ``lines`` has one row for each different line: hash, sketch and segment keys.
-    """
-    index = staged(lines.select("hash", "sketch", F.explode("segments").alias("segment")), "segments")
-    probes = texts.mapInArrow(
-        _probe(_key_filter(index, "segment"), edits, shortest), "segment long, hash long, sketch long"
-    )
-    ask = index.unionByName(probes).alias("x")
-    answer = index.alias("y")
+
+def _earlier(lines: DataFrame, others: DataFrame, until: str, edits: int) -> DataFrame:
+    """(hash, other, near): lines and others before ``until`` that share a segment and may be within ``edits``."""
+    x, y = lines.alias("x"), others.alias("y")
     apart = F.expr("bit_count(x.sketch ^ y.sketch)")
-    pairs = (
-        ask.join(answer, (F.col("x.segment") == F.col("y.segment")) & (F.col("x.hash") != F.col("y.hash")) & (apart <= 4 * edits))
-        .select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b"))
+    return (
+        x.join(y, (F.col("x.segment") == F.col("y.segment")) & (F.col("y.place") < F.col(f"x.{until}")) & (apart <= 4 * edits))
+        .where("x.hash <> y.hash")
+        .select("x.hash", F.col("y.hash").alias("other"), F.col("y.place").alias("near"))
         .distinct()
     )
-    pairs = staged(pairs, "line-pairs")
-    ends = pairs.select(F.col("a").alias("hash")).unionByName(pairs.select(F.col("b").alias("hash")))
-    contents = texts.mapInArrow(_fetch(_key_filter(ends, "hash")), "hash long, content binary")
-    contents = staged(contents.join(ends.distinct(), "hash", "left_semi").dropDuplicates(["hash"]), "lines")
-    x = contents.select(F.col("hash").alias("a"), F.col("content").alias("content_a"))
-    y = contents.select(F.col("hash").alias("b"), F.col("content").alias("content_b"))
-    joined = pairs.join(x, "a").join(y, "b").select("a", "b", "content_a", "content_b")
-    return joined.mapInArrow(_verify(edits), "a long, b long")
 
 
-def _without_lines(text: pd.Series, gone: pd.Series) -> pd.Series:
-    def cut(content, numbers):
-        if content is None or numbers is None:
-            return content
-        numbers = set(numbers.tolist())
-        return "\n".join(line for i, line in enumerate(content.split("\n")) if i not in numbers)
+def earliest_near_lines(texts: DataFrame, lines: DataFrame, edits: int, shortest: int) -> DataFrame:
+    """For each line that has earlier ones within ``edits`` edits, the place of the first: (hash, near).
 
-    return pd.Series([cut(*x) for x in zip(text, gone)], dtype=object)
+    ``lines`` has one row for each different line: hash, sketch, segment keys and its first place.
+    """
+    index = lines.select(F.explode("segments").alias("segment"), "hash", "sketch", F.col("first").alias("place"))
+    fields = "segment long, hash long, sketch long, key long, line int, doc_id long"
+    probes = texts.mapInArrow(_probe(_key_filter(index, "segment"), edits, shortest), fields)
+    probes = probes.groupBy("segment", "hash").agg(F.first("sketch").alias("sketch"), F.min(_place()).alias("place"))
+    order = Window.partitionBy("segment").orderBy("place")
+    shared = staged(
+        index.unionByName(probes).withColumn("nth", F.row_number().over(order)).withColumn("next", F.lead("hash").over(order))
+        .where("nth > 1 or next is not null").drop("next"),
+        "shared-segments",
+    )
+    later = shared.where(F.col("nth") > EARLIEST)
+    pairs = staged(_earlier(shared, shared.where(F.col("nth") <= EARLIEST), "place", edits), "line-pairs")
+    ends = pairs.select("hash").unionByName(pairs.select(F.col("other").alias("hash"))).unionByName(later.select("hash")).distinct()
+    contents = texts.mapInArrow(_fetch(_key_filter(ends, "hash")), "hash long, content binary")
+    contents = staged(contents.join(ends, "hash", "left_semi").dropDuplicates(["hash"]), "lines")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        other = contents.select(F.col("hash").alias("other"), F.col("content").alias("other_content"))
+        joined = pairs.join(contents, "hash").join(other, "other").select("hash", "near", "content", "other_content")
+        near = joined.mapInArrow(_verify(edits), "hash long, near struct<key: long, line: int, doc_id: long>")
+        return near.groupBy("hash").agg(F.min("near").alias("near"))
+
+    found = staged(verified(pairs), "near-lines")
+    if later.isEmpty():
+        return found
+    # What is earlier than the best place so far may still be better.
+    open_lines = later.join(found, "hash", "left").withColumn("until", F.coalesce("near", "place"))
+    more = verified(staged(_earlier(open_lines, later, "until", edits), "line-pairs"))
+    return found.unionByName(more).groupBy("hash").agg(F.min("near").alias("near"))
 
 
 def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_bytes: int = MIN_NEAR_BYTES) -> DataFrame:
@@ -274,53 +302,42 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_byte
     document of its own, also where a doc_id repeats; rows without one come last.
     """
     docs = docs.drop("n_lines", "n_removed", "seen_in")
-    rows = with_row_key(docs)
-    texts = rows.select("_row", "text", F.col("doc_id").cast("long").alias("doc_id"))
-    found = staged(
-        texts.mapInArrow(
-            _read_lines(max_edits, min_near_bytes),
-            "_row long, doc_id long, line int, hash long, sketch long, segments array<long>",
-        ),
-        "line-places",
-    )
-    place = F.struct(row_order().alias("row"), "line")
+    rows = keyed_rows(docs)
+    texts = rows.select("key", "doc.text", F.col("doc.doc_id").cast("long").alias("doc_id"))
+    fields = "key long, doc_id long, line int, hash long, sketch long, segments array<long>"
+    found = staged(texts.mapInArrow(_read_lines(max_edits, min_near_bytes), fields), "line-places")
     different = staged(
         found.groupBy("hash").agg(
-            F.min(place).alias("first"), F.max(place).alias("last"),
+            F.min(_place()).alias("first"), F.max(_place()).alias("last"),
             F.first("sketch").alias("sketch"), F.first("segments").alias("segments"),
         ),
         "different-lines",
     )
-    links = near_lines(texts, different.where(F.size("segments") > 0), max_edits, min_near_bytes)
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    earlier = (
-        both.join(different.select(F.col("hash").alias("b"), F.col("first").alias("near")), "b")
-        .groupBy(F.col("a").alias("hash"))
-        .agg(F.min("near").alias("near"))
-    )
+    earlier = earliest_near_lines(texts, different.where(F.size("segments") > 0), max_edits, min_near_bytes)
     origin = staged(
         different.join(earlier, "hash", "left")
-        .select("hash", F.least("first", "near").alias("origin"), "first", "last")
+        .select("hash", F.least("first", "near").alias("origin"), "last")
         .where("origin < last")
         .select("hash", "origin"),
         "repeated-lines",
     )
+    repeats = F.col("origin") < _place()
     gone = (
-        found.select("_row", "doc_id", "line", "hash")
+        found.select("key", "doc_id", "line", "hash")
         .join(origin, "hash", "left")
-        .groupBy("_row")
+        .groupBy("key")
         .agg(
             F.count("*").cast("int").alias("n_lines"),
-            F.collect_set(F.when(F.col("origin") < place, F.col("line"))).alias("_gone"),
-            F.array_sort(F.collect_set(F.when(F.col("origin") < place, F.col("origin.row.doc_id")))).alias("seen_in"),
+            F.collect_set(F.when(repeats, F.col("line"))).alias("gone"),
+            F.array_sort(F.collect_set(F.when(repeats, F.col("origin.doc_id")))).alias("seen_in"),
         )
     )
-    without = F.pandas_udf(_without_lines, "string")
-    return (
-        rows.join(gone, "_row", "left")
-        .withColumn("text", F.when(F.size("_gone") > 0, without("text", "_gone")).otherwise(F.col("text")))
-        .withColumn("n_lines", F.coalesce("n_lines", F.lit(0)))
-        .withColumn("n_removed", F.coalesce(F.size("_gone"), F.lit(0)))
-        .withColumn("seen_in", F.coalesce("seen_in", F.array().cast("array<long>")))
-        .select(*docs.columns, "n_lines", "n_removed", "seen_in")
+    cut = rows.join(gone, "key", "left").withColumn("lines", F.when(F.size("gone") > 0, F.split("doc.text", "\n")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    text = F.coalesce(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"), "doc.text")
+    return cut.select(
+        *(text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns),
+        F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+        F.greatest(F.size("gone"), F.lit(0)).alias("n_removed"),
+        F.coalesce("seen_in", F.array().cast("array<long>")).alias("seen_in"),
     )

@@ -8,8 +8,8 @@ its value.  Two documents agree in a coordinate with a probability equal to thei
 weighted Jaccard similarity, and the work is about one dart per word.
 
 Bands of coordinates make buckets.  A bucket never expands into all its pairs: members
-are compared with the most typical of them, and what is still apart afterwards is compared across the
-remaining groups only.  Every accepted link is verified on the full shingle sets.
+are compared with the most typical of them, then with some more, and what is still apart afterwards
+is compared across the remaining groups only.  Every accepted link is verified on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartshare.llm.components import with_component
@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 # 40 bands of 6: a pair at similarity 0.8 shares a band with probability 0.99999.
 BANDS, BAND_ROWS = 40, 6
+# A family whose members are all just similar enough is joined by so many of its members at a time.
+LEADERS = 32
 # A sketch has four bits of each coordinate.  Sketches this many standard deviations further apart
 # than those of just similar texts are not compared in full.
 SKETCH_DEVIATIONS = 3
@@ -202,6 +204,27 @@ def _verified(texts: DataFrame, pairs: DataFrame, words: int, min_similarity: fl
     return staged(joined.mapInArrow(_similar(min_similarity), "a long, b long"), "links")
 
 
+def _across_groups(members: DataFrame, leaders: int | None, coordinates: int, min_similarity: float) -> DataFrame:
+    """Pairs (a, b) of one bucket but different groups whose sketches are close.
+
+    With ``leaders``, one of the two is among the bucket's so many most typical members.
+    """
+    others = members
+    if leaders:
+        typical = Window.partitionBy("bucket").orderBy(F.desc("fame"), "doc_id")
+        heads = members.select("bucket", "doc_id", "fame").withColumn("nth", F.row_number().over(typical)).where(F.col("nth") <= leaders)
+        others = members.join(heads.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_semi")
+    x, y = members.alias("x"), others.alias("y")
+    apart = F.expr(" + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(-(-coordinates // 16))))
+    near = (F.col("x.bucket") == F.col("y.bucket")) & (apart <= _sketch_limit(coordinates, min_similarity))
+    if leaders:
+        near &= F.col("x.root") != F.col("y.root")
+    else:
+        # A pair that shares several buckets is looked at in the first of them.
+        near &= F.expr("x.root < y.root and not arrays_overlap(slice(x.bands, 1, x.band), slice(y.bands, 1, y.band))")
+    return x.join(y, near).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -235,35 +258,21 @@ def near_duplicates(
     )
     members = distinct.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = staged(members.join(sizes, "bucket").select("doc_id", "band", "bucket", "n"), "shared-buckets")
     # The text that most others were copied from shares the most buckets with them.
-    fame = shared.groupBy("doc_id").agg(F.sum("n").alias("fame"))
-    leaders = shared.join(fame, "doc_id").groupBy("bucket").agg(
-        F.max_by("doc_id", F.struct("fame", -F.col("doc_id"))).alias("leader")
-    )
+    fame = F.sum("n").over(Window.partitionBy("doc_id"))
+    shared = staged(members.join(sizes, "bucket").withColumn("fame", fame).drop("n"), "shared-buckets")
+    leaders = shared.groupBy("bucket").agg(F.max_by("doc_id", F.struct("fame", -F.col("doc_id"))).alias("leader"))
     starred = shared.join(leaders, "bucket").where("doc_id <> leader")
     pairs = starred.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
     links = _verified(texts, pairs.distinct(), shingle_words, min_similarity)
 
     # Buckets whose members are still in several groups may hide links between those groups.
-    placed = staged(with_component(shared.drop("n"), "doc_id", links, "root"), "grouped-buckets")
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_members = staged(
-        placed.join(mixed.select("bucket"), "bucket").join(distinct.drop("digest"), "doc_id"), "open-buckets"
-    )
-    x, y = open_members.alias("x"), open_members.alias("y")
-    words = -(-bands * band_rows // 16)
-    apart = F.expr(" + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(words)))
-    # A pair that shares several buckets is looked at in the first of them.
-    met = F.expr("arrays_overlap(slice(x.bands, 1, x.band), slice(y.bands, 1, y.band))")
-    across = (
-        x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root"))
-               & (apart <= _sketch_limit(bands * band_rows, min_similarity)) & ~met)
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
-        .join(pairs.distinct(), ["a", "b"], "left_anti")
-    )
-    links = links.unionByName(_verified(texts, across, shingle_words, min_similarity))
+    for some in (LEADERS, None):
+        placed = staged(with_component(shared, "doc_id", links, "root"), "grouped-buckets")
+        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        members = staged(placed.join(mixed.select("bucket"), "bucket").join(distinct.drop("digest"), "doc_id"), "open-buckets")
+        across = _across_groups(members, some, bands * band_rows, min_similarity)
+        links = links.unionByName(_verified(texts, across, shingle_words, min_similarity))
 
     classes = with_component(distinct.select("doc_id", "digest"), "doc_id", links, "class_id")
     return (

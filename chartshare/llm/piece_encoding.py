@@ -8,15 +8,13 @@ decoding gives back every text exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartshare.llm.pieces import Pieces, pieces, vocabulary
-from chartshare.llm.wordscan import Texts, row_slices, texts_of
+from chartshare.llm.wordscan import Texts, text_slices, texts_of
 
 
 def best_pieces(table: Pieces, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,13 +68,6 @@ def encode_texts(table: Pieces, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return found[_runs(begin[:-1][which], counts)], ends[first]
 
 
-def _with_list(batch: pa.RecordBatch, values: pa.Array, offsets: np.ndarray, name: str) -> pa.RecordBatch:
-    """Put a list column in place of the last one; rows in which that was null stay null."""
-    empty = np.append(batch.columns[-1].is_null().to_numpy(zero_copy_only=False), False)
-    lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32), mask=empty), values)
-    return pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*batch.schema.names[:-1], name])
-
-
 def encoded(docs: DataFrame, model: bytes | None = None, into: str = "piece_ids") -> DataFrame:
     """Add ``into``, the vocabulary ids of the text's best segmentation, to every row.
 
@@ -85,17 +76,18 @@ def encoded(docs: DataFrame, model: bytes | None = None, into: str = "piece_ids"
     """
     model = model or vocabulary()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<int>")
+    def encode(column: pa.Array) -> pa.Array:
         table = pieces(model)
-        for batch in batches:
-            for part in row_slices(batch, "_spaced"):
-                found, begin = encode_texts(table, texts_of(part.columns[-1]))
-                yield _with_list(part, pa.array(table.ids[found]), begin, into)
+        values, ends = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+        for part in text_slices(column):
+            found, begin = encode_texts(table, texts_of(part))
+            values.append(table.ids[found])
+            ends.append(begin[1:] + ends[-1][-1])
+        absent = np.append(column.is_null().to_numpy(zero_copy_only=False), False)
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32), mask=absent), pa.array(np.concatenate(values)))
 
-    rows = docs.drop(into)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    spaced = rows.withColumn("_spaced", F.concat(F.lit(" "), "text"))
-    return spaced.mapInArrow(run, f"{fields}, `{into}` array<int>")
+    return docs.withColumn(into, encode(F.concat(F.lit(" "), "text")))
 
 
 def decoded(rows: DataFrame, model: bytes | None = None, ids: str = "piece_ids", into: str = "decoded") -> DataFrame:
@@ -105,34 +97,27 @@ def decoded(rows: DataFrame, model: bytes | None = None, ids: str = "piece_ids",
     """
     model = model or vocabulary()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("binary")
+    def spell(column: pa.Array) -> pa.Array:
         table = pieces(model)
         number = np.full(int(table.ids.max()) + 2, -1, dtype=np.int64)
         number[table.ids] = np.arange(len(table.ids))
         letters = np.frombuffer(b"".join(table.surfaces), dtype=np.uint8)
         begin = np.cumsum(table.lengths) - table.lengths
-        for batch in batches:
-            # About as many ids at a time as a slice of text has.
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                lists = part.columns[-1]
-                offsets = lists.offsets.to_numpy().astype(np.int64)
-                values = lists.values.slice(offsets[0], offsets[-1] - offsets[0]).fill_null(-1).to_numpy()
-                known = number[np.where((values >= 0) & (values < len(number)), values, -1)]
-                size = np.where(known >= 0, table.lengths[known], 0)
-                text = letters[_runs(begin[known], size)]
-                ends = np.concatenate(([0], np.cumsum(size)))[offsets - offsets[0]]
-                # The space before the first word was not part of the text.
-                spaced = (np.diff(ends) > 0) & (text[np.minimum(ends[:-1], len(text) - 1)] == 32) if len(text) else False
-                starts = ends[:-1] + spaced
-                raw = text.tobytes()
-                null = lists.is_null().to_pylist()
-                texts = [None if gone else raw[a:b] for gone, a, b in zip(null, starts, ends[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.array(texts, pa.binary())], names=[*part.schema.names[:-1], into]
-                )
-
-    rows = rows.drop(into)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    spelled = rows.withColumn("_ids", F.col(ids)).mapInArrow(run, f"{fields}, `{into}` binary")
-    return spelled.withColumn(into, F.col(into).cast("string"))
+        texts: list[bytes | None] = []
+        # About as many ids at a time as a slice of text has.
+        for at in range(0, len(column), 256):
+            lists = column.slice(at, 256)
+            offsets = lists.offsets.to_numpy().astype(np.int64)
+            values = lists.values.slice(offsets[0], offsets[-1] - offsets[0]).fill_null(-1).to_numpy()
+            known = number[np.where((values >= 0) & (values < len(number)), values, -1)]
+            size = np.where(known >= 0, table.lengths[known], 0)
+            text = letters[_runs(begin[known], size)]
+            ends = np.concatenate(([0], np.cumsum(size)))[offsets - offsets[0]]
+            # The space before the first word was not part of the text.
+            spaced = (np.diff(ends) > 0) & (text[np.minimum(ends[:-1], len(text) - 1)] == 32) if len(text) else False
+            raw = text.tobytes()
+            texts += [None if gone else raw[a:b] for gone, a, b in zip(lists.is_null().to_pylist(), ends[:-1] + spaced, ends[1:])]
+        return pa.array(texts, pa.binary())
+
+    return rows.withColumn(into, spell(F.col(ids)).cast("string"))

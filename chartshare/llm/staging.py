@@ -30,3 +30,18 @@ def with_row_key(df: DataFrame) -> DataFrame:
 def row_order() -> Column:
     """Rows by doc_id, those without one last; ``_row`` decides between equal ids."""
     return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("_row"))
+
+
+def keyed_rows(df: DataFrame) -> DataFrame:
+    """(key, doc): every row as a struct, beside a number that no other row has.
+
+    Keys are in the order of doc_id, rows without one last.  Where every row has a doc_id of its own, that is
+    the key.  Otherwise the rows are sorted and written with their numbers, as a task that runs again could
+    number them anew.
+    """
+    unclear = df.groupBy("doc_id").agg(F.count("*").alias("n")).where("doc_id is null or n > 1")
+    if unclear.isEmpty():
+        return df.select(F.col("doc_id").cast("long").alias("key"), F.struct("*").alias("doc"))
+    # The text splits the rows of one id, or of none, among tasks.
+    ordered = df.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return staged(ordered.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc")), "rows")

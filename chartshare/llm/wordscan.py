@@ -106,19 +106,25 @@ def characters(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.nda
     return letters, np.searchsorted(at, places)
 
 
-def row_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows whose texts have about ``max_bytes`` bytes, one row at least."""
-    if not batch.num_rows:
-        return
-    offsets = texts_of(batch.column(batch.schema.get_field_index(column))).offsets
+def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Cut a column into runs of texts of about ``max_bytes`` bytes, one text at least."""
+    offsets = texts_of(column).offsets
     at = 0
-    while at < batch.num_rows:
+    while at < len(column):
         end = int(np.searchsorted(offsets, offsets[at] + max_bytes, side="right")) - 1
-        end = min(max(end, at + 1), batch.num_rows)
-        yield batch.slice(at, end - at)
+        end = min(max(end, at + 1), len(column))
+        yield column.slice(at, end - at)
         at = end
 
 
+def row_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts have about ``max_bytes`` bytes, one row at least."""
+    at = 0
+    for part in text_slices(batch.column(batch.schema.get_field_index(column)), max_bytes):
+        yield batch.slice(at, len(part))
+        at += len(part)
+
+
 def find_words(texts: Texts, between: np.ndarray = WHITE_SPACE) -> Words:
     """Maximal runs of bytes that are no separators; a word never crosses two texts."""
     data, offsets = texts

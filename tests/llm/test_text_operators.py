@@ -42,7 +42,8 @@ def odd_docs(spark):
     rng = random.Random(7)
     long = " ".join(words(rng, 60_000))
     rows = [(1, None), (2, ""), (3, " \n\t "), (4, "one"), (5, "one"), (6, long), (7, long), (8, "a\n\nb"), (8, "a\n\nb")]
-    return spark.createDataFrame(rows, SCHEMA).withColumn("score", F.lit("kept")).withColumn("id", F.lit(0))
+    clashing = {name: F.lit(0) for name in ("id", "_row", "_gone", "_read", "_spaced", "_ids", "key", "doc", "lines", "gone", "hash")}
+    return spark.createDataFrame(rows, SCHEMA).withColumn("score", F.lit("kept")).withColumns(clashing)
 
 
 def test_lines_go_when_an_earlier_one_is_within_two_edits(spark):
@@ -77,6 +78,22 @@ def test_lines_go_when_an_earlier_one_is_within_two_edits(spark):
         assert set(got[doc_id].seen_in) == origins
 
 
+def test_the_earliest_of_many_similar_lines_is_found(spark):
+    """Lines around one base differ in up to four characters, so that not all of them are alike in pairs."""
+    rng = random.Random(23)
+    base = "the quick brown fox jumps over it"
+    lines = []
+    for _ in range(300):
+        line = list(base)
+        for at in rng.sample(range(len(line)), 2):
+            line[at] = rng.choice("0123456789")
+        lines.append("".join(line))
+    got = {r.doc_id: r for r in deduplicate_lines(spark.createDataFrame(list(enumerate(lines)), SCHEMA)).collect()}
+    for i, line in enumerate(lines):
+        earlier = [j for j in range(i) if edits_between(lines[j], line) <= 2][:1]
+        assert got[i].seen_in == earlier and got[i].n_removed == len(earlier)
+
+
 def test_edits_are_counted_in_characters(spark):
     pairs = [
         ("Les élèves préfèrent la forêt", "Les eleves préfèrent la forêt"),
@@ -186,13 +203,14 @@ def test_odd_and_empty_tables(spark, odd_docs):
     none = odd_docs.limit(0)
     assert deduplicate_lines(odd_docs).where("doc_id = 7").first().text == ""
     assert deduplicate_lines(odd_docs).where("doc_id = 8").count() == 2
+    assert deduplicate_lines(odd_docs).where("_row = 0 and gone = 0 and score = 'kept'").count() == 9
     assert deduplicate_lines(odd_docs).where("doc_id = 3").first().text == " \n\t "
     classes = {r.doc_id: r.class_id for r in near_duplicates(odd_docs).collect()}
     assert classes == {1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 6, 7: 6, 8: 8}
     removed = {r.doc_id: r.n_removed for r in remove_repeated_passages(odd_docs).collect()}
     assert removed[7] == 60_000 and not removed[6] and not removed[1]
     assert contaminated(odd_docs, benchmark).isEmpty()
-    assert encoded(odd_docs).where("score = 'kept'").count() == 9
+    assert decoded(encoded(odd_docs)).where("score = 'kept' and _ids = 0").count() == 9
     found = identify_languages(odd_docs.withColumn("lang", F.lit(None).cast("string")))
     assert {r.lang_pred for r in found.collect()} == {"und"}
     for result in (
