@@ -15,7 +15,7 @@ from chartshare.llm.languages import identify_languages
 from chartshare.llm.line_dedup import deduplicate_lines
 from chartshare.llm.near_duplicates import near_duplicates
 from chartshare.llm.piece_encoding import encoded
-from chartshare.llm.staging import row_order, staged, with_row_key
+from chartshare.llm.staging import keyed_rows, staged
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,19 +35,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near-duplicates, the one with the smallest id."""
-    rows = with_row_key(docs)
-    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    classes = classes.select(F.col("doc_id").alias("_row"), "class_id")
-    first = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(F.min(row_order()).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    rows = keyed_rows(docs)
+    classes = near_duplicates(rows.select(F.col("key").alias("doc_id"), "doc.text"))
+    return rows.join(classes.where("kept").select(F.col("doc_id").alias("key")), "key", "left_semi").select("doc.*")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    rows = with_row_key(docs)
-    found = contaminated(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
-    return rows.join(found.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(docs.columns)
+    rows = keyed_rows(docs)
+    found = contaminated(rows.select(F.col("key").alias("doc_id"), "doc.text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias("key")), "key", "left_anti").select("doc.*")
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
