@@ -141,6 +141,23 @@ def restated_album_weeks(spark: SparkSession, root: str) -> DataFrame:
     return store.read("weekly_albums").select(*keys, *album_ops.ALBUM_VOLUMES).join(previous, keys, "left")
 
 
+def late_album_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Store the album weeks known on 2025-07-16, then load new weeks and those for which facts came late."""
+    first_run = dt.date(2025, 7, 16)
+    src, known = _src(spark, root), _src(spark, root)
+    store = _store(spark, "late-albums")
+    store.write("product_ownership", _product_ownership(src, first_run))
+    known.daily_fact = src.daily_fact.where(F.col("loaded_at") < F.lit(first_run).cast("timestamp"))
+    refresh.load_weekly_albums(store, known, first_run)
+    store.write("product_ownership", _product_ownership(src))
+    known.daily_fact = src.daily_fact.where(F.col("loaded_at") < F.lit(AS_OF).cast("timestamp"))
+    albums, fresh = refresh.reload_album_weeks(store, known, AS_OF, dt.datetime.combine(first_run, dt.time()))
+    keys = list(album_ops.ALBUM_KEYS)
+    return albums.select(*keys, *album_ops.ALBUM_VOLUMES).join(
+        fresh.select(*keys, F.lit(True).alias("reloaded")), keys, "left"
+    ).withColumn("reloaded", F.coalesce("reloaded", F.lit(False)))
+
+
 def recording_weekly_facts(spark: SparkSession, root: str) -> DataFrame:
     """Weekly US streams, song sales and streaming equivalents per recording."""
     src = _src(spark, root)
@@ -279,16 +296,17 @@ def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     stored = store.read("recording_weekly_facts")
     mark = maintenance.high_water_mark(stored, "week_end_date", BACKFILL).first()["mark"]
     fresh = album_ops.recording_weekly_facts(src.daily_fact, src.recording, src.calendar, AS_OF, mark)
-    merged = maintenance.merge_upsert(stored, fresh, ["mr_id", "week_end_date", "is_current"])
-    return store.write("recording_weekly_facts", merged)
+    return maintenance.upsert_table(store, "recording_weekly_facts", fresh, ["mr_id", "week_end_date", "is_current"])
 
 
 def purge_open_weeks(spark: SparkSession, root: str) -> DataFrame:
     """Delete weeks that were still building on the run date from a weekly recording table."""
     src = _src(spark, root)
     store = _stored_recording_weeks(spark, src, "purge-open-weeks", dt.date(2026, 6, 1))
-    purged = maintenance.purge_open_weeks(store.read("recording_weekly_facts"), AS_OF, "week_end_date")
-    return store.write("recording_weekly_facts", purged)
+    still_open = F.col("week_end_date") > closed_before(AS_OF, DEFAULTS.availability_lag_days)
+    maintenance.rewrite_where(store, "recording_weekly_facts", still_open,
+                              lambda df: maintenance.purge_open_weeks(df, AS_OF, "week_end_date"))
+    return store.read("recording_weekly_facts")
 
 
 def backfill_path_sentinels(spark: SparkSession, root: str) -> DataFrame:

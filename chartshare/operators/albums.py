@@ -156,9 +156,12 @@ def album_label_vote(paths: DataFrame, product_albums: DataFrame) -> DataFrame:
 
 
 def item_day_sums(daily: DataFrame, calendar: DataFrame, as_of: dt.date, since: dt.date,
-                  until: dt.date | None = None, s: Settings = DEFAULTS) -> DataFrame:
+                  until: dt.date | None = None, s: Settings = DEFAULTS,
+                  only_weeks: list[dt.date] | None = None) -> DataFrame:
     """US sums per recording or product and day, for closed chart weeks ending in [since, as_of - 2).
 
+    With ``only_weeks``, weeks with another end are left out.
+
     One pass over the daily feed serves both item kinds: the rows are summed per
     (item_type, item_id, report_date) with conditional sums, so the hit recording is
     combined map-side into one row per day before any shuffle.  The report-date bounds
@@ -182,6 +185,8 @@ def item_day_sums(daily: DataFrame, calendar: DataFrame, as_of: dt.date, since:
     if until is not None:
         weeks = weeks.where(F.col("week_end_date") < F.lit(until))
         rows = rows.where(F.col("report_date") < F.lit(until))
+    if only_weeks is not None:
+        weeks = weeks.where(F.col("week_end_date").isin(only_weeks))
     metric = F.col("metric_category")
     joined = rows.join(F.broadcast(weeks.select("report_date", "week_end_date")), "report_date")
     return joined.groupBy("item_type", "item_id", "report_date", "week_end_date").agg(
@@ -325,7 +330,8 @@ def co_owner_volumes(daily: DataFrame, recording: DataFrame, product: DataFrame,
 
 def album_weeks(daily: DataFrame, album: DataFrame, product: DataFrame, recording: DataFrame, links: DataFrame,
                 calendar: DataFrame, product_paths: DataFrame, as_of: dt.date, since: dt.date,
-                until: dt.date | None = None, s: Settings = DEFAULTS) -> DataFrame:
+                until: dt.date | None = None, s: Settings = DEFAULTS,
+                only_weeks: list[dt.date] | None = None) -> DataFrame:
     """Weekly units per eligible album, country and current flag, each item counted once.
 
     Recording and product weeks are summed to their assigned album and rounded, then
@@ -345,7 +351,7 @@ def album_weeks(daily: DataFrame, album: DataFrame, product: DataFrame, recordin
     # One pass over the daily feed for both item kinds: item-day sums meet the item's
     # album and release date, then one aggregation per album week sums recordings and
     # products side by side.  An album week needs rows of both kinds.
-    day_sums = item_day_sums(daily, calendar, as_of, since, until, s).where(
+    day_sums = item_day_sums(daily, calendar, as_of, since, until, s, only_weeks).where(
         (F.col("item_type") == "MR") | (F.col("product_rows") > 0)
     )
     rows = _with_current_flag(day_sums.join(assigned, ["item_type", "item_id"]), recording, product, s)
@@ -383,14 +389,16 @@ def album_weeks(daily: DataFrame, album: DataFrame, product: DataFrame, recordin
     )
 
 
-def restate_label_paths(albums: DataFrame, links: DataFrame, product_paths: DataFrame) -> DataFrame:
-    """Re-vote each stored album's label from all its linked products and rewrite all its weeks.
+def linked_label_vote(albums: DataFrame, links: DataFrame, product_paths: DataFrame) -> DataFrame:
+    """The label path of each of these albums, by majority of all its linked products.
 
-    Albums with no vote keep their stored path.  Only the label map and the bridges
-    are read, not the facts.
+    Only the label map and the bridges are read, not the facts.
     """
-    stored = albums.select("mrelg_id").distinct()
-    vote = album_label_vote(product_paths, product_album_bridge(links, stored)).drop("votes")
+    return album_label_vote(product_paths, product_album_bridge(links, albums.select("mrelg_id").distinct())).drop("votes")
+
+
+def restate_label_paths(albums: DataFrame, vote: DataFrame) -> DataFrame:
+    """Give all weeks of an album the label path of its vote; albums without one keep theirs."""
     renamed = vote.select("mrelg_id", F.lit(True).alias("_voted"), *[F.col(c).alias(f"_new_{c}") for c in PATH_COLUMNS])
     joined = albums.join(renamed, "mrelg_id", "left")
     return joined.select(

@@ -1,17 +1,20 @@
-"""Table maintenance: prune, merge, upsert, snapshot sync, marks and data migrations.
+"""Table maintenance: merge, upsert, snapshot sync, marks and data migrations.
 
-Parquet has no MERGE, UPDATE or DELETE, so every operator here is a function from
-the stored table (and a freshly computed source) to the new table, expressed as
-joins.  Keys are compared NULL-safely, so a row with a NULL key matches itself and
-is not deleted and re-inserted on every run.
+Parquet has no MERGE, UPDATE or DELETE, so the operators are functions from
+the stored rows (and a freshly computed source) to the new rows, expressed as
+joins.  Applied to a stored table, they rewrite only the parts in which a row changes.  Keys are
+compared NULL-safely, so a row with a NULL key matches itself and is not deleted and
+re-inserted on every run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,11 +30,6 @@ def _key_match(keys) -> F.Column:
     return reduce(lambda a, b: a & b, [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
 
 
-def prune_orphans(target: DataFrame, source: DataFrame, keys) -> DataFrame:
-    """Target rows whose key still exists in the source (the orphans are removed)."""
-    return target.alias("t").join(source.select(*keys).distinct().alias("s"), _key_match(keys), "left_semi")
-
-
 def orphan_rows(target: DataFrame, source: DataFrame, keys) -> DataFrame:
     """Target rows whose key left the source."""
     return target.alias("t").join(source.select(*keys).distinct().alias("s"), _key_match(keys), "left_anti")
@@ -43,6 +41,21 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys) -> DataFrame:
     return kept.select(*source.columns).unionByName(source)
 
 
+def upsert_table(store: TableStore, name: str, source: DataFrame, keys) -> DataFrame:
+    """Upsert ``source`` into table ``name``; parts without a row of it keep their files."""
+    source = source.checkpoint()
+    parts = store.parts_with(name, source)
+    return store.replace(name, merge_upsert(store.read(name, parts), source, keys), parts) if parts else store.read(name)
+
+
+def rewrite_where(store: TableStore, name: str, condition: Column, change: Callable[[DataFrame], DataFrame]) -> int:
+    """Apply ``change`` to those parts of a stored table in which rows meet ``condition``; returns their number."""
+    parts = store.parts_with(name, store.read(name).where(condition))
+    if parts:
+        store.replace(name, change(store.read(name, parts)), parts)
+    return sum(parts.values())
+
+
 def merge_changes(target: DataFrame, source: DataFrame, keys, tracked=None) -> DataFrame:
     """The change set that turns ``target`` into ``source``.
 
@@ -74,23 +87,27 @@ def sync_table(store: TableStore, name: str, source: DataFrame, keys,
 
     The source is computed once and staged as files.  The change set is derived from
     the staged files and the committed version, so the source's lineage never runs
-    twice.  When every row is 'keep', the staged folder is discarded and the stored
-    version is left untouched, so a repeated refresh writes nothing.
+    twice.  Only parts in which a row was inserted, updated or deleted are replaced.  When there are
+    none, the stored version is left untouched, so a repeated refresh writes nothing.
     """
     schema = schema or SCHEMAS.get(name)
-    fresh = conform(source, schema) if schema is not None else source
-    staged = store.stage(name, fresh)
-    staged_df = store.spark.read.parquet(staged)
+    staged = store.stage(name, conform(source, schema) if schema is not None else source)
     if not store.exists(name):
-        store.commit(name, staged)
-        changes = staged_df.select(*keys).withColumn("action", F.lit("insert"))
-        counts = {"insert": staged_df.count()}
+        new = store.commit(name, staged)
+        counts = {"insert": new.count()}
+        changes = new.select(*keys).withColumn("action", F.lit("insert"))
     else:
         old = store.read(name)
-        changes = merge_changes(old, staged_df, keys)
-        counts = {r["action"]: r["n"] for r in changes.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
-        if any(counts.get(a, 0) for a in ACTIONS if a != "keep"):
-            store.commit(name, staged)
+        found = merge_changes(old, store.staged(staged), keys).groupBy("action", store.part_of(name).alias("part"))
+        counts, changed = Counter(), set()
+        for row in found.agg(F.count("*").alias("n")).collect():  # one row for each action and part
+            counts[row["action"]] += row["n"]
+            if row["action"] != "keep":
+                changed.add(row["part"])
+        if changed:
+            # A row whose part is not fixed by its key may have moved from a part that shows no change.
+            fixed = store.current(name).part_column in (None, *keys)
+            changes = merge_changes(old, store.commit(name, staged, changed=changed if fixed else None), keys)
         else:
             store.discard(staged)
             changes = merge_changes(old, old, keys)
@@ -140,11 +157,11 @@ def add_missing_columns(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def evolve_table(store: TableStore, name: str, schema: StructType) -> DataFrame:
-    """Add absent nullable columns to stored table ``name``; write only when a column is added."""
+    """Add absent nullable columns to the schema of stored table ``name``; no data file changes."""
     stored = store.read(name)
     if {f.name for f in schema.fields} <= set(stored.columns):
         return stored
-    return store.write(name, add_missing_columns(stored, schema))
+    return store.set_schema(name, add_missing_columns(stored, schema).schema)
 
 
 def truncate_rebuild(store: TableStore, name: str, schema: StructType | None = None) -> DataFrame:

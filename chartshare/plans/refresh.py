@@ -10,13 +10,17 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartshare.operators import albums as album_ops
+from chartshare.operators.calendar import closed_before, day_to_week
 from chartshare.operators.forecast import weekly_forecast, ytd_forecast
-from chartshare.operators.hierarchy import label_hierarchy
+from chartshare.operators.hierarchy import PATH_COLUMNS, PATH_ID_COLUMNS, label_hierarchy
 from chartshare.operators.ownership import product_label_paths, product_ownership, recording_ownership
 from chartshare.operators.share import weekly_genre_share, weekly_share, ytd_share
 from chartshare.plans.maintenance import (
@@ -28,6 +32,7 @@ from chartshare.plans.maintenance import (
     high_water_mark,
     merge_upsert,
     purge_open_weeks,
+    rewrite_where,
     sync_table,
     truncate_rebuild,
 )
@@ -45,6 +50,57 @@ class LoadInterrupted(RuntimeError):
     """Raised when an album load stops after its chunk budget, leaving committed chunks stored."""
 
 
+def upsert_album_weeks(store: TableStore, fresh: DataFrame, links: DataFrame, paths: DataFrame) -> DataFrame:
+    """Upsert album weeks, re-vote the label of every stored album, and collapse duplicate grains.
+
+    Only months that get new rows, or in which a label path changes, are written.
+    """
+    name = "weekly_albums"
+    stored, fresh = store.read(name), conform(fresh, SCHEMAS[name]).checkpoint()
+    vote = album_ops.linked_label_vote(stored.select("mrelg_id").union(fresh.select("mrelg_id")), links, paths).checkpoint()
+
+    def relabelled(albums: DataFrame) -> DataFrame:
+        return backfill_path_sentinels(album_ops.restate_label_paths(albums, vote))
+
+    before = stored.withColumn("_path", F.struct(*PATH_COLUMNS))
+    moved = relabelled(before).where(~F.struct(*PATH_COLUMNS).eqNullSafe(F.col("_path")))
+    parts = {*store.parts_with(name, fresh), *store.parts_with(name, moved)}
+    if not parts:
+        return stored
+    merged = merge_upsert(store.read(name, parts), fresh, KEYS[name])
+    return store.replace(name, album_ops.collapse_album_duplicates(relabelled(merged)), parts)
+
+
+def late_weeks(daily: DataFrame, calendar: DataFrame, loaded_since: dt.datetime, s: Settings = DEFAULTS) -> list[dt.date]:
+    """The chart weeks, by their last day, for which item facts were loaded since a moment."""
+    late = daily.where(
+        F.col("item_type").isin("MR", "MP") & (F.col("country_code") == s.album_country) & (F.col("loaded_at") >= F.lit(loaded_since))
+    )
+    weeks = late.select("report_date").distinct().join(day_to_week(calendar), "report_date").select("week_end_date").distinct()
+    return [row["week_end_date"] for row in weeks.collect()]  # one row for each chart week
+
+
+def reload_album_weeks(store: TableStore, src: Sources, as_of: dt.date, loaded_since: dt.datetime,
+                       s: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+    """Load the album weeks from the stored mark on, and those older ones that late facts touch.
+
+    Facts loaded since ``loaded_since``, the time of the last load, count as late.  Weeks without any keep
+    their rows, and months without a reloaded week their files.  Returns the stored table and the reloaded rows.
+    """
+    name = "weekly_albums"
+    stored = evolve_table(store, name, SCHEMAS[name]) if store.exists(name) else store.create_empty(name, SCHEMAS[name])
+    mark = high_water_mark(stored, default=s.album_backfill_start).first()["mark"]
+    calendar_weeks = day_to_week(src.calendar).where(F.col("week_end_date") >= F.lit(mark)).select("week_end_date").distinct()
+    weeks = {row["week_end_date"] for row in calendar_weeks.collect()} | set(late_weeks(src.daily_fact, src.calendar, loaded_since, s))
+    weeks = sorted(week for week in weeks if week >= s.album_backfill_start)
+    paths = product_label_paths(store.read("product_ownership"), s.album_country)
+    fresh = album_ops.album_weeks(
+        src.daily_fact, src.album, src.product, src.recording, src.links, src.calendar, paths,
+        as_of, min(weeks, default=mark), None, s, weeks,
+    ).checkpoint()
+    return upsert_album_weeks(store, fresh, src.links, paths), fresh
+
+
 def load_weekly_albums(store: TableStore, src: Sources, as_of: dt.date, chunk_weeks: int | None = None,
                        max_chunks: int | None = None, s: Settings = DEFAULTS) -> DataFrame:
     """Incrementally load closed album weeks from the stored high-water mark on.
@@ -74,9 +130,7 @@ def load_weekly_albums(store: TableStore, src: Sources, as_of: dt.date, chunk_we
             src.daily_fact, src.album, src.product, src.recording, src.links, src.calendar, paths,
             as_of, since, until, s,
         )
-        merged = merge_upsert(stored, conform(fresh, SCHEMAS[name]), KEYS[name])
-        restated = backfill_path_sentinels(album_ops.restate_label_paths(merged, src.links, paths))
-        stored = store.write(name, album_ops.collapse_album_duplicates(restated))
+        stored = upsert_album_weeks(store, fresh, src.links, paths)
         chunks += 1
         if until is None:
             break
@@ -122,50 +176,60 @@ def refresh_all(store: TableStore, src: Sources, as_of: dt.date, s: Settings = D
     return store.spark.createDataFrame(report, "table string, inserted bigint, updated bigint, deleted bigint, kept bigint")
 
 
-# Migrations, applied in name order.  Each is idempotent: a second run changes nothing.
+class Effect(NamedTuple):
+    """What a migration changed in one stored table."""
+
+    columns_added: int = 0
+    rows_updated: int = 0
+    rows_deleted: int = 0
+
+
+# Migrations, applied in name order to each stored table.  Each is idempotent: a second run changes
+# nothing.  Only parts of a table with a row to change are rewritten.
+
+OWNERSHIP_TABLES = ("product_ownership", "recording_ownership")
+WEEKLY_TABLES = ("weekly_albums", "weekly_artists", "weekly_share", "ytd_share")
+
 
-BU_ID_COLUMN_TABLES = ("label_hierarchy", "product_ownership", "recording_ownership", "weekly_share", "ytd_share",
-                       "ytd_forecast", "weekly_forecast", "weekly_albums", "weekly_artists")
+def _add_columns(store: TableStore, table: str, names) -> int:
+    """Add those of ``names`` that the published schema has and the stored table lacks."""
+    stored = store.read(table).columns
+    added = [c for c in names if c in SCHEMAS[table].names and c not in stored]
+    evolve_table(store, table, StructType([f for f in SCHEMAS[table] if f.name in (*stored, *added)]))
+    return len(added)
 
 
-def add_bu_id_columns(store: TableStore, as_of: dt.date) -> None:
-    """Add the per-level path id and unit id columns to stored tables that predate them."""
-    for name in BU_ID_COLUMN_TABLES:
-        if store.exists(name):
-            evolve_table(store, name, SCHEMAS[name])
+def add_bu_id_columns(store: TableStore, table: str, as_of: dt.date) -> Effect:
+    """Add the unit id and the per-level path ids to tables that predate them."""
+    return Effect(columns_added=_add_columns(store, table, ("bu_id", *PATH_ID_COLUMNS)))
 
 
-def add_owner_bu_id_to_maps(store: TableStore, as_of: dt.date) -> None:
-    """Add the owner column to the ownership maps and fill it from the deepest path id."""
-    for name in ("product_ownership", "recording_ownership"):
-        if store.exists(name):
-            evolved = evolve_table(store, name, SCHEMAS[name])
-            if not evolved.where(F.col("owner_bu_id").isNull() & F.coalesce(
-                    "level_3_distributor_bu_id", "level_2_distributor_bu_id", "level_1_distributor_bu_id"
-            ).isNotNull()).isEmpty():
-                store.write(name, backfill_owner(evolved))
+def add_owner_bu_id_to_maps(store: TableStore, table: str, as_of: dt.date) -> Effect:
+    """Add the owner to the ownership maps and fill it from the deepest path id."""
+    if table not in OWNERSHIP_TABLES:
+        return Effect()
+    added = _add_columns(store, table, ["owner_bu_id"])
+    fillable = F.col("owner_bu_id").isNull() & F.coalesce(*PATH_ID_COLUMNS).isNotNull()
+    return Effect(added, rows_updated=rewrite_where(store, table, fillable, backfill_owner))
 
 
-def fix_artist_null_bu_duplicates(store: TableStore, as_of: dt.date) -> None:
-    """Put 'N/A' into album rows lacking path ids, then empty the artist table for a rebuild."""
-    if store.exists("weekly_albums"):
-        albums = store.read("weekly_albums")
-        lacking = F.col("level_1_distributor_bu_id").isNull() | F.col("level_2_distributor_bu_id").isNull() \
-            | F.col("level_3_distributor_bu_id").isNull()
-        if not albums.where(lacking).isEmpty():
-            store.write("weekly_albums", backfill_path_sentinels(albums))
-    if store.exists("weekly_artists") and not store.read("weekly_artists").isEmpty():
-        truncate_rebuild(store, "weekly_artists")
+def fix_artist_null_bu_duplicates(store: TableStore, table: str, as_of: dt.date) -> Effect:
+    """Put 'N/A' into album rows lacking path ids, and empty the artist table for a rebuild."""
+    if table == "weekly_albums":
+        lacking = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in PATH_ID_COLUMNS])
+        return Effect(rows_updated=rewrite_where(store, table, lacking, backfill_path_sentinels))
+    if table == "weekly_artists" and (rows := store.read(table).count()):
+        truncate_rebuild(store, table)
+        return Effect(rows_deleted=rows)
+    return Effect()
 
 
-def remove_incomplete_week_ending_dates(store: TableStore, as_of: dt.date) -> None:
+def remove_incomplete_week_ending_dates(store: TableStore, table: str, as_of: dt.date) -> Effect:
     """Delete weeks that were still building from albums, artists, weekly and YTD share (not forecasts)."""
-    for name in ("weekly_albums", "weekly_artists", "weekly_share", "ytd_share"):
-        if store.exists(name):
-            stored = store.read(name)
-            if stored.where(F.col("week_ending_date") > F.date_sub(F.lit(as_of), DEFAULTS.availability_lag_days)).isEmpty():
-                continue
-            store.write(name, purge_open_weeks(stored, as_of))
+    if table not in WEEKLY_TABLES:
+        return Effect()
+    still_open = F.col("week_ending_date") > closed_before(as_of, DEFAULTS.availability_lag_days)
+    return Effect(rows_deleted=rewrite_where(store, table, still_open, lambda df: purge_open_weeks(df, as_of)))
 
 
 MIGRATIONS = (
@@ -176,13 +240,30 @@ MIGRATIONS = (
 )
 
 
+def migrate(store: TableStore, as_of: dt.date) -> dict[tuple[str, str], Effect]:
+    """Apply every migration in name order to every stored table; returns what each one changed."""
+    tables = [table for table in SCHEMAS if store.exists(table)]
+    return {(name, table): step(store, table, as_of) for name, step in sorted(MIGRATIONS) for table in tables}
+
+
+def rehearse_migrations(store: TableStore, as_of: dt.date) -> DataFrame:
+    """Apply the migrations twice: (migration, table_name, columns_added, rows_updated, rows_deleted, repeat_changes).
+
+    ``repeat_changes`` adds up what the second run changed; anything but 0 is a fault in a migration.
+    """
+    first, second = migrate(store, as_of), migrate(store, as_of)
+    return store.spark.createDataFrame(
+        [(*at, *effect, sum(second[at])) for at, effect in first.items()],
+        "migration string, table_name string, columns_added int, rows_updated bigint, rows_deleted bigint, repeat_changes bigint",
+    )
+
+
 def apply_migrations(store: TableStore, as_of: dt.date) -> DataFrame:
     """Apply every migration in name order; returns (table, version, rows) of the stored tables after."""
-    for _, step in sorted(MIGRATIONS):
-        step(store, as_of)
+    migrate(store, as_of)
     rows = []
     for name in SCHEMAS:
         head = store.current(name)
         if head is not None:
-            rows.append((name, head[0], store.read(name).count()))
+            rows.append((name, head.number, store.read(name).count()))
     return store.spark.createDataFrame(rows, "table string, version bigint, rows bigint")
