@@ -126,19 +126,21 @@ def co_owner_volumes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restated_album_weeks(spark: SparkSession, root: str) -> DataFrame:
-    """Store the album weeks, refresh them for restated daily facts, and show what each row was before."""
+    """Store the album weeks, refresh them for restated daily facts, and show what each row was before.
+
+    The feed is read once, into stored sums per item day.  The refresh replaces the restated days there.
+    """
     src = _src(spark, root)
     store = _store(spark, "restated-albums")
-    ownership = store.write("product_ownership", _product_ownership(src))
+    src.daily_fact = store.write("item_days", album_ops.item_days(src.daily_fact))
+    store.write("product_ownership", _product_ownership(src))
     before = refresh.load_weekly_albums(store, src, AS_OF)
-    fresh = album_ops.album_weeks(
-        album_ops.restated_daily_facts(src.daily_fact, src.table("daily_restatement")), src.album, src.product,
-        src.recording, src.links, src.calendar, ownership_ops.product_label_paths(ownership), AS_OF, BACKFILL,
-    )
+    restated = album_ops.item_days(album_ops.latest_restatements(src.table("daily_restatement")))
+    src.daily_fact = maintenance.upsert_table(store, "item_days", restated, album_ops.ITEM_DAY_KEYS)
+    after = refresh.rebuild_album_weeks(store, src, AS_OF)
     keys = list(album_ops.ALBUM_KEYS)
-    maintenance.snapshot_sync(store, "weekly_albums", fresh, keys)
     previous = before.select(*keys, F.col("album_equivalent").alias("previous_album_equivalent"))
-    return store.read("weekly_albums").select(*keys, *album_ops.ALBUM_VOLUMES).join(previous, keys, "left")
+    return after.select(*keys, *album_ops.ALBUM_VOLUMES).join(previous, keys, "left")
 
 
 def late_album_weeks(spark: SparkSession, root: str) -> DataFrame:
@@ -147,11 +149,11 @@ def late_album_weeks(spark: SparkSession, root: str) -> DataFrame:
     src, known = _src(spark, root), _src(spark, root)
     store = _store(spark, "late-albums")
     store.write("product_ownership", _product_ownership(src, first_run))
-    known.daily_fact = src.daily_fact.where(F.col("loaded_at") < F.lit(first_run).cast("timestamp"))
+    known.daily_fact = src.daily_fact.where(F.col("loaded_at") < F.lit(first_run).cast("timestamp_ntz"))
     refresh.load_weekly_albums(store, known, first_run)
     store.write("product_ownership", _product_ownership(src))
-    known.daily_fact = src.daily_fact.where(F.col("loaded_at") < F.lit(AS_OF).cast("timestamp"))
-    albums, fresh = refresh.reload_album_weeks(store, known, AS_OF, dt.datetime.combine(first_run, dt.time()))
+    known.daily_fact = src.daily_fact.where(F.col("loaded_at") < F.lit(AS_OF).cast("timestamp_ntz"))
+    albums, fresh = refresh.reload_album_weeks(store, known, AS_OF, loaded_since=first_run)
     keys = list(album_ops.ALBUM_KEYS)
     return albums.select(*keys, *album_ops.ALBUM_VOLUMES).join(
         fresh.select(*keys, F.lit(True).alias("reloaded")), keys, "left"
@@ -608,7 +610,7 @@ def stream_top_recordings(spark: SparkSession, root: str, progress: str | None =
 
 
 def stream_distributor_weeks(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
-    """Weekly US album equivalents per distributor; stops after one batch and resumes from its progress."""
+    """Weekly US album equivalents per distributor; stops after the feed's first file and resumes from its progress."""
     src = _src(spark, root)
     hierarchy = _hierarchy(src)
     owners = [
@@ -621,5 +623,5 @@ def stream_distributor_weeks(spark: SparkSession, root: str, progress: str | Non
     ]
     feed = (spark, root, src.calendar, owners[0].unionByName(owners[1]),
             progress or run_dir(spark, "stream-distributor-weeks"))
-    daily_feed.distributor_weeks(*feed, max_batches=1)
+    daily_feed.distributor_weeks(*feed, max_files_per_trigger=1, max_batches=1)
     return daily_feed.distributor_weeks(*feed)

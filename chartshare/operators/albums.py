@@ -260,17 +260,31 @@ def product_weekly_facts(daily: DataFrame, product: DataFrame, calendar: DataFra
     return sums.select("mp_id", "week_end_date", "is_current", F.col("product_sales").cast("double"))
 
 
-def restated_daily_facts(daily: DataFrame, restatement: DataFrame) -> DataFrame:
-    """The daily feed with restated item days replaced by their latest restatement.
+def item_days(daily: DataFrame) -> DataFrame:
+    """The daily feed with one row per item day: all its rows added up.
 
-    An item day is (item_type, item_id, country_code, report_date, metric_category), NULL
-    equal to NULL.  All rows of its latest load time add up, exact repeats included.
+    It can stand for the feed in every album table, as these only add up further.  Equivalents stay exact.
+    """
+    return daily.groupBy(*ITEM_DAY_KEYS).agg(
+        F.sum("quantity").alias("quantity"), exact_sum("equivalent_quantity").alias("equivalent_quantity")
+    )
+
+
+def latest_restatements(restatement: DataFrame) -> DataFrame:
+    """The rows of each item day's latest load time, exact repeats included.
+
+    An item day is (item_type, item_id, country_code, report_date, metric_category), NULL equal to NULL.
     """
     latest = F.rank().over(Window.partitionBy(*ITEM_DAY_KEYS).orderBy(F.col("loaded_at").desc()))
-    fresh = restatement.withColumn("_nth", latest).where("_nth = 1").select(*daily.columns)
+    return restatement.withColumn("_nth", latest).where("_nth = 1").drop("_nth")
+
+
+def restated_daily_facts(daily: DataFrame, restatement: DataFrame) -> DataFrame:
+    """The daily feed with restated item days replaced by their latest restatement, whose rows add up."""
     same_day = reduce(lambda a, b: a & b, [F.col(f"d.{c}").eqNullSafe(F.col(f"r.{c}")) for c in ITEM_DAY_KEYS])
     restated = restatement.select(*ITEM_DAY_KEYS).distinct()
-    return daily.alias("d").join(restated.alias("r"), same_day, "left_anti").unionByName(fresh)
+    kept = daily.alias("d").join(restated.alias("r"), same_day, "left_anti")
+    return kept.unionByName(latest_restatements(restatement).select(*daily.columns))
 
 
 def _with_current_flag(day_sums: DataFrame, recording: DataFrame, product: DataFrame, s: Settings) -> DataFrame:

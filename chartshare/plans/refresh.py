@@ -71,20 +71,20 @@ def upsert_album_weeks(store: TableStore, fresh: DataFrame, links: DataFrame, pa
     return store.replace(name, album_ops.collapse_album_duplicates(relabelled(merged)), parts)
 
 
-def late_weeks(daily: DataFrame, calendar: DataFrame, loaded_since: dt.datetime, s: Settings = DEFAULTS) -> list[dt.date]:
-    """The chart weeks, by their last day, for which item facts were loaded since a moment."""
+def late_weeks(daily: DataFrame, calendar: DataFrame, loaded_since: dt.date, s: Settings = DEFAULTS) -> list[dt.date]:
+    """The chart weeks, by their last day, for which item facts were loaded on or after a day."""
     late = daily.where(
-        F.col("item_type").isin("MR", "MP") & (F.col("country_code") == s.album_country) & (F.col("loaded_at") >= F.lit(loaded_since))
+        F.col("item_type").isin("MR", "MP") & (F.col("country_code") == s.album_country) & (F.col("loaded_at") >= F.lit(loaded_since).cast("timestamp_ntz"))
     )
     weeks = late.select("report_date").distinct().join(day_to_week(calendar), "report_date").select("week_end_date").distinct()
     return [row["week_end_date"] for row in weeks.collect()]  # one row for each chart week
 
 
-def reload_album_weeks(store: TableStore, src: Sources, as_of: dt.date, loaded_since: dt.datetime,
+def reload_album_weeks(store: TableStore, src: Sources, as_of: dt.date, loaded_since: dt.date,
                        s: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
     """Load the album weeks from the stored mark on, and those older ones that late facts touch.
 
-    Facts loaded since ``loaded_since``, the time of the last load, count as late.  Weeks without any keep
+    Facts loaded since ``loaded_since``, the day of the last load, count as late.  Weeks without any keep
     their rows, and months without a reloaded week their files.  Returns the stored table and the reloaded rows.
     """
     name = "weekly_albums"
@@ -101,6 +101,21 @@ def reload_album_weeks(store: TableStore, src: Sources, as_of: dt.date, loaded_s
     return upsert_album_weeks(store, fresh, src.links, paths), fresh
 
 
+def rebuild_album_weeks(store: TableStore, src: Sources, as_of: dt.date, s: Settings = DEFAULTS) -> DataFrame:
+    """Compute all album weeks anew, and write the months in which a row differs.
+
+    For corrected facts: they can change which albums count, and so every week.
+    """
+    name = "weekly_albums"
+    paths = product_label_paths(store.read("product_ownership"), s.album_country)
+    fresh = album_ops.album_weeks(
+        src.daily_fact, src.album, src.product, src.recording, src.links, src.calendar, paths, as_of, s.album_backfill_start, s=s,
+    ).checkpoint()
+    voted = album_ops.restate_label_paths(fresh, album_ops.linked_label_vote(fresh, src.links, paths))
+    sync_table(store, name, backfill_path_sentinels(voted), KEYS[name])
+    return store.read(name)
+
+
 def load_weekly_albums(store: TableStore, src: Sources, as_of: dt.date, chunk_weeks: int | None = None,
                        max_chunks: int | None = None, s: Settings = DEFAULTS) -> DataFrame:
     """Incrementally load closed album weeks from the stored high-water mark on.

@@ -1,6 +1,6 @@
 """Published tables as versions made of Parquet folders.
 
-A table's rows are dealt to parts: weekly tables have one for each month, others a few by the hash of
+A table's rows are dealt to parts: weekly and daily tables have one for each month, others a few by the hash of
 their first column.  A version is a list of part folders and a schema, committed by appending
 one row to the table's small manifest (itself Parquet).  A change writes new folders for the parts
 it touches, and the next version shares all others with the last one.  New columns change the schema
@@ -32,7 +32,7 @@ MANIFEST = "_versions"
 # says that its version has expired.  Entries with a location only are whole tables in one folder.
 MANIFEST_SCHEMA = ("version bigint, location string, committed_at timestamp, as_of date, "
                    "part_column string, parts map<string, string>, schema string")
-WEEK_COLUMNS = ("week_ending_date", "week_end_date")
+DATE_COLUMNS = ("week_ending_date", "week_end_date", "report_date")
 HASH_PARTS = 16
 
 
@@ -46,7 +46,7 @@ class Version(NamedTuple):
 
 
 def _part_column(schema: StructType) -> str:
-    return next((c for c in WEEK_COLUMNS if c in schema.names), schema.names[0])
+    return next((c for c in DATE_COLUMNS if c in schema.names), schema.names[0])
 
 
 def _label(schema: StructType, column: str | None) -> Column:

@@ -44,20 +44,21 @@ class FeedStopped(RuntimeError):
     """Raised inside a stream that was told to stop after a number of batches."""
 
 
-def _run_partials(stream: DataFrame, out_dir: str, summarise, max_batches: int | None = None) -> None:
-    """Drain ``stream``, writing ``summarise(batch)`` per batch id.
+def _run_partials(stream: DataFrame, out_dir: str, summarise, max_batches: int | None = None, publish=None) -> None:
+    """Drain ``stream``, writing ``summarise(batch)`` per batch id, then calling ``publish`` if given.
 
-    With ``max_batches`` the run stops after so many batches.  The last of them is
-    written but not yet marked as done, as after a crash, so the next run repeats it.
+    With ``max_batches`` the run stops when the next batch begins, so a later run goes on with that one.
     """
-    written = 0
+    done = 0
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        nonlocal written
+        nonlocal done
+        if done == max_batches:
+            raise FeedStopped(f"stopped after {done} batch(es)")
         summarise(batch).write.mode("overwrite").parquet(f"{out_dir}/partials/batch_id={batch_id}")
-        written += 1
-        if written == max_batches:
-            raise FeedStopped(f"stopped after {written} batch(es)")
+        if publish:
+            publish(batch_id)
+        done += 1
 
     try:
         _drain(stream, out_dir, write_batch)
@@ -94,13 +95,25 @@ def weekly_item_totals(spark: SparkSession, root: str, calendar: DataFrame, out_
     )
 
 
+CLOSED_WEEKS = "item_type string, item_id bigint, units double, late_rows bigint, batch_id bigint, week_end_date date"
+
+
+def published_weeks(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The weeks that ``closed_week_totals`` has published so far, also while its stream runs.
+
+    ``batch_id`` is the batch after which a week was last written.
+    """
+    return spark.read.schema(CLOSED_WEEKS).parquet(f"{out_dir}/closed")
+
+
 def closed_week_totals(spark: SparkSession, root: str, calendar: DataFrame, out_dir: str, lag_days: int = 2,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, max_batches: int | None = None) -> DataFrame:
     """Weekly US equivalents per item, counting rows loaded before midnight of week end + 3 days.
 
-    Later rows are late: they are not counted but reported in ``late_rows``.  A week
-    is published once the feed has moved past its deadline, i.e. some loaded row is
-    at least as late as the deadline; a key needs at least one counted row.
+    Later rows are late: they are not counted but reported in ``late_rows``.  A week is published
+    in its own folder as soon as the feed has moved past its deadline, i.e. some loaded row is
+    at least as late as the deadline, while the stream goes on.  It is written again only if a later
+    file still has rows of it.  A key needs at least one counted row.
     """
     weeks = F.broadcast(day_to_week(calendar).select("report_date", "week_end_date"))
     keys = ("item_type", "item_id", "week_end_date")
@@ -123,20 +136,25 @@ def closed_week_totals(spark: SparkSession, root: str, calendar: DataFrame, out_
         )
         return per_key.unionByName(progress)
 
-    _run_partials(read_daily_stream(spark, root, max_files_per_trigger), out_dir, summarise)
-    partials = _partials(spark, out_dir)
-    feed = partials.where(F.col("item_type").isNull()).agg(F.max("deadline")).scalar()
-    totals = partials.where(F.col("item_type").isNotNull()).groupBy(*keys).agg(
-        F.sum("units").alias("units"),
-        F.sum("counted").alias("counted"),
-        F.sum("late_rows").alias("late_rows"),
-        F.max("deadline").alias("deadline"),
-    )
-    return totals.where((F.col("counted") > 0) & (F.col("deadline") <= feed)).select(
-        *keys,
-        F.coalesce(F.col("units"), F.lit(0)).cast("double").alias("units"),
-        F.col("late_rows").cast("bigint").alias("late_rows"),
-    )
+    def publish(batch_id: int) -> None:
+        partials = _partials(spark, out_dir)
+        feed = partials.where(F.col("item_type").isNull()).agg(F.max("deadline")).scalar()
+        closed = partials.where(F.col("item_type").isNotNull() & (F.col("deadline") <= feed))
+        # One row for each closed chart week: has this batch rows of it?
+        touched = closed.groupBy("week_end_date").agg(F.max(F.col("batch_id") == batch_id).alias("now")).collect()
+        known = {r[0] for r in published_weeks(spark, out_dir).select("week_end_date").distinct().collect()} if batch_id else set()
+        due = [r["week_end_date"] for r in touched if r["now"] or r["week_end_date"] not in known]
+        totals = closed.where(F.col("week_end_date").isin(due)).groupBy(*keys).agg(
+            F.coalesce(F.sum("units"), F.lit(0)).cast("double").alias("units"),
+            F.sum("counted").alias("counted"),
+            F.sum("late_rows").cast("bigint").alias("late_rows"),
+        )
+        totals.where(F.col("counted") > 0).drop("counted").withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint(
+            "rebalance", "week_end_date"
+        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("week_end_date").parquet(f"{out_dir}/closed")
+
+    _run_partials(read_daily_stream(spark, root, max_files_per_trigger), out_dir, summarise, max_batches, publish)
+    return published_weeks(spark, out_dir).select(*keys, "units", "late_rows")
 
 
 def dedupe_feed(spark: SparkSession, root: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

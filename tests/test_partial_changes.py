@@ -107,7 +107,7 @@ def test_late_facts_reload_their_weeks_only(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     got = jobs.late_album_weeks(spark, root).toPandas()
     src = jobs._src(spark, root)
-    since = dt.datetime(2025, 7, 16)
+    since = dt.date(2025, 7, 16)
     late = {w for w in late_weeks(src.daily_fact.where("loaded_at < '2025-08-20'"), src.calendar, since) if w < dt.date(2025, 7, 1)}
     every = {r[0] for r in day_to_week(src.calendar).select("week_end_date").distinct().collect()}
     reloaded, kept = set(got[got.reloaded].week_ending_date), set(got[~got.reloaded].week_ending_date)
