@@ -89,7 +89,7 @@ def eligible_albums(spark: SparkSession, root: str) -> DataFrame:
 def recording_album_bridge(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (recording, eligible album) pairs over the catalog links."""
     src = _src(spark, root)
-    return album_ops.recording_album_bridge(src.links, _eligible(src))
+    return album_ops.recording_album_bridge(src.links, album_ops.product_album_bridge(src.links, _eligible(src)))
 
 
 def product_album_bridge(spark: SparkSession, root: str) -> DataFrame:
@@ -102,12 +102,14 @@ def primary_album(spark: SparkSession, root: str) -> DataFrame:
     """One eligible album per linked recording and product."""
     src = _src(spark, root)
     eligible = _eligible(src)
-    return album_ops.primary_album(
-        album_ops.recording_album_bridge(src.links, eligible),
-        album_ops.product_album_bridge(src.links, eligible),
-        eligible,
-        src.album,
-    )
+    products = album_ops.product_album_bridge(src.links, eligible).checkpoint()
+    return album_ops.primary_album(album_ops.recording_album_bridge(src.links, products), products, eligible, src.album)
+
+
+def album_chart(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly US chart of 100 albums, with previous and peak rank."""
+    src = _src(spark, root)
+    return album_ops.album_chart(src.daily_fact, src.album, src.calendar, AS_OF)
 
 
 def album_label_vote(spark: SparkSession, root: str) -> DataFrame:

@@ -94,9 +94,8 @@ def product_album_bridge(links: DataFrame, albums: DataFrame) -> DataFrame:
     return product_release.join(release_album, "mrel_id").select("mp_id", "mrelg_id").distinct()
 
 
-def recording_album_bridge(links: DataFrame, albums: DataFrame) -> DataFrame:
-    """Distinct (mr_id, mrelg_id) pairs: recording -> product -> release -> one of ``albums``."""
-    product_albums = product_album_bridge(links, albums)
+def recording_album_bridge(links: DataFrame, product_albums: DataFrame) -> DataFrame:
+    """Distinct (mr_id, mrelg_id) pairs: recording -> product -> one of its albums in ``product_albums``."""
     recording_product = catalog_links(links, "recording_product", "mr_id", "mp_id")
     return recording_product.join(product_albums, "mp_id").select("mr_id", "mrelg_id").distinct()
 
@@ -339,6 +338,34 @@ def co_owner_volumes(daily: DataFrame, recording: DataFrame, product: DataFrame,
     )
 
 
+def album_chart(daily: DataFrame, album: DataFrame, calendar: DataFrame, as_of: dt.date, size: int = 100,
+                s: Settings = DEFAULTS) -> DataFrame:
+    """The weekly chart: the ``size`` full single-artist albums with the most US equivalents in each closed week.
+
+    Only positive units are charted; ties go to the smaller id.  ``previous_rank`` is NULL if the album was
+    not on the chart of the calendar week before.  ``peak_rank`` and ``weeks_on_chart`` include this week.
+    """
+    charted = album.where(
+        (F.col("release_type") == "Album") & F.col("compilation_type").isNotNull() & (F.col("compilation_type") != "Multi Artist")
+    ).select("mrelg_id", "title")
+    weeks = day_to_week(calendar).where(F.col("week_end_date") < closed_before(as_of, s.availability_lag_days))
+    rows = daily.where((F.col("item_type") == "MRELG") & (F.col("country_code") == s.album_country))
+    units = rows.join(F.broadcast(weeks.select("report_date", "week_end_date")), "report_date").groupBy(
+        "week_end_date", F.col("item_id").alias("mrelg_id")
+    ).agg(F.round(exact_sum("equivalent_quantity"), 4).cast("double").alias("units"))
+    place = Window.partitionBy("week_end_date").orderBy(F.col("units").desc(), "mrelg_id")
+    chart = units.where(F.col("units") > 0).join(charted, "mrelg_id").withColumn("rank", F.row_number().over(place))
+    chart = chart.where(F.col("rank") <= size)
+    history = Window.partitionBy("mrelg_id").orderBy("week_end_date")
+    last_week = F.date_sub("week_end_date", 7) == F.lag("week_end_date").over(history)
+    return chart.select(
+        "week_end_date", "rank", "mrelg_id", "title", "units",
+        F.when(last_week, F.lag("rank").over(history)).alias("previous_rank"),
+        F.min("rank").over(history).alias("peak_rank"),
+        F.row_number().over(history).alias("weeks_on_chart"),
+    )
+
+
 # Album and artist tables ---------------------------------------------------------------
 
 
@@ -356,8 +383,8 @@ def album_weeks(daily: DataFrame, album: DataFrame, product: DataFrame, recordin
     # the vote and the fact join; both are small and are checkpointed, so the daily
     # feed and the links are each read once for them.
     eligible = eligible_albums(album, daily, as_of, s).checkpoint()
-    product_bridge = product_album_bridge(links, eligible)
-    recording_bridge = recording_album_bridge(links, eligible)
+    product_bridge = product_album_bridge(links, eligible).checkpoint()
+    recording_bridge = recording_album_bridge(links, product_bridge)
     assigned = primary_album(recording_bridge, product_bridge, eligible, album).checkpoint()
     mp_album = assigned.where(F.col("item_type") == "MP").select(F.col("item_id").alias("mp_id"), "mrelg_id")
     vote = album_label_vote(product_paths, mp_album).drop("votes")

@@ -94,6 +94,18 @@ def credit_map(units: DataFrame, closure: DataFrame, on: dt.date) -> DataFrame:
     return edges.join(owners, "owner_bu_id").join(names, "bu_id")
 
 
+def owner_week_sums(fact: DataFrame, calendar: DataFrame, as_of: dt.date, extra_keys: tuple = (), closed_only: bool = False,
+                    s: Settings = DEFAULTS) -> DataFrame:
+    """National weekly facts summed per owner, country, chart week, age bucket and ``extra_keys``."""
+    weeks = chart_weeks(calendar)
+    if closed_only:
+        weeks = weeks.where(F.col("week_end_date") < closed_before(as_of, s.availability_lag_days))
+    facts = national_facts(fact, s).join(F.broadcast(weeks), F.col("week_id") == F.col("weekid"))
+    return facts.withColumn("release_age", release_age_bucket("release_age", s.current_months)).groupBy(
+        "owner_bu_id", "country_code", *WEEK_KEYS, "release_age", *extra_keys
+    ).agg(*_volume_sums(s))
+
+
 def credited_weekly_volumes(
     fact: DataFrame,
     units: DataFrame,
@@ -104,6 +116,7 @@ def credited_weekly_volumes(
     closed_only: bool = False,
     reporting_end: dt.date | None = None,
     s: Settings = DEFAULTS,
+    owner_weeks: DataFrame | None = None,
 ) -> DataFrame:
     """Credit national weekly facts to every ancestor of their owner and sum four rounded volumes.
 
@@ -111,19 +124,11 @@ def credited_weekly_volumes(
     release_age, *extra_keys); ``release_age`` is 'Current', 'Catalog' and
     'Overall' (rounded Current + rounded Catalog).  The hierarchy as of the reporting
     week applies to all history.  With ``closed_only`` only weeks ending before
-    ``as_of - 2`` are read.
+    ``as_of - 2`` are read.  ``owner_weeks`` are the facts' ``owner_week_sums``, where the caller has them; they
+    may have more keys than are asked for.
     """
     r = reporting_end if reporting_end is not None else reporting_week_end(calendar, as_of)
-    weeks = chart_weeks(calendar)
-    if closed_only:
-        weeks = weeks.where(F.col("week_end_date") < closed_before(as_of, s.availability_lag_days))
-    facts = national_facts(fact, s).join(
-        F.broadcast(weeks), F.col("week_id") == F.col("weekid")
-    )
-    pre_keys = ["owner_bu_id", "country_code", *WEEK_KEYS, "release_age", *extra_keys]
-    pre = facts.withColumn("release_age", release_age_bucket("release_age", s.current_months)).groupBy(
-        *pre_keys
-    ).agg(*_volume_sums(s))
+    pre = owner_weeks if owner_weeks is not None else owner_week_sums(fact, calendar, as_of, extra_keys, closed_only, s)
     credited = pre.join(broadcast_if_small(credit_map(units, closure, r)), ["owner_bu_id", "country_code"])
     keys = ["bu_id", "label_name", "country_code", *WEEK_KEYS, *extra_keys]
     base = credited.groupBy(*keys, "release_age").agg(
@@ -228,19 +233,20 @@ def _first_per(df: DataFrame, partition: list, order: list) -> DataFrame:
 
 
 def _closed_week_rows(
-    fact: DataFrame, units: DataFrame, closure: DataFrame, calendar: DataFrame, as_of: dt.date, s: Settings
+    fact: DataFrame, units: DataFrame, closure: DataFrame, calendar: DataFrame, as_of: dt.date, s: Settings,
+    owner_weeks: DataFrame | None = None,
 ) -> DataFrame:
     """Volumes and shares of closed weeks: one row per unit and name, and the universe rows."""
     r = reporting_week_end(calendar, as_of)
     credited = credited_weekly_volumes(fact, units, closure, calendar, as_of, closed_only=True,
-                                       reporting_end=r, s=s).checkpoint()
+                                       reporting_end=r, s=s, owner_weeks=owner_weeks).checkpoint()
     roots = root_units(closure, units, r) if r is not None else credited.limit(0).select("bu_id")
     return _share_rows(credited, universe_totals(credited, roots, s=s), (), s)
 
 
 def weekly_share(
     fact: DataFrame, units: DataFrame, closure: DataFrame, calendar: DataFrame, as_of: dt.date,
-    s: Settings = DEFAULTS,
+    s: Settings = DEFAULTS, owner_weeks: DataFrame | None = None,
 ) -> DataFrame:
     """Weekly volumes and percent shares per label at every level, country and age bucket.
 
@@ -249,7 +255,7 @@ def weekly_share(
     with the smallest ``bu_id``.
     """
     kept = _first_per(
-        _closed_week_rows(fact, units, closure, calendar, as_of, s),
+        _closed_week_rows(fact, units, closure, calendar, as_of, s, owner_weeks),
         ["week_ending_date", "year", "week_num", "country_code", "release_age", "label_name"],
         [F.col("bu_id").asc_nulls_last()],
     )
@@ -275,7 +281,7 @@ def weekly_unit_share(
 
 def weekly_genre_share(
     fact: DataFrame, units: DataFrame, closure: DataFrame, calendar: DataFrame, genres: DataFrame,
-    as_of: dt.date, s: Settings = DEFAULTS,
+    as_of: dt.date, s: Settings = DEFAULTS, owner_weeks: DataFrame | None = None,
 ) -> DataFrame:
     """Weekly label volumes and shares split by genre id, name and level, with universe rows per genre.
 
@@ -287,10 +293,10 @@ def weekly_genre_share(
     genre_dim = genres.select(
         F.col("ge_id").alias("genre_id"), F.col("name").alias("genre_name"), F.col("level").alias("genre_level")
     )
-    facts = fact.join(broadcast_if_small(genre_dim), "genre_id", "left")
     r = reporting_week_end(calendar, as_of)
-    credited = credited_weekly_volumes(facts, units, closure, calendar, as_of, extra_keys=GENRE_COLUMNS,
-                                       closed_only=True, reporting_end=r, s=s).checkpoint()
+    credited = credited_weekly_volumes(fact, units, closure, calendar, as_of, extra_keys=("genre_id",),
+                                       closed_only=True, reporting_end=r, s=s, owner_weeks=owner_weeks)
+    credited = credited.join(broadcast_if_small(genre_dim), "genre_id", "left").checkpoint()
     roots = root_units(closure, units, r) if r is not None else credited.limit(0).select("bu_id")
     universe = universe_totals(credited, roots, extra_keys=GENRE_COLUMNS, s=s)
     rows = _share_rows(credited, universe, GENRE_COLUMNS, s)

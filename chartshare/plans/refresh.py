@@ -22,7 +22,7 @@ from chartshare.operators.calendar import closed_before, day_to_week
 from chartshare.operators.forecast import weekly_forecast, ytd_forecast
 from chartshare.operators.hierarchy import PATH_COLUMNS, PATH_ID_COLUMNS, label_hierarchy
 from chartshare.operators.ownership import product_label_paths, product_ownership, recording_ownership
-from chartshare.operators.share import weekly_genre_share, weekly_share, ytd_share
+from chartshare.operators.share import owner_week_sums, weekly_genre_share, weekly_share, ytd_share
 from chartshare.plans.maintenance import (
     ACTIONS,
     backfill_owner,
@@ -175,7 +175,9 @@ def refresh_all(store: TableStore, src: Sources, as_of: dt.date, s: Settings = D
     hierarchy = sync("label_hierarchy", label_hierarchy(src.units, src.closure, as_of))
     sync("product_ownership", product_ownership(src.rights, src.product, hierarchy, as_of))
     sync("recording_ownership", recording_ownership(src.rights, src.recording, hierarchy, as_of))
-    weekly = sync("weekly_share", weekly_share(src.weekly_fact, src.units, src.closure, src.calendar, as_of, s))
+    # Both share tables start from these sums, so the facts are read once.
+    owner_weeks = owner_week_sums(src.weekly_fact, src.calendar, as_of, ("genre_id",), closed_only=True, s=s).checkpoint()
+    weekly = sync("weekly_share", weekly_share(src.weekly_fact, src.units, src.closure, src.calendar, as_of, s, owner_weeks))
     ytd = sync("ytd_share", ytd_share(weekly, s=s))
     sync("ytd_forecast", ytd_forecast(weekly, ytd, src.calendar, s))
     sync("weekly_forecast", weekly_forecast(weekly, src.calendar, s))
@@ -185,7 +187,7 @@ def refresh_all(store: TableStore, src: Sources, as_of: dt.date, s: Settings = D
     log.info("loaded weekly_albums in %.1f s", time.perf_counter() - start)
     sync("weekly_artists", album_ops.weekly_artists(albums, src.artist, as_of, s))
     sync("weekly_genre_share", weekly_genre_share(src.weekly_fact, src.units, src.closure, src.calendar,
-                                                  src.genre, as_of, s))
+                                                  src.genre, as_of, s, owner_weeks))
     store.write(MARK_TABLE, high_water_mark(albums, default=s.album_backfill_start)
                 .withColumn("as_of", F.lit(as_of)))
     return store.spark.createDataFrame(report, "table string, inserted bigint, updated bigint, deleted bigint, kept bigint")

@@ -83,11 +83,8 @@ def test_weekly_albums_one_row_per_grain_and_one_path_per_album(albums):
 def test_items_are_counted_once(spark, src):
     """Every recording and product feeds exactly one album."""
     eligible = album_ops.eligible_albums(src.album, src.daily_fact, AS_OF)
-    assigned = album_ops.primary_album(
-        album_ops.recording_album_bridge(src.links, eligible),
-        album_ops.product_album_bridge(src.links, eligible),
-        eligible, src.album,
-    )
+    products = album_ops.product_album_bridge(src.links, eligible)
+    assigned = album_ops.primary_album(album_ops.recording_album_bridge(src.links, products), products, eligible, src.album)
     assert assigned.groupBy("item_type", "item_id").count().where(F.col("count") > 1).isEmpty()
 
 
