@@ -8,8 +8,9 @@ its value.  Two documents agree in a coordinate with a probability equal to thei
 weighted Jaccard similarity, and the work is about one dart per word.
 
 Bands of coordinates make buckets.  A bucket never expands into all its pairs: members
-are compared with the most typical of them, and what is still apart afterwards is compared across the
-remaining groups only.  Every accepted link is verified on the full shingle sets.
+are compared with the most typical of them.  Buckets whose members are still apart afterwards make
+families, which are compared in blocks of bounded size that return links only.  Every accepted
+link is verified on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 # 40 bands of 6: a pair at similarity 0.8 shares a band with probability 0.99999.
 BANDS, BAND_ROWS = 40, 6
+# Documents on each side of one comparison within a family.
+BLOCK = 256
 # A sketch has four bits of each coordinate.  Sketches this many standard deviations further apart
 # than those of just similar texts are not compared in full.
 SKETCH_DEVIATIONS = 3
@@ -166,6 +169,13 @@ def _shingle_sets(wanted: np.ndarray, words: int):
     return run
 
 
+def _alike(a: np.ndarray, wa: np.ndarray, b: np.ndarray, wb: np.ndarray, min_similarity: float) -> bool:
+    """Whether two weighted sets, in order of their elements, reach a weighted Jaccard similarity."""
+    spot = np.minimum(np.searchsorted(b, a), len(b) - 1)
+    both = np.minimum(wa, wb[spot])[b[spot] == a].sum()
+    return both >= min_similarity * (wa.sum() + wb.sum() - both)
+
+
 def _similar(min_similarity: float):
     """Keep the pairs whose weighted Jaccard similarity reaches the limit."""
 
@@ -177,31 +187,81 @@ def _similar(min_similarity: float):
             ]
             good = np.zeros(batch.num_rows, dtype=bool)
             for i in range(batch.num_rows):
-                a, wa, b, wb = (values[at[i] : at[i + 1]] for at, values in sets)
-                spot = np.minimum(np.searchsorted(b, a), len(b) - 1)
-                both = np.minimum(wa, wb[spot])[b[spot] == a].sum()
-                good[i] = both >= min_similarity * (wa.sum() + wb.sum() - both)
+                good[i] = _alike(*(values[at[i] : at[i + 1]] for at, values in sets), min_similarity)
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(good))
 
     return run
 
 
+def _sets_of(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(doc_id, shingles, weights) of the documents ``ids``, and of a few others; only these texts are moved."""
+    return texts.select("doc_id", spot_of("doc_id").alias("spot"), "text").mapInArrow(
+        _shingle_sets(id_filter(ids, spot_of("id")), words), "doc_id long, shingles array<long>, weights array<int>"
+    )
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, words: int, min_similarity: float) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough; only texts that occur in a pair are moved."""
+    """The pairs (a, b) whose texts are similar enough."""
     pairs = staged(pairs, "candidates")
     ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
-    sets = staged(
-        texts.select("doc_id", spot_of("doc_id").alias("spot"), "text").mapInArrow(
-            _shingle_sets(id_filter(ends, spot_of("id")), words), "doc_id long, shingles array<long>, weights array<int>"
-        ),
-        "shingles",
-    )
+    sets = staged(_sets_of(texts, ends, words), "shingles")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"), F.col("weights").alias("wa"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"), F.col("weights").alias("wb"))
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "wa", "sb", "wb")
     return staged(joined.mapInArrow(_similar(min_similarity), "a long, b long"), "links")
 
 
+def _compare_block(sketch_limit: int, min_similarity: float):
+    """One link (a, b) for each document of a block that is similar to one of another group."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, side = table["doc_id"].to_numpy(), table["side"].to_numpy()
+        _, group = np.unique(table["root"].to_numpy(), return_inverse=True)
+        sketches = table["sketch"].chunk(0)
+        sketches = sketches.flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+        found = [table[name].chunk(0) for name in ("shingles", "weights")]
+        (at, elements), (_, weights) = ((c.offsets.to_numpy(), c.values.to_numpy()) for c in found)
+        elements = elements.view(np.uint64)
+        inside = table["i"][0] == table["j"][0]
+        links = []
+        for x in range(len(ids)):
+            apart = np.bitwise_count(sketches[x] ^ sketches[x + 1 :]).sum(axis=1, dtype=np.int64)
+            possible = (apart <= sketch_limit) & (inside | (side[x] != side[x + 1 :]))
+            for y in np.flatnonzero(possible) + x + 1:
+                if group[x] != group[y]:
+                    p, q = slice(at[x], at[x + 1]), slice(at[y], at[y + 1])
+                    if _alike(elements[p], weights[p], elements[q], weights[q], min_similarity):
+                        links.append((ids[x], ids[y]))
+                        group[group == group[y]] = group[x]
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return run
+
+
+def _links_in_families(
+    texts: DataFrame, members: DataFrame, sketches: DataFrame, words: int, sketch_limit: int, min_similarity: float
+) -> DataFrame:
+    """Links (a, b) between groups that share buckets; ``members`` has doc_id, bucket and root (the group).
+
+    Buckets with common members make a family.  It is dealt to blocks, and every two blocks meet in one
+    task, so that neither pairs nor a whole family are ever held together.
+    """
+    meetings = members.join(members.groupBy("bucket").agg(F.min("doc_id").alias("b")), "bucket").select(F.col("doc_id").alias("a"), "b")
+    placed = with_component(members.select("doc_id", "root").distinct(), "doc_id", meetings, "family")
+    placed = staged(placed.join(sketches, "doc_id"), "families")
+    sets = _sets_of(texts, placed.select(F.col("doc_id").alias("id")), words)
+    parts = placed.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    dealt = placed.join(sets, "doc_id").join(parts, "family").withColumn("side", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    copies = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "doc_id", "root", "sketch", "shingles", "weights", "side", "family",
+        F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"),
+    )
+    compare = _compare_block(sketch_limit, min_similarity)
+    return staged(copies.groupBy("family", "i", "j").applyInArrow(compare, "a long, b long"), "family-links")
+
+
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -248,22 +308,11 @@ def near_duplicates(
     # Buckets whose members are still in several groups may hide links between those groups.
     placed = staged(with_component(shared.drop("n"), "doc_id", links, "root"), "grouped-buckets")
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_members = staged(
-        placed.join(mixed.select("bucket"), "bucket").join(distinct.drop("digest"), "doc_id"), "open-buckets"
-    )
-    x, y = open_members.alias("x"), open_members.alias("y")
-    words = -(-bands * band_rows // 16)
-    apart = F.expr(" + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(words)))
-    # A pair that shares several buckets is looked at in the first of them.
-    met = F.expr("arrays_overlap(slice(x.bands, 1, x.band), slice(y.bands, 1, y.band))")
-    across = (
-        x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.root") < F.col("y.root"))
-               & (apart <= _sketch_limit(bands * band_rows, min_similarity)) & ~met)
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
-        .join(pairs.distinct(), ["a", "b"], "left_anti")
+    apart = staged(placed.join(mixed.select("bucket"), "bucket").select("doc_id", "bucket", "root"), "open-buckets")
+    limit = _sketch_limit(bands * band_rows, min_similarity)
+    links = links.unionByName(
+        _links_in_families(texts, apart, distinct.select("doc_id", "sketch"), shingle_words, limit, min_similarity)
     )
-    links = links.unionByName(_verified(texts, across, shingle_words, min_similarity))
 
     classes = with_component(distinct.select("doc_id", "digest"), "doc_id", links, "class_id")
     return (

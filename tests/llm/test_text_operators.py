@@ -12,6 +12,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from chartshare.llm import near_duplicates as near_duplicates_module
 from chartshare.llm.contamination import contaminated
 from chartshare.llm.languages import identify_languages
 from chartshare.llm.line_dedup import deduplicate_lines
@@ -124,7 +125,9 @@ def test_passages_go_when_a_smaller_id_has_their_windows(spark):
         assert got[doc_id].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [256, 7])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", block)
     rng = random.Random(11)
     rows, sets = [], []
     for group in range(12):
@@ -135,6 +138,14 @@ def test_near_duplicates_match_all_pairs(spark):
                 copy[rng.randrange(len(copy))] = "new"
             rows.append((len(rows) * 3, " ".join(copy)))
             sets.append({tuple(copy[i : i + 5]) for i in range(len(copy) - 4)})
+    # A family around a text that is missing: some of its members are similar to each other, others not.
+    base = words(rng, 120)
+    for _ in range(40):
+        copy = list(base)
+        for at in rng.sample(range(120), rng.randint(1, 3)):
+            copy[at] = f"new{rng.random()}"
+        rows.append((len(rows) * 3, " ".join(copy)))
+        sets.append({tuple(copy[i : i + 5]) for i in range(len(copy) - 4)})
     label = list(range(len(rows)))
     for _ in rows:
         for i, a in enumerate(sets):
