@@ -32,8 +32,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 # 40 bands of 6: a pair at similarity 0.8 shares a band with probability 0.99999.
 BANDS, BAND_ROWS = 40, 6
-# Documents on each side of one comparison within a family.
-BLOCK = 256
+# Documents, and shingles, on each side of one comparison within a family.
+BLOCK, BLOCK_SHINGLES = 2048, 2_000_000
 # A sketch has four bits of each coordinate.  Sketches this many standard deviations further apart
 # than those of just similar texts are not compared in full.
 SKETCH_DEVIATIONS = 3
@@ -250,10 +250,12 @@ def _links_in_families(
     """
     meetings = members.join(members.groupBy("bucket").agg(F.min("doc_id").alias("b")), "bucket").select(F.col("doc_id").alias("a"), "b")
     placed = with_component(members.select("doc_id", "root").distinct(), "doc_id", meetings, "family")
-    placed = staged(placed.join(sketches, "doc_id"), "families")
+    placed = staged(placed, "families")
     sets = _sets_of(texts, placed.select(F.col("doc_id").alias("id")), words)
-    parts = placed.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    dealt = placed.join(sets, "doc_id").join(parts, "family").withColumn("side", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    sized = staged(placed.join(sketches, "doc_id").join(sets, "doc_id"), "family-members")
+    blocks = F.greatest(F.count("*") / BLOCK, F.sum(F.size("shingles")) / BLOCK_SHINGLES)
+    parts = sized.groupBy("family").agg(F.ceil(blocks).cast("int").alias("parts"))
+    dealt = sized.join(parts, "family").withColumn("side", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
     copies = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         "doc_id", "root", "sketch", "shingles", "weights", "side", "family",
         F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"),

@@ -125,7 +125,7 @@ def test_passages_go_when_a_smaller_id_has_their_windows(spark):
         assert got[doc_id].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
-@pytest.mark.parametrize("block", [256, 7])
+@pytest.mark.parametrize("block", [2048, 7])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates_module, "BLOCK", block)
     rng = random.Random(11)
