@@ -138,9 +138,9 @@ def contaminated(
     columns are ignored.
     """
     spark = docs.sparkSession
-    items = benchmark.select(
-        F.col(benchmark.columns[0]).cast("long").alias("item_id"), F.lower("text").alias("text")
-    ).where("item_id is not null and text is not null")
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text")).where(
+        "item_id is not null and text is not null"
+    )
     passes = max(1, math.ceil(items.count() / items_per_pass))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
     result = spark.createDataFrame([], f"doc_id long, {_FOUND}")

@@ -178,7 +178,8 @@ def test_benchmark_items_are_found_in_long_documents(spark):
         (d, i) for d, text in rows for i, item in items
         if pieces(item) and len(pieces(item) & pieces(text)) >= 0.8 * len(pieces(item))
     }
-    tables = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string").select(F.lit("first").alias("task"), "*")
+    tables = spark.createDataFrame(rows, SCHEMA), benchmark
     assert len(want) > 10
     for size in (50_000, 2):
         found = {(r.doc_id, r.item_id) for r in contaminated(*tables, items_per_pass=size).collect()}
