@@ -4,7 +4,8 @@ An item is short and a document may be long, so the similarity of the two whole
 says little.  Items are therefore grouped by size, and each group is compared with
 overlapping stretches of a document that are about as long as its items.  MinHash
 values of stretches and items pick candidates; a candidate counts only if the whole
-document holds enough of the item's shingles, which is checked exactly.
+document holds enough of the item's shingles, which is checked exactly.  Items too short for
+a shingle are found by their exact sequence of words.
 
 Documents are read once and never shuffled.  The items are the query set: they go to
 the tasks in blocks of bounded size, one pass over the documents for each block.
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartshare.llm.staging import staged
 from chartshare.llm.wordscan import PUNCTUATION, constants, find_words, hash_spans, row_slices, shingles, texts_of
 
 SHINGLE_WORDS = 5
@@ -38,7 +40,16 @@ class _Items:
     """MinHash index of one block of items, grouped by size."""
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, words: int, hashes: int):
-        all_shingles, begin = _text_shingles(texts, words)
+        spelled, first = _text_words(texts)
+        all_shingles, begin = shingles(spelled, first, words)
+        #: By number of words, for items without a shingle: sorted hashes of all their words and the items.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        counts = np.diff(first)
+        for n in np.unique(counts[(counts > 0) & (counts < words)]).tolist():
+            members = np.flatnonzero(counts == n)
+            runs, at = shingles(spelled, first, n)
+            order = np.argsort(runs[at[members]])
+            self.short[n] = runs[at[members]][order], members[order]
         self.ids, self.factors = ids, constants(hashes, 29)
         self.sets = [np.unique(all_shingles[a:b]) for a, b in zip(begin[:-1], begin[1:])]
         sizes = np.array([len(s) for s in self.sets], dtype=np.int64)
@@ -78,6 +89,14 @@ class _Items:
                     least, row, nth = np.minimum.reduceat(least, keep), row[keep], nth[keep] // 2
         return np.unique(np.concatenate(pairs), axis=0)
 
+    def short_matches(self, spelled: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Distinct (document row, item) pairs where all words of a short item follow each other."""
+        pairs = [np.empty((0, 2), np.int64)]
+        for n, known in self.short.items():
+            runs, begin = shingles(spelled, first, n)
+            pairs.append(_matches(runs, np.repeat(np.arange(len(first) - 1), np.diff(begin)), *known))
+        return np.unique(np.concatenate(pairs), axis=0)
+
 
 def _matches(values: np.ndarray, row: np.ndarray, known: np.ndarray, items: np.ndarray) -> np.ndarray:
     """(row, item) for every value that items have; several items may share one value."""
@@ -90,10 +109,11 @@ def _matches(values: np.ndarray, row: np.ndarray, known: np.ndarray, items: np.n
     return np.stack([np.repeat(row[likely], n), items[at]], axis=1)
 
 
-def _text_shingles(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+def _text_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and where each text's words begin."""
     texts = texts_of(column)
     found = find_words(texts, PUNCTUATION)
-    return shingles(hash_spans(texts.data, found.start, found.end), found.first, words)
+    return hash_spans(texts.data, found.start, found.end), found.first
 
 
 def _search(items: _Items, words: int, min_containment: float):
@@ -102,7 +122,8 @@ def _search(items: _Items, words: int, min_containment: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in row_slices(batch, "text"):
-                found, begin = _text_shingles(part.column(1), words)
+                spelled, first = _text_words(part.column(1))
+                found, begin = shingles(spelled, first, words)
                 pairs = items.candidates(found, begin)
                 shares = np.zeros(len(pairs))
                 last, have = -1, found
@@ -113,10 +134,11 @@ def _search(items: _Items, words: int, min_containment: float):
                     spot = np.minimum(np.searchsorted(have, wanted), len(have) - 1)
                     shares[i] = (have[spot] == wanted).mean()
                 good = shares >= min_containment
-                doc_ids = part.column(0).take(pa.array(pairs[good, 0]))
-                yield pa.RecordBatch.from_arrays(
-                    [doc_ids, pa.array(items.ids[pairs[good, 1]]), pa.array(shares[good])], schema=schema
-                )
+                short = items.short_matches(spelled, first)
+                pairs = np.concatenate((pairs[good], short))
+                shares = np.concatenate((shares[good], np.ones(len(short))))
+                doc_ids = part.column(0).take(pa.array(pairs[:, 0]))
+                yield pa.RecordBatch.from_arrays([doc_ids, pa.array(items.ids[pairs[:, 1]]), pa.array(shares)], schema=schema)
 
     return run
 
@@ -132,8 +154,9 @@ def contaminated(
     """Pairs of a document and a benchmark item that it holds: (doc_id, item_id, containment).
 
     ``containment`` is the share of the item's distinct shingles that occur anywhere in the
-    document.  Words are compared in lower case and without ASCII punctuation.  Items with fewer
-    words than a shingle, empty texts and nulls match nothing.  An id that repeats in either
+    document.  Words are compared in lower case and without ASCII punctuation.  Of items with fewer
+    words than a shingle, all words must follow each other in the document.  Empty texts and nulls
+    match nothing.  An id that repeats in either
     table stands for each of its rows; a pair is returned once, with its largest share.  Other
     columns are ignored.
     """
@@ -153,5 +176,7 @@ def contaminated(
             hashes,
         )
         search = _search(index, shingle_words, min_containment)
-        result = result.unionByName(texts.mapInArrow(search, f"doc_id long, {_FOUND}"))
+        # Written at once, so that only one block's index is held at a time.
+        found = staged(texts.mapInArrow(search, f"doc_id long, {_FOUND}"), "benchmark-items")
+        result = result.unionByName(found)
     return result.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))

@@ -4,8 +4,8 @@ Training finds words and word stems that occur in toxic documents far more often
 allows.  A Levenshtein automaton for one edit is intersected with the trie of these terms; the
 result is a plain transition table that reads a word byte by byte and says whether it is a
 term, begins with a toxic stem, or is a misspelling.  A window around each match tells
-quotation from abuse: terms between quotation marks are counted apart.  A logistic model
-over the three counts gives the score.
+quotation from abuse: terms between the two marks of a quotation are counted apart.  A logistic
+model over the three counts gives the score.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartshare.llm.wordscan import PUNCTUATION, find_words, hash_spans, row_slices, texts_of
+from chartshare.llm.wordscan import PUNCTUATION, Texts, find_words, hash_spans, row_slices, texts_of
 
 # The model is fitted on so many labelled documents of each class at most.
 TRAINING_DOCUMENTS = 6_000
@@ -30,7 +30,7 @@ WINDOW_BYTES = 60
 THRESHOLD = 0.7
 
 _MISS, _FUZZY, _TERM = 0, 1, 2
-_QUOTES = ('"', "“", "”", "„", "«", "»")
+_QUOTES = "“”„‟«»「」『』"
 
 
 class Automaton(NamedTuple):
@@ -129,32 +129,35 @@ def judge_words(automaton: Automaton, data: np.ndarray, start: np.ndarray, lengt
     return out
 
 
-def _quote_places(data: np.ndarray) -> np.ndarray:
-    """Where quotation marks begin."""
-    found = []
-    for mark in _QUOTES:
-        letters = mark.encode()
-        at = np.flatnonzero(data[: len(data) - len(letters) + 1] == letters[0])
-        for k, byte in enumerate(letters[1:], 1):
-            at = at[data[at + k] == byte]
-        found.append(at)
-    return np.sort(np.concatenate(found))
+def plain_text(text: Column) -> Column:
+    """Lower case, with every double quotation mark as ``"`` and other signs outside ASCII as spaces."""
+    straight = F.translate(F.lower(text), _QUOTES, '"' * len(_QUOTES))
+    return F.regexp_replace(straight, r"[^\x00-\x7F\p{L}\p{M}\p{N}]+", " ")
+
+
+def _in_quotation(texts: Texts, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether spans lie between an opening mark and its closing one, both near and in the same line.
+
+    A line's marks open and close in turn, so words between two quotations are outside both.
+    """
+    lines = np.sort(np.concatenate((texts.offsets, np.flatnonzero(texts.data == ord("\n")))))
+    marks = np.flatnonzero(texts.data == ord('"'))
+    line = np.searchsorted(lines, start, side="right")
+    after = np.searchsorted(marks, start)
+    opened = (after - np.searchsorted(marks, lines[line - 1])) % 2 == 1
+    marks = np.append(marks, np.iinfo(np.int64).max)
+    return opened & (marks[after - 1] >= start - WINDOW_BYTES) & (marks[after] < np.minimum(lines[line], end + WINDOW_BYTES))
 
 
 def term_counts(automaton: Automaton, column: pa.Array) -> np.ndarray:
-    """For each lower-case text: terms, misspelled terms, and terms of either kind in quotation."""
+    """For each plain text: terms, misspelled terms, and terms of either kind in quotation."""
     texts = texts_of(column)
     words = find_words(texts, PUNCTUATION)
     _, at, which = np.unique(hash_spans(texts.data, words.start, words.end), return_index=True, return_inverse=True)
     verdict = judge_words(automaton, texts.data, words.start[at], (words.end - words.start)[at])[which]
     hit = np.flatnonzero(verdict)
     row = np.searchsorted(words.first, hit, side="right") - 1
-    quotes = np.concatenate(([-(10**9)], _quote_places(texts.data), [10**18]))
-    after = np.searchsorted(quotes, words.start[hit])
-    before, behind = quotes[after - 1], quotes[after]
-    quoted = (before >= np.maximum(words.start[hit] - WINDOW_BYTES, texts.offsets[row])) & (
-        behind < np.minimum(words.end[hit] + WINDOW_BYTES, texts.offsets[row + 1])
-    )
+    quoted = _in_quotation(texts, words.start[hit], words.end[hit])
     kind = np.where(quoted, 2, np.where(verdict[hit] == _TERM, 0, 1))
     return np.bincount(row * 3 + kind, minlength=3 * len(column)).reshape(-1, 3)
 
@@ -217,7 +220,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, training_documents: int = TRAIN
     and empty texts have no terms and get the score of such texts.  Without labels of both classes
     all scores are 0.  Each row is scored by itself, also where a doc_id repeats; other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.lower("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), plain_text(F.col("text")).alias("text"))
     result = "id long, terms long, misspelled long, quoted long"
     known = labels.where("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("id"), "toxic")
     drawn = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("id"), "id").limit(training_documents) for k in (0, 1)]

@@ -11,9 +11,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chartshare.llm.edit_distance import within_edits
-from chartshare.llm.toxicity import judge_words, lexicon_automaton, toxicity
+from chartshare.llm.toxicity import judge_words, lexicon_automaton, plain_text, term_counts, toxicity
 from chartshare.llm.url_filter import Rule, judge_urls, split_name
 from chartshare.llm.vector_links import linked_vectors
 from chartshare.llm.web_archive import read_records, write_archive
@@ -89,6 +90,20 @@ def test_automaton_accepts_terms_stems_and_one_edit():
     assert got.tolist() == want
 
 
+def test_terms_beside_any_punctuation_and_in_quotations(spark):
+    """The sentences are made up for the test."""
+    expected = {
+        "“nitwit”": (0, 0, 1), "nitwit…": (1, 0, 0), "you—nitwit—": (1, 0, 0), "the nitwit’s hat": (1, 0, 0),
+        "a nitvit": (0, 1, 0), 'he said "hello" you nitwit "bye"': (1, 0, 0), 'he said "you nitwit" and left': (0, 0, 1),
+        'an open " mark\nnitwit "': (1, 0, 0), "„Du nitwit“, «nitwit»": (0, 0, 2), '"' + "x" * 80 + ' nitwit"': (1, 0, 0),
+        'nitwit "': (1, 0, 0), "": (0, 0, 0),
+    }
+    rows = spark.createDataFrame([(text,) for text in expected], "text string").coalesce(1)
+    texts = rows.select("text", plain_text(F.col("text")).alias("plain")).toArrow().combine_chunks()
+    counts = term_counts(lexicon_automaton([], ["nitwit"]), texts["plain"].chunk(0))
+    assert dict(zip(texts["text"].to_pylist(), map(tuple, counts.tolist()))) == expected
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     rows, labels = [], []

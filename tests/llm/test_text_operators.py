@@ -174,10 +174,13 @@ def test_benchmark_items_are_found_in_long_documents(spark):
         its = re.findall(r"\w+", text.lower())
         return {tuple(its[i : i + 5]) for i in range(len(its) - 4)}
 
-    want = {
-        (d, i) for d, text in rows for i, item in items
-        if pieces(item) and len(pieces(item) & pieces(text)) >= 0.8 * len(pieces(item))
-    }
+    def holds(text, item):
+        if pieces(item):
+            return len(pieces(item) & pieces(text)) >= 0.8 * len(pieces(item))
+        spelled = [" ".join(["", *re.findall(r"\w+", x.lower()), ""]) for x in (item, text)]
+        return bool(spelled[0].strip()) and spelled[0] in spelled[1]
+
+    want = {(d, i) for d, text in rows for i, item in items if holds(text, item)}
     benchmark = spark.createDataFrame(items, "item_id long, text string").select(F.lit("first").alias("task"), "*")
     tables = spark.createDataFrame(rows, SCHEMA), benchmark
     assert len(want) > 10
@@ -186,6 +189,14 @@ def test_benchmark_items_are_found_in_long_documents(spark):
         assert found <= want and len(want - found) <= 1
 
 
+def test_short_benchmark_items_are_found_by_their_words(spark):
+    items = [(1, "Blue moon rises"), (2, "rises blue"), (3, "東京都"), (4, "..."), (5, "a b c d e")]
+    rows = [(1, "the blue, moon: RISES"), (2, "blue moon; it rises"), (3, "東京都 a b c d"), (4, None), (5, "blue"), (6, "moon")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = contaminated(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in found) == [(1, 1, 1.0), (3, 3, 1.0)]
+
+
 def test_pieces_spell_every_text_again(spark):
     texts = ["Hello  world", "", " leading", "tab\tand\r\nline", "▁ naïve 日本語 \U0001f600́", "x" * 5000, None]
     rows = spark.createDataFrame(list(enumerate(texts)), SCHEMA).withColumn("piece_ids", F.lit("old"))
