@@ -119,6 +119,14 @@ def album_label_vote(spark: SparkSession, root: str) -> DataFrame:
     return album_ops.album_label_vote(paths, album_ops.product_album_bridge(src.links, _eligible(src)))
 
 
+def album_table_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each week's US volume the album table leaves out, and why."""
+    src = _src(spark, root)
+    paths = ownership_ops.product_label_paths(_product_ownership(src))
+    return album_ops.album_table_coverage(src.daily_fact, src.album, src.product, src.recording, src.links,
+                                          src.calendar, paths, AS_OF, BACKFILL)
+
+
 def co_owner_volumes(spark: SparkSession, root: str) -> DataFrame:
     """Weekly US album equivalents per owner, each item split among its co-owners."""
     src = _src(spark, root)
@@ -445,6 +453,12 @@ def ytd_share(spark: SparkSession, root: str) -> DataFrame:
     return share_ops.ytd_share(weekly)
 
 
+def share_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Why label volumes published on 2024-12-31 have changed since: later deliveries or reorganised labels."""
+    src = _src(spark, root)
+    return share_ops.share_revisions(src.weekly_fact, src.units, src.closure, src.calendar, dt.date(2024, 12, 31), AS_OF)
+
+
 def _stored_weekly(spark: SparkSession, src: Sources, purpose: str) -> tuple[TableStore, DataFrame]:
     store = _store(spark, purpose)
     weekly = store.write("weekly_share", share_ops.weekly_share(src.weekly_fact, src.units, src.closure,

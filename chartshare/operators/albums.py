@@ -430,6 +430,59 @@ def album_weeks(daily: DataFrame, album: DataFrame, product: DataFrame, recordin
     )
 
 
+def album_table_coverage(daily: DataFrame, album: DataFrame, product: DataFrame, recording: DataFrame, links: DataFrame,
+                         calendar: DataFrame, product_paths: DataFrame, as_of: dt.date,
+                         since: dt.date = DEFAULTS.album_backfill_start, s: Settings = DEFAULTS) -> DataFrame:
+    """Each week's US album equivalents by what becomes of them in the album table: (week, item type, outcome, items, units).
+
+    The first outcome that applies counts: ``unlinked`` (the item reaches no album), ``ineligible`` (no eligible
+    album), ``unowned`` (no product of its album has an owner), ``one_sided`` (that album week has only recordings,
+    or only products), else ``counted``.  The outcomes add up to all units.
+    """
+    eligible = eligible_albums(album, daily, as_of, s).checkpoint()
+    product_bridge = product_album_bridge(links, eligible).checkpoint()
+    assigned = primary_album(recording_album_bridge(links, product_bridge), product_bridge, eligible, album).checkpoint()
+    linked_products = product_album_bridge(links, album).select("mp_id").distinct()
+    linked_recordings = catalog_links(links, "recording_product", "mr_id", "mp_id").join(linked_products, "mp_id", "left_semi")
+    linked = linked_products.select(F.lit("MP").alias("item_type"), F.col("mp_id").alias("item_id")).unionByName(
+        linked_recordings.select(F.lit("MR").alias("item_type"), F.col("mr_id").alias("item_id")).distinct()
+    )
+    owned = assigned.where(F.col("item_type") == "MP").join(
+        product_paths.select(F.col("mp_id").alias("item_id")), "item_id", "left_semi"
+    ).select("mrelg_id").distinct()
+
+    day_sums = item_day_sums(daily, calendar, as_of, since, s=s).where(
+        (F.col("item_type") == "MR") | (F.col("product_rows") > 0)
+    )
+    zero = F.lit(0).cast(EQUIVALENT_DECIMAL)
+    of_recording = F.coalesce("streaming_equivalent", zero) + F.coalesce("song_sale_equivalent", zero)
+    units = F.when(F.col("item_type") == "MR", of_recording).otherwise(F.coalesce("product_sales", zero))
+    item_weeks = (
+        _with_current_flag(day_sums, recording, product, s)
+        .groupBy("item_type", "item_id", "week_end_date", "is_current").agg(F.sum(units).alias("units"))
+        .join(assigned, ["item_type", "item_id"], "left")
+        .checkpoint()
+    )
+    album_week = ["mrelg_id", "week_end_date", "is_current"]
+    both_sides = item_weeks.where("mrelg_id is not null").groupBy(*album_week).agg(
+        (F.min("item_type") != F.max("item_type")).alias("both_sides")
+    )
+    # Only items without an eligible album are looked up among all links, only the others among the albums.
+    charted = item_weeks.where("mrelg_id is not null").join(both_sides, album_week).join(
+        owned.withColumn("owned", F.lit(True)), "mrelg_id", "left"
+    ).withColumn("outcome", F.when(F.col("owned").isNull(), "unowned").when(~F.col("both_sides"), "one_sided").otherwise("counted"))
+    others = item_weeks.where("mrelg_id is null").join(
+        linked.withColumn("linked", F.lit(True)), ["item_type", "item_id"], "left"
+    ).withColumn("outcome", F.when(F.col("linked").isNull(), "unlinked").otherwise("ineligible"))
+    columns = ["week_end_date", "item_type", "outcome", "item_id"]
+    per_item = charted.select(*columns, "units").unionByName(others.select(*columns, "units")).groupBy(*columns).agg(
+        F.sum("units").alias("units")
+    )
+    return per_item.groupBy(*columns[:3]).agg(
+        F.count("*").alias("items"), F.round(F.sum("units"), 4).cast("double").alias("units")
+    )
+
+
 def linked_label_vote(albums: DataFrame, links: DataFrame, product_paths: DataFrame) -> DataFrame:
     """The label path of each of these albums, by majority of all its linked products.
 

@@ -19,6 +19,7 @@ Plan shape, chosen for fact tables far larger than memory:
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -262,6 +263,41 @@ def weekly_share(
     return kept.select(*SHARE_TABLE_COLUMNS)
 
 
+def share_revisions(
+    fact: DataFrame, units: DataFrame, closure: DataFrame, calendar: DataFrame, first_run: dt.date, as_of: dt.date,
+    s: Settings = DEFAULTS,
+) -> DataFrame:
+    """Why weekly label volumes published on ``first_run`` differ on ``as_of``: late deliveries or other labels.
+
+    ``published`` has the facts and labels of the first run, ``current`` those of ``as_of``.  ``late_change``
+    is what later facts add under the old labels, ``reorganisation_change`` what the new labels change then.
+    Only weeks of the first report are compared, and only rows that changed are returned.  The facts are
+    read once: their sums per owner tell early from late deliveries.
+    """
+    loaded = F.col("loaded_at")
+    known = fact.where(loaded < F.lit(as_of).cast("timestamp_ntz")).withColumn(
+        "in_report", loaded < F.lit(first_run).cast("timestamp_ntz")
+    )
+    sums = owner_week_sums(known, calendar, first_run, ("in_report",), closed_only=True, s=s).checkpoint()
+    keys = ["week_ending_date", "country_code", "release_age", "label_name"]
+    versions = {"published": (first_run, sums.where("in_report")), "completed": (first_run, sums), "current": (as_of, sums)}
+    rows = [
+        weekly_share(fact, units, closure, calendar, day, s, owner_weeks=owner_weeks).select(
+            *keys, *[(F.col("album_equivalent") if v == name else F.lit(0.0)).alias(v) for v in versions]
+        )
+        for name, (day, owner_weeks) in versions.items()
+    ]
+    # Summing a union treats missing rows as 0 and NULL names as equal, which a join would not.
+    volumes = reduce(DataFrame.unionByName, rows).groupBy(*keys).agg(
+        *[F.coalesce(F.sum(v), F.lit(0.0)).alias(v) for v in versions]
+    )
+    changed = (F.col("published") != F.col("completed")) | (F.col("completed") != F.col("current"))
+    return volumes.where(changed).select(
+        *keys, "published", (F.col("completed") - F.col("published")).alias("late_change"),
+        (F.col("current") - F.col("completed")).alias("reorganisation_change"), "current",
+    )
+
+
 def weekly_unit_share(
     fact: DataFrame, units: DataFrame, closure: DataFrame, calendar: DataFrame, as_of: dt.date,
     s: Settings = DEFAULTS,
@@ -456,6 +492,7 @@ __all__ = [
     "release_age_mix",
     "root_units",
     "round_half_away",
+    "share_revisions",
     "universe_totals",
     "weekly_genre_share",
     "weekly_share",

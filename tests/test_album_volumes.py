@@ -69,6 +69,20 @@ def test_album_weeks_have_the_expected_volumes(spark, catalog, summed):
     assert got[0].primary_artist_id == "5" and got[0].level_1_distributor == "a"
 
 
+def test_coverage_names_the_first_reason_that_applies(spark, catalog):
+    """Recording 12 has no links; the others count for album 1 unless something is missing."""
+    def outcomes(keep: str = "true", owners: tuple = (20, 21)):
+        tables = catalog | {"daily": catalog["daily"].where(keep)}
+        got = album_ops.album_table_coverage(product_paths=_paths(spark, dict.fromkeys(owners, "a")), as_of=AS_OF, since=WEEK, **tables)
+        return {(r.item_type, r.outcome): (r["items"], r.units) for r in got.collect()}
+
+    unlinked = {("MR", "unlinked"): (1, 99.0)}
+    assert outcomes() == unlinked | {("MR", "counted"): (2, 6.75), ("MP", "counted"): (2, 5.0)}
+    assert outcomes(owners=()) == unlinked | {("MR", "unowned"): (2, 6.75), ("MP", "unowned"): (2, 5.0)}
+    assert outcomes("item_type <> 'MRELG'") == unlinked | {("MR", "ineligible"): (2, 6.75), ("MP", "ineligible"): (2, 5.0)}
+    assert outcomes("item_type <> 'MP'") == unlinked | {("MR", "one_sided"): (2, 6.75)}
+
+
 def test_all_weeks_of_an_album_follow_a_changed_vote(spark, catalog):
     albums = spark.createDataFrame([(1, WEEK), (1, DAYS[1]), (9, WEEK)], "mrelg_id bigint, week_ending_date date")
     albums = albums.withColumns({c: F.lit("old") for c in PATH_COLUMNS})
@@ -102,3 +116,15 @@ def test_restated_weeks_equal_a_load_from_corrected_facts(spark, data_dir):
     got, want = got.select(columns).toPandas(), want.select(columns).toPandas()
     keys = list(album_ops.ALBUM_KEYS)
     assert len(got) and got.sort_values(keys, ignore_index=True).equals(want.sort_values(keys, ignore_index=True))
+
+
+def test_coverage_counts_what_the_album_table_holds(spark, data_dir):
+    """Both sides of the counted rows add up to the stored table, apart from its rounding."""
+    root = f"{data_dir}/sf0.001"
+    rows = jobs.album_table_coverage(spark, root).where("outcome = 'counted'")
+    counted = {r.week_end_date: r.total for r in rows.groupBy("week_end_date").agg(F.sum("units").alias("total")).collect()}
+    stored = jobs.weekly_albums(spark, root).groupBy("week_ending_date").agg(
+        F.sum("album_equivalent").alias("total"), F.count("*").alias("n")
+    ).collect()
+    assert stored and {r.week_ending_date for r in stored} == set(counted)
+    assert all(abs(r.total - counted[r.week_ending_date]) <= 1.5 * r.n for r in stored)
